@@ -249,3 +249,103 @@ def encode_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_form_inputs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return calculator.evaluate_form(read_table(spark, data_dir, "form_inputs"))
+
+
+# --- loads, snapshots and restores -------------------------------------------------------
+
+def _load(spark: SparkSession, data_dir: str, mode: str, drop_orphans: bool):
+    from rowkeeper.operators import load as L
+
+    return L.load_database(spark, staff_tables(spark, data_dir), mode, drop_orphans)
+
+
+def _store_and_read(spark: SparkSession, table) -> DataFrame:
+    """Commit a table's accepted batches to a fresh store and read the stored table back."""
+    from rowkeeper.session import new_work_dir
+    from rowkeeper.sources.store import BatchStore
+
+    store = BatchStore(spark, new_work_dir(spark, "store"))
+    store.commit(table.name, table.stored_with_batch, [(b, b in table.accepted) for b in sorted(table.accepted | _ids(table))])
+    return store.read(table.name)
+
+
+def _ids(table) -> set[int]:
+    return {r[0] for r in table.decisions.select("batch_id").collect()}
+
+
+def append_department_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored departments after every department batch, each all-or-nothing."""
+    from rowkeeper.operators import load as L
+
+    return _store_and_read(spark, L.load_departments(spark, _batch(spark, data_dir, "departments")))
+
+
+def append_employee_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored employees after every batch, with all department batches stored first."""
+    from rowkeeper.operators import load as L
+
+    d = L.load_departments(spark, _batch(spark, data_dir, "departments"))
+    return _store_and_read(spark, L.load_employees(spark, _batch(spark, data_dir, "employees"), d, L.PARENTS_FIRST))
+
+
+def append_salary_batch_checked_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored salaries when any orphan rejects its batch."""
+    from rowkeeper.operators import load as L
+
+    return _store_and_read(spark, _load(spark, data_dir, L.PARENTS_FIRST, drop_orphans=False).salaries)
+
+
+def append_salary_batch_matching_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored salaries when orphans are dropped before the batch is checked (the repair load)."""
+    from rowkeeper.operators import load as L
+
+    return _store_and_read(spark, _load(spark, data_dir, L.PARENTS_FIRST, drop_orphans=True).salaries)
+
+
+def incremental_batch_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (table, batch): rows, rows kept after dropping orphans, accepted; stored tables committed."""
+    from rowkeeper.plans.loading import incremental_load
+    from rowkeeper.session import new_work_dir
+
+    decisions, _ = incremental_load(spark, staff_tables(spark, data_dir), new_work_dir(spark, "store"))
+    return decisions
+
+
+def load_rejections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rowkeeper.plans.loading import load_rejections
+
+    return load_rejections(spark, staff_tables(spark, data_dir))
+
+
+def load_if_absent_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rowkeeper.plans.loading import load_if_absent
+    from rowkeeper.session import new_work_dir
+
+    work = new_work_dir(spark, "initial-load")
+    return load_if_absent(spark, staff_tables(spark, data_dir), f"{work}/snapshot", work)
+
+
+def _snapshot_of_load(spark: SparkSession, data_dir: str) -> str:
+    from rowkeeper.plans.loading import incremental_load
+    from rowkeeper.session import new_work_dir
+    from rowkeeper.sources import snapshot
+    from rowkeeper.spec import LOAD_ORDER
+
+    work = new_work_dir(spark, "backup")
+    _, store = incremental_load(spark, staff_tables(spark, data_dir), f"{work}/store")
+    snapshot.write_snapshot(spark, {n: store.read(n) for n in LOAD_ORDER}, f"{work}/snapshot")
+    return f"{work}/snapshot"
+
+
+def database_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of a snapshot of the incrementally loaded database."""
+    from rowkeeper.sources import snapshot
+
+    return snapshot.manifest_rows(spark, _snapshot_of_load(spark, data_dir))
+
+
+def database_restore_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore that snapshot, with counters, and count rows breaking any rule."""
+    from rowkeeper.sources import snapshot
+
+    return snapshot.restore(spark, _snapshot_of_load(spark, data_dir))
