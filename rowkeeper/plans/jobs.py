@@ -349,3 +349,12 @@ def database_restore_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from rowkeeper.sources import snapshot
 
     return snapshot.restore(spark, _snapshot_of_load(spark, data_dir))
+
+
+def assign_serial_job(spark: SparkSession, data_dir: str, counter: int = 1000) -> DataFrame:
+    """Employees numbered from ``counter + 1`` by batch, id, names and department."""
+    from rowkeeper.operators.serial import assign_serial
+
+    order = ["batch_id", "employee_id", "first_name", "last_name", "department_id"]
+    numbered, _ = assign_serial(_batch(spark, data_dir, "employees"), order, counter)
+    return numbered.select("new_id", "employee_id", "first_name", "last_name", "department_id", "batch_id")

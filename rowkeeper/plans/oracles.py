@@ -153,6 +153,12 @@ ORACLES: dict[str, str] = {
                batch_id
         from employees
     """,
+    "assign_serial": """
+        select 1000 + row_number() over (order by batch_id asc nulls first, employee_id asc nulls first, first_name asc nulls first,
+                                          last_name asc nulls first, department_id asc nulls first) as new_id,
+               employee_id, first_name, last_name, department_id, batch_id
+        from employees
+    """,
     "delete_cascade": """
         select * from salaries s
         where employee_id is null or employee_id not in (select employee_id from employees where department_id = 7 and employee_id is not null)
