@@ -358,3 +358,59 @@ def assign_serial_job(spark: SparkSession, data_dir: str, counter: int = 1000) -
     order = ["batch_id", "employee_id", "first_name", "last_name", "department_id"]
     numbered, _ = assign_serial(_batch(spark, data_dir, "employees"), order, counter)
     return numbered.select("new_id", "employee_id", "first_name", "last_name", "department_id", "batch_id")
+
+
+# --- plain-text dumps ------------------------------------------------------------------
+
+def _dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "dump_lines")
+
+
+def dump_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rowkeeper.sources import dump
+
+    return dump.dump_import(_dump_lines(spark, data_dir))
+
+
+def dump_counters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rowkeeper.sources import dump
+
+    return dump.counters(_dump_lines(spark, data_dir))
+
+
+def dump_table_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from rowkeeper.sources import dump
+
+    return dump.block_row_counts(_dump_lines(spark, data_dir))
+
+
+def dump_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees as COPY text lines; the block is also written as text files."""
+    from rowkeeper.session import new_work_dir
+    from rowkeeper.sources import dump
+
+    cols = ["employee_id", "first_name", "last_name", "department_id"]
+    employees = _batch(spark, data_dir, "employees")
+    dump.write_dump_block(employees, "employees", cols, f"{new_work_dir(spark, 'export')}/employees")
+    return dump.export_lines(employees, cols)
+
+
+def database_backup_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incrementally loaded database backed up as one plain-text dump, read back as lines."""
+    from rowkeeper.plans.loading import incremental_load
+    from rowkeeper.session import new_work_dir
+    from rowkeeper.sources import dump, snapshot
+    from rowkeeper.spec import LOAD_ORDER
+
+    work = new_work_dir(spark, "backup-dump")
+    _, store = incremental_load(spark, staff_tables(spark, data_dir), f"{work}/store")
+    tables = {n: store.read(n) for n in LOAD_ORDER}
+    dump.write_backup(spark, tables, COMPANY, snapshot.counters_of(tables, COMPANY), f"{work}/dump")
+    return dump.read_dump_text(spark, f"{work}/dump", as_one=True)
+
+
+def dump_restore_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dump restored into typed tables and checked against every rule, per file and table."""
+    from rowkeeper.plans.dumps import restore_and_validate
+
+    return restore_and_validate(_dump_lines(spark, data_dir))
