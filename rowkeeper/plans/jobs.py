@@ -414,3 +414,11 @@ def dump_restore_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from rowkeeper.plans.dumps import restore_and_validate
 
     return restore_and_validate(_dump_lines(spark, data_dir))
+
+
+def report_bundle_job(spark: SparkSession, data_dir: str, name: str = STORE_FLOOR) -> DataFrame:
+    """The three reports for one department, each saved as the current version in its own folder."""
+    from rowkeeper.session import new_work_dir
+
+    t = staff_tables(spark, data_dir)
+    return reports.report_bundle(t["departments"], t["employees"], t["salaries"], name, new_work_dir(spark, "reports"))

@@ -25,9 +25,11 @@ def incremental_load(spark: SparkSession, batches: Mapping[str, DataFrame], stor
     result = L.load_database(spark, batches, L.INTERLEAVED, drop_orphans=True)
     store = BatchStore(spark, store_root)
     tables = result.tables()
-    decided = {}
+    decided, counts = {}, {}
     for name in LOAD_ORDER:
-        decided[name] = sorted((b, b in tables[name].accepted) for b in _batch_ids(tables[name]))
+        summary = tables[name].decisions.collect()
+        decided[name] = sorted((r["batch_id"], bool(r["accepted"])) for r in summary)
+        counts[name] = {r["batch_id"]: (r["n_rows"], r["n_kept"]) for r in summary}
         done = store.committed(name)
         for b, ok in decided[name]:
             if b in done and bool(done[b]["accepted"]) != ok:
@@ -39,14 +41,10 @@ def incremental_load(spark: SparkSession, batches: Mapping[str, DataFrame], stor
         for name in LOAD_ORDER:
             part = [(b, ok) for b, ok in decided[name] if b in ids]
             if part:
-                store.commit(name, tables[name].stored_with_batch, part)
+                store.commit(name, tables[name].stored_with_batch, part, counts=counts[name])
     return result.decisions(), store
 
 
-def _batch_ids(t: L.TableLoad) -> list[int]:
-    return [r[0] for r in t.decisions.select("batch_id").collect()]
-
-
 def load_rejections(spark: SparkSession, batches: Mapping[str, DataFrame]) -> DataFrame:
     """Why each rejected batch of the incremental load was rejected."""
     result = L.load_database(spark, batches, L.INTERLEAVED, drop_orphans=True)

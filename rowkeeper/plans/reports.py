@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowkeeper.operators import integrity, relational
+from rowkeeper.sources import fs
 
 
 def total_employees(employees: DataFrame) -> DataFrame:
@@ -164,25 +165,16 @@ def save_report(df: DataFrame, folder: str) -> tuple[str, int]:
     run = f"{folder.rstrip('/')}/run-{uuid.uuid4().hex}"
     df.write.parquet(run)
     n = spark.read.parquet(run).count()
-    _write_text(spark, f"{folder.rstrip('/')}/_CURRENT", run)
+    fs.write_text(spark, f"{folder.rstrip('/')}/_CURRENT", run, overwrite=True)
     return run, n
 
 
 def read_current_report(spark, folder: str) -> DataFrame:
     """The latest saved version of a report."""
-    run = spark.read.text(f"{folder.rstrip('/')}/_CURRENT").first()[0].strip()
+    run = fs.read_text(spark, f"{folder.rstrip('/')}/_CURRENT").strip()
     return spark.read.parquet(run)
 
 
-def _write_text(spark, path: str, text: str) -> None:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
 def report_bundle(departments: DataFrame, employees: DataFrame, salaries: DataFrame, name: str, target: str) -> DataFrame:
     """Run the three reports for one department name and save each in its own folder.
 

@@ -42,7 +42,8 @@ class BatchStore:
                 out[int(info["batch_id"])] = info
         return out
 
-    def commit(self, table: str, rows: DataFrame, decisions: list[tuple[int, bool]], group_size: int | None = None) -> list[int]:
+    def commit(self, table: str, rows: DataFrame, decisions: list[tuple[int, bool]], group_size: int | None = None,
+               counts: dict[int, tuple[int, int]] | None = None) -> list[int]:
         """Write the rows of accepted, uncommitted batches, then their markers, in batch order.
 
         ``rows`` holds the stored columns plus ``batch_id``.  Batches are
@@ -66,6 +67,8 @@ class BatchStore:
             for b, ok in group:
                 path = f"{run}/batch_id={b}" if ok and b in written else None
                 info = {"table": table, "batch_id": b, "accepted": ok, "path": path}
+                if counts and b in counts:
+                    info["n_rows"], info["n_kept"] = counts[b]
                 fs.write_text(self.spark, self._marker(table, b), json.dumps(info))
                 newly.append(b)
         return newly
@@ -77,3 +80,11 @@ class BatchStore:
         if not paths:
             return self.spark.createDataFrame([], spec.schema)
         return self.spark.read.schema(spec.schema).parquet(*paths).select(*spec.columns)
+
+    def decisions(self) -> DataFrame:
+        """Committed batches of every table: table_name, batch_id, n_rows, n_kept, accepted."""
+        rows = []
+        for table in COMPANY:
+            for b, info in sorted(self.committed(table).items()):
+                rows.append((table, b, info.get("n_rows"), info.get("n_kept"), bool(info["accepted"])))
+        return self.spark.createDataFrame(rows, "table_name string, batch_id bigint, n_rows bigint, n_kept bigint, accepted boolean")
