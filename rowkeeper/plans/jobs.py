@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rowkeeper.functions import calculator
 from rowkeeper.operators import integrity, relational
 from rowkeeper.plans import reports
+from rowkeeper.session import spread
 from rowkeeper.sources.tables import read_table, table_scan, values_source
 from rowkeeper.spec import BATCH_SCHEMAS, COMPANY
 
@@ -30,7 +31,11 @@ def staff_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "calc_requests")
+    return spread(read_table(spark, data_dir, "calc_requests"))
+
+
+def _forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "form_inputs"))
 
 
 # --- reads and simple operators -------------------------------------------------
@@ -139,7 +144,7 @@ def employees_without_department_job(spark: SparkSession, data_dir: str) -> Data
 
 def roster_lookup_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = staff_tables(spark, data_dir)
-    return reports.roster_lookups(t["departments"], t["employees"], read_table(spark, data_dir, "roster_lookups"))
+    return reports.roster_lookups(t["departments"], spread(t["employees"]), read_table(spark, data_dir, "roster_lookups"))
 
 
 def department_delete_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,15 +245,15 @@ def calc_error_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_number_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calculator.parse_number_list(read_table(spark, data_dir, "form_inputs")).select("request_id", "numbers", "n_null")
+    return calculator.parse_number_list(_forms(spark, data_dir)).select("request_id", "numbers", "n_null")
 
 
 def encode_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calculator.encode_requests(calculator.parse_number_list(read_table(spark, data_dir, "form_inputs")))
+    return calculator.encode_requests(calculator.parse_number_list(_forms(spark, data_dir)))
 
 
 def evaluate_form_inputs_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calculator.evaluate_form(read_table(spark, data_dir, "form_inputs"))
+    return calculator.evaluate_form(_forms(spark, data_dir))
 
 
 # --- loads, snapshots and restores -------------------------------------------------------

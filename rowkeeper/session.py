@@ -63,3 +63,17 @@ def pin(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow, CPU-heavy stage over every core when the scan gives fewer splits.
+
+    A table stored as one large row group is read by one task; per-row work
+    such as JSON parsing would then run on one core.  A cluster-sized table
+    already has many more splits than cores and is returned unchanged, so
+    no shuffle is added there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
