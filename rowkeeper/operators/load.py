@@ -49,8 +49,11 @@ def accept_in_order(spark: SparkSession, batches: list[int], bad: set[int], keys
     cand_df = spark.createDataFrame([(b,) for b in cand], "batch_id bigint")
     kb = keys.join(F.broadcast(cand_df), "batch_id", "left_semi").select("tag", "key", "batch_id").distinct()
     shared = kb.groupBy("tag", "key").agg(F.count(F.lit(1)).alias("_nb")).where("_nb > 1").drop("_nb")
-    contested = pin(kb.join(shared, ["tag", "key"], "left_semi").repartition("tag", "key"))
+    contested = kb.join(shared, ["tag", "key"], "left_semi")
     in_conflict = {r[0] for r in contested.select("batch_id").distinct().collect()}
+    if not in_conflict:
+        return set(cand)
+    contested = pin(contested.repartition("tag", "key"))
     status: dict[int, bool | None] = {b: (None if b in in_conflict else True) for b in cand}
     w = Window.partitionBy("tag", "key").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     while any(v is None for v in status.values()):
