@@ -34,15 +34,19 @@ from rowkeeper.spec import COMPANY, TableSpec
 
 INTERLEAVED = "interleaved"
 PARENTS_FIRST = "parents_first"
+PRIOR = -1
+"""Batch id given to rows already stored before a load; they come first and always stand."""
 
 
-def accept_in_order(spark: SparkSession, batches: list[int], bad: set[int], keys: DataFrame) -> set[int]:
+def accept_in_order(spark: SparkSession, batches: list[int], bad: set[int], keys: DataFrame, always: set[int] = frozenset()) -> set[int]:
     """Settle which batches are accepted, given intrinsically bad ones and their keys.
 
     ``keys`` holds ``(tag, key, batch_id)`` for every non-NULL key value a
     batch would add; a batch is accepted when it is not bad and no earlier
-    accepted batch holds one of its keys.
+    accepted batch holds one of its keys.  Batches in ``always`` (rows
+    already stored) are accepted as they are.
     """
+    bad = set(bad) - set(always)
     cand = [b for b in batches if b not in bad]
     if not cand:
         return set()
@@ -54,7 +58,7 @@ def accept_in_order(spark: SparkSession, batches: list[int], bad: set[int], keys
     if not in_conflict:
         return set(cand)
     contested = pin(contested.repartition("tag", "key"))
-    status: dict[int, bool | None] = {b: (None if b in in_conflict else True) for b in cand}
+    status: dict[int, bool | None] = {b: (None if b in in_conflict and b not in always else True) for b in cand}
     w = Window.partitionBy("tag", "key").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     while any(v is None for v in status.values()):
         st = spark.createDataFrame([(b, status[b]) for b in sorted(in_conflict)], "batch_id bigint, acc boolean")
@@ -116,15 +120,30 @@ def _settle(spark: SparkSession, name: str, rows: DataFrame, key_cols: Mapping[s
     for tag, col in key_cols.items():
         part = rows.where(F.col("_kept") & F.col(col).isNotNull()).select(F.lit(tag).alias("tag"), F.col(col).cast("string").alias("key"), "batch_id")
         keys = part if keys is None else keys.unionByName(part)
-    accepted = accept_in_order(spark, batches, bad, keys)
+    accepted = accept_in_order(spark, batches, bad, keys, always={PRIOR})
     acc_df = spark.createDataFrame([(b,) for b in sorted(accepted)], "batch_id bigint").withColumn("_batch_ok", F.lit(True))
     rows = rows.join(F.broadcast(acc_df), "batch_id", "left").withColumn("_batch_ok", F.coalesce("_batch_ok", F.lit(False)))
     decisions = spark.createDataFrame(
-        [(name, r["batch_id"], r["n_rows"], r["n_kept"], r["batch_id"] in accepted) for r in summary],
+        [(name, r["batch_id"], r["n_rows"], r["n_kept"], r["batch_id"] in accepted) for r in summary if r["batch_id"] != PRIOR],
         "table_name string, batch_id bigint, n_rows bigint, n_kept bigint, accepted boolean",
     )
     stored = rows.where("_batch_ok and _kept").select(*spec.columns)
-    return TableLoad(name, rows, decisions, accepted, stored)
+    return TableLoad(name, rows, decisions, accepted - {PRIOR}, stored)
+
+
+def _with_prior(batch: DataFrame, prior: DataFrame | None) -> DataFrame:
+    """Batch rows preceded by the rows already stored, tagged with the ``PRIOR`` batch id."""
+    if prior is None:
+        return batch
+    cols = []
+    for f in batch.schema.fields:
+        if f.name == "batch_id":
+            cols.append(F.lit(PRIOR).cast(f.dataType).alias("batch_id"))
+        elif f.name in prior.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return prior.select(*cols).unionByName(batch)
 
 
 def _in_scope(parent_batch: F.Column, mode: str) -> F.Column:
@@ -134,8 +153,12 @@ def _in_scope(parent_batch: F.Column, mode: str) -> F.Column:
     return parent_batch.isNotNull()
 
 
-def load_departments(spark: SparkSession, batch: DataFrame) -> TableLoad:
-    """Department batches: required id and name, name length, id and name unique across stored rows."""
+def load_departments(spark: SparkSession, batch: DataFrame, prior: DataFrame | None = None) -> TableLoad:
+    """Department batches: required id and name, name length, id and name unique across stored rows.
+
+    ``prior`` holds departments stored before this load, if any.
+    """
+    batch = _with_prior(batch, prior)
     spec = COMPANY["departments"]
     limit = spec.max_length["department_name"]
     rows = batch.select(
@@ -158,8 +181,9 @@ def load_departments(spark: SparkSession, batch: DataFrame) -> TableLoad:
     return _settle(spark, "departments", rows, {"id": "department_id", "name": "department_name"})
 
 
-def load_employees(spark: SparkSession, batch: DataFrame, departments: TableLoad, mode: str) -> TableLoad:
+def load_employees(spark: SparkSession, batch: DataFrame, departments: TableLoad, mode: str, prior: DataFrame | None = None) -> TableLoad:
     """Employee batches: required names and id, name lengths, unique id, existing department."""
+    batch = _with_prior(batch, prior)
     spec = COMPANY["employees"]
     limits = spec.max_length
     parents = departments.stored_keys("department_id").withColumnRenamed("department_id", "_dept")
@@ -185,13 +209,14 @@ def load_employees(spark: SparkSession, batch: DataFrame, departments: TableLoad
     return _settle(spark, "employees", rows, {"id": "employee_id"})
 
 
-def load_salaries(spark: SparkSession, batch: DataFrame, employees: TableLoad, mode: str, drop_orphans: bool) -> TableLoad:
+def load_salaries(spark: SparkSession, batch: DataFrame, employees: TableLoad, mode: str, drop_orphans: bool, prior: DataFrame | None = None) -> TableLoad:
     """Salary batches: amounts rounded to cents, required and in range, one salary per employee.
 
     With ``drop_orphans`` rows whose employee is not (yet) stored are
     dropped before the checks, as the repair load does; otherwise they
     reject their batch.
     """
+    batch = _with_prior(batch, prior)
     parents = employees.stored_keys("employee_id").withColumnRenamed("employee_id", "_emp")
     rows = batch.select(
         "employee_id",
@@ -230,7 +255,10 @@ class DatabaseLoad:
         return d.unionByName(self.employees.decisions).unionByName(self.salaries.decisions)
 
 
-def load_database(spark: SparkSession, batches: Mapping[str, DataFrame], mode: str = INTERLEAVED, drop_orphans: bool = True) -> DatabaseLoad:
+def load_database(
+    spark: SparkSession, batches: Mapping[str, DataFrame], mode: str = INTERLEAVED, drop_orphans: bool = True,
+    prior: Mapping[str, DataFrame] | None = None,
+) -> DatabaseLoad:
     """Load all batches of the three tables.
 
     ``INTERLEAVED``: for each batch id, departments then employees then
@@ -238,10 +266,14 @@ def load_database(spark: SparkSession, batches: Mapping[str, DataFrame], mode: s
     parents stored by batches up to its own).  ``PARENTS_FIRST``: every
     parent batch is stored before any child batch.  Parents never depend on
     children, so the tables settle one after another in both modes.
+
+    ``prior`` holds tables already stored by earlier loads: they precede
+    every batch and stand as they are, so only new batches are settled.
     """
-    d = load_departments(spark, batches["departments"])
-    e = load_employees(spark, batches["employees"], d, mode)
-    s = load_salaries(spark, batches["salaries"], e, mode, drop_orphans)
+    prior = prior or {}
+    d = load_departments(spark, batches["departments"], prior.get("departments"))
+    e = load_employees(spark, batches["employees"], d, mode, prior.get("employees"))
+    s = load_salaries(spark, batches["salaries"], e, mode, drop_orphans, prior.get("salaries"))
     return DatabaseLoad(d, e, s)
 
 

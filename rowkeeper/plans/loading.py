@@ -16,24 +16,28 @@ from rowkeeper.spec import LOAD_ORDER
 def incremental_load(spark: SparkSession, batches: Mapping[str, DataFrame], store_root: str, group_size: int | None = None) -> tuple[DataFrame, BatchStore]:
     """Load all batches in batch order into the store, committing batch by batch.
 
-    Decisions are computed for every batch at once (see ``operators.load``)
-    and are deterministic, so a resumed run recomputes them, checks them
-    against the batches already committed, and commits only the rest.
-    Batches are committed in ascending id, each id's departments, employees
-    and salaries together.  Returns the per-batch decisions and the store.
+    Batches already committed to the store (by a stopped or earlier run)
+    are skipped; the stored tables stand in for them, and only the other
+    batches are settled against that state (see ``operators.load``).
+    Commits always form a prefix of (batch id, departments → employees →
+    salaries), so the stored state precedes every uncommitted batch.
+    Batches are committed in ascending id, each id's three tables together.
+    Returns the per-batch decisions of every batch and the store.
     """
-    result = L.load_database(spark, batches, L.INTERLEAVED, drop_orphans=True)
     store = BatchStore(spark, store_root)
+    done = {name: store.committed(name) for name in LOAD_ORDER}
+    fresh = {
+        name: batches[name].where(~F.col("batch_id").isin(list(done[name]))) if done[name] else batches[name]
+        for name in LOAD_ORDER
+    }
+    prior = {name: store.read(name) for name in LOAD_ORDER} if any(done.values()) else None
+    result = L.load_database(spark, fresh, L.INTERLEAVED, drop_orphans=True, prior=prior)
     tables = result.tables()
     decided, counts = {}, {}
     for name in LOAD_ORDER:
         summary = tables[name].decisions.collect()
         decided[name] = sorted((r["batch_id"], bool(r["accepted"])) for r in summary)
         counts[name] = {r["batch_id"]: (r["n_rows"], r["n_kept"]) for r in summary}
-        done = store.committed(name)
-        for b, ok in decided[name]:
-            if b in done and bool(done[b]["accepted"]) != ok:
-                raise RuntimeError(f"{name} batch {b} was committed as accepted={done[b]['accepted']}, but now settles as {ok}")
     all_ids = sorted({b for name in LOAD_ORDER for b, _ in decided[name]})
     size = group_size or max(len(all_ids), 1)
     for i in range(0, len(all_ids), size):
@@ -42,7 +46,7 @@ def incremental_load(spark: SparkSession, batches: Mapping[str, DataFrame], stor
             part = [(b, ok) for b, ok in decided[name] if b in ids]
             if part:
                 store.commit(name, tables[name].stored_with_batch, part, counts=counts[name])
-    return result.decisions(), store
+    return store.decisions(), store
 
 
 def load_rejections(spark: SparkSession, batches: Mapping[str, DataFrame]) -> DataFrame:

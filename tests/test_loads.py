@@ -80,3 +80,19 @@ def test_snapshot_restore_and_load_if_absent(spark, case, tmp_path):
         snapshot.write_snapshot(spark, snapshot.read_snapshot(spark, target)[0], target)
     with pytest.raises(snapshot.MissingManifest):
         snapshot.restore(spark, str(tmp_path / "nothing"))
+
+
+def test_stopped_load_resumes_to_same_tables(spark, case, tmp_path):
+    folder, tables, raw = case
+    from pyspark.sql import functions as F
+
+    root = str(tmp_path / "store")
+    # A first run that saw only the early batches, as if stopped there.
+    early = {n: df.where(F.col("batch_id") <= 2) for n, df in tables.items()}
+    incremental_load(spark, early, root)
+    resumed, store = incremental_load(spark, tables, root)
+    stored, decisions, _ = simulate(raw["departments"], raw["employees"], raw["salaries"], interleaved=True)
+    assert_same_bag([tuple(r) for r in resumed.collect()], decisions, "decisions")
+    for name in ("departments", "employees", "salaries"):
+        want = [tuple(r.values()) for r in stored[name]]
+        assert_same_bag([tuple(r) for r in store.read(name).collect()], want, name)
