@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowkeeper.operators.rules import any_rule, rule_flags
+from rowkeeper.session import pin
 from rowkeeper.sources import dump
 from rowkeeper.spec import COMPANY
 
@@ -14,8 +15,12 @@ DUMP_SCHEMAS = {name: spec.schema for name, spec in COMPANY.items()}
 
 
 def restore_tables(lines: DataFrame) -> dict[str, DataFrame]:
-    """Typed tables of every dump file, keyed by table; ``dump_file`` says which database a row is in."""
-    rows = dump.dump_import(lines)
+    """Typed tables of every dump file, keyed by table; ``dump_file`` says which database a row is in.
+
+    The decoded rows are pinned once: every table, and every reference
+    check between them, reads them again.
+    """
+    rows = pin(dump.dump_import(lines))
     return {name: dump.typed_table(rows, name, schema) for name, schema in DUMP_SCHEMAS.items()}
 
 
