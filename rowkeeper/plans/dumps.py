@@ -24,14 +24,29 @@ def restore_tables(lines: DataFrame) -> dict[str, DataFrame]:
     return {name: dump.typed_table(rows, name, schema) for name, schema in DUMP_SCHEMAS.items()}
 
 
-def restore_and_validate(lines: DataFrame) -> DataFrame:
+def write_restored(lines: DataFrame, target: str) -> dict[str, DataFrame]:
+    """Write each dump's typed tables (partitioned by dump file) and counters; read the tables back."""
+    spark = lines.sparkSession
+    tables = restore_tables(lines)
+    out = {}
+    for name, df in tables.items():
+        df.write.partitionBy("dump_file").parquet(f"{target}/{name}")
+        # The declared schema keeps dump_file a string, whatever the file names look like.
+        out[name] = spark.read.schema(df.schema).parquet(f"{target}/{name}")
+    dump.counters(lines).write.parquet(f"{target}/_counters")
+    return out
+
+
+def restore_and_validate(lines: DataFrame, target: str | None = None) -> DataFrame:
     """Per (dump_file, table) present: rows restored and rows breaking at least one rule.
 
     Each file is its own database, so keys, unique names and references are
     checked within the file.  A value that does not convert to its column's
-    type counts as a violation.  Empty blocks give ``n_rows`` 0.
+    type counts as a violation.  Empty blocks give ``n_rows`` 0.  With a
+    ``target`` the typed tables and counters are written there first and
+    the rules are checked on the written rows, as a restore does.
     """
-    tables = restore_tables(lines)
+    tables = write_restored(lines, target) if target else restore_tables(lines)
     present = dump.blocks(lines).select("dump_file", "table_name").distinct()
     parts = None
     for name, spec in COMPANY.items():

@@ -197,16 +197,36 @@ def conform_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return conformed.select("employee_id", "salary", "fits", "batch_id")
 
 
+def _write_tables(spark: SparkSession, purpose: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write the changed tables to a new folder and read them back from there."""
+    from rowkeeper.session import new_work_dir
+
+    root = new_work_dir(spark, purpose)
+    out = {}
+    for name, df in tables.items():
+        df.write.parquet(f"{root}/{name}")
+        out[name] = spark.read.schema(df.schema).parquet(f"{root}/{name}")
+    return out
+
+
 def delete_set_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete departments whose id is a multiple of 5; their employees keep a NULL department.
+
+    Both changed tables are written; the employees are returned.
+    """
     t = staff_tables(spark, data_dir)
-    _, changed = integrity.delete_set_null(t["departments"], "department_id", F.col("department_id") % 5 == 0, t["employees"], "department_id")
-    return changed
+    left, changed = integrity.delete_set_null(t["departments"], "department_id", F.col("department_id") % 5 == 0, t["employees"], "department_id")
+    return _write_tables(spark, "delete-set-null", {"departments": left, "employees": changed})["employees"]
 
 
 def delete_cascade_job(spark: SparkSession, data_dir: str, department_id: int = HOT_DEPARTMENT_ID) -> DataFrame:
+    """Delete the employees of one department and, with them, their salaries.
+
+    Both changed tables are written; the salaries are returned.
+    """
     t = staff_tables(spark, data_dir)
-    _, left = integrity.delete_cascade(t["employees"], "employee_id", F.col("department_id") == department_id, t["salaries"], "employee_id")
-    return left
+    left, kept = integrity.delete_cascade(t["employees"], "employee_id", F.col("department_id") == department_id, t["salaries"], "employee_id")
+    return _write_tables(spark, "delete-cascade", {"employees": left, "salaries": kept})["salaries"]
 
 
 # --- calculator ----------------------------------------------------------------------
@@ -229,7 +249,9 @@ def calculate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_calc_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calculator.evaluate_requests(_requests(spark, data_dir))
+    """Every logged request body answered; the responses are written as a table and read back."""
+    responses = calculator.evaluate_requests(_requests(spark, data_dir))
+    return _write_tables(spark, "responses", {"responses": responses})["responses"]
 
 
 def encode_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,10 +437,11 @@ def database_backup_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dump_restore_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dump restored into typed tables and checked against every rule, per file and table."""
+    """Each dump restored into typed tables (with its counters) and checked against every rule."""
     from rowkeeper.plans.dumps import restore_and_validate
+    from rowkeeper.session import new_work_dir
 
-    return restore_and_validate(_dump_lines(spark, data_dir))
+    return restore_and_validate(_dump_lines(spark, data_dir), new_work_dir(spark, "dump-restore"))
 
 
 def report_bundle_job(spark: SparkSession, data_dir: str, name: str = STORE_FLOOR) -> DataFrame:
