@@ -2,14 +2,15 @@
 
 Layout under a root folder::
 
-    <root>/<table>/run-<id>/batch_id=<b>/part-*.parquet   rows of accepted batches
-    <root>/_commits/<table>/<b>.json                     one marker per settled batch
+    <root>/<table>/run=<id>/batch_id=<b>/part-*.parquet   rows of a group of accepted batches
+    <root>/_commits/<table>/<first>-<last>-<id>.json     one marker per committed group
 
-A batch counts as committed only once its marker exists; the marker names
-the run folder holding its rows (or none, for a rejected or empty batch).
-Rows are written before markers, each run into a fresh folder, so a stop at
-any point leaves either a committed batch or unreferenced files that are
-never read, and a resumed load never commits a batch twice.
+Batches are committed in groups of consecutive ids.  A group's rows are
+written first, each group into a fresh run folder, and its marker last, so
+a stop at any point leaves either a committed group or an unreferenced run
+folder that is never read.  A resumed load skips committed batches, so no
+batch is committed twice.  Markers are one small file per group, not per
+batch, so listing them stays cheap for long histories.
 """
 
 from __future__ import annotations
@@ -29,26 +30,24 @@ class BatchStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _marker(self, table: str, batch_id: int) -> str:
-        return f"{self.root}/_commits/{table}/{batch_id:020d}.json"
-
     def committed(self, table: str) -> dict[int, dict]:
-        """Settled batches of a table, from their markers."""
+        """Settled batches of a table, from the group markers."""
         out = {}
         folder = f"{self.root}/_commits/{table}"
         for name in fs.list_names(self.spark, folder):
             if name.endswith(".json"):
-                info = json.loads(fs.read_text(self.spark, f"{folder}/{name}"))
-                out[int(info["batch_id"])] = info
+                group = json.loads(fs.read_text(self.spark, f"{folder}/{name}"))
+                for info in group["batches"]:
+                    out[int(info["batch_id"])] = dict(info, run=group["run"])
         return out
 
     def commit(self, table: str, rows: DataFrame, decisions: list[tuple[int, bool]], group_size: int | None = None,
                counts: dict[int, tuple[int, int]] | None = None) -> list[int]:
-        """Write the rows of accepted, uncommitted batches, then their markers, in batch order.
+        """Write the rows of accepted, uncommitted batches, then their group marker, in batch order.
 
         ``rows`` holds the stored columns plus ``batch_id``.  Batches are
         written ``group_size`` at a time (all pending at once by default),
-        each group as one partitioned write followed by its markers.
+        each group as one partitioned write followed by its marker.
         Returns the batch ids committed by this call.
         """
         done = self.committed(table)
@@ -58,28 +57,29 @@ class BatchStore:
         for i in range(0, len(pending), size):
             group = pending[i:i + size]
             accepted = [b for b, ok in group if ok]
-            run = f"{self.root}/{table}/run-{uuid.uuid4().hex}"
-            written = set()
+            run = None
             if accepted:
-                part = rows.where(F.col("batch_id").isin(accepted))
-                part.write.partitionBy("batch_id").parquet(run)
-                written = {int(n.split("=", 1)[1]) for n in fs.list_names(self.spark, run) if n.startswith("batch_id=")}
+                run = f"{self.root}/{table}/run={uuid.uuid4().hex}"
+                rows.where(F.col("batch_id").isin(accepted)).write.partitionBy("batch_id").parquet(run)
+            infos = []
             for b, ok in group:
-                path = f"{run}/batch_id={b}" if ok and b in written else None
-                info = {"table": table, "batch_id": b, "accepted": ok, "path": path}
+                info = {"batch_id": b, "accepted": ok}
                 if counts and b in counts:
                     info["n_rows"], info["n_kept"] = counts[b]
-                fs.write_text(self.spark, self._marker(table, b), json.dumps(info))
-                newly.append(b)
+                infos.append(info)
+            marker = f"{self.root}/_commits/{table}/{group[0][0]:020d}-{group[-1][0]:020d}-{uuid.uuid4().hex[:8]}.json"
+            fs.write_text(self.spark, marker, json.dumps({"table": table, "run": run, "batches": infos}))
+            newly.extend(b for b, _ in group)
         return newly
 
     def read(self, table: str) -> DataFrame:
-        """The stored table: rows of every committed, accepted batch, with the declared schema."""
+        """The stored table: rows of every committed group, with the declared schema."""
         spec = COMPANY[table]
-        paths = [i["path"] for _, i in sorted(self.committed(table).items()) if i.get("path")]
-        if not paths:
+        runs = sorted({i["run"] for i in self.committed(table).values() if i.get("run")})
+        if not runs:
             return self.spark.createDataFrame([], spec.schema)
-        return self.spark.read.schema(spec.schema).parquet(*paths).select(*spec.columns)
+        base = f"{self.root}/{table}"
+        return self.spark.read.schema(spec.schema).option("basePath", base).parquet(*runs).select(*spec.columns)
 
     def decisions(self) -> DataFrame:
         """Committed batches of every table: table_name, batch_id, n_rows, n_kept, accepted."""
