@@ -450,3 +450,14 @@ def report_bundle_job(spark: SparkSession, data_dir: str, name: str = STORE_FLOO
 
     t = staff_tables(spark, data_dir)
     return reports.report_bundle(t["departments"], t["employees"], t["salaries"], name, new_work_dir(spark, "reports"))
+
+
+def department_salary_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary count, total, average and range per department name."""
+    t = staff_tables(spark, data_dir)
+    return reports.department_salary_stats(t["departments"], t["employees"], t["salaries"])
+
+
+def salary_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees whose salary arrived more than once, with how it varied across batches."""
+    return reports.salary_history(_batch(spark, data_dir, "salaries"))

@@ -134,6 +134,17 @@ ORACLES: dict[str, str] = {
                (select count(*) from emp where department_id is null) as n_unassigned, (select count(*) from salaries) as n_salaries,
                (select count(*) from rep) as n_report_groups
     """,
+    "department_salary_stats": """
+        select d.department_name, count(s.salary) as n_salaries, sum(s.salary) as total_salary,
+               cast(sum(s.salary) as double) / count(s.salary) as avg_salary, min(s.salary) as min_salary, max(s.salary) as max_salary
+        from salaries s join employees e on s.employee_id = e.employee_id join departments d on e.department_id = d.department_id
+        group by d.department_name
+    """,
+    "salary_history": """
+        select employee_id, count(*) as n_rows, count(distinct salary) as n_amounts, min(batch_id) as first_batch_id,
+               max(batch_id) as last_batch_id, min(salary) as min_salary, max(salary) as max_salary
+        from salaries where employee_id is not null group by employee_id having count(*) > 1
+    """,
     "check_not_null": _STAFF_RULES,
     "check_length": _LENGTH,
     "check_numeric": _NUMERIC,

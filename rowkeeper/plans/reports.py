@@ -193,3 +193,41 @@ def report_bundle(departments: DataFrame, employees: DataFrame, salaries: DataFr
         n = None
     rows.append(("employees_in_department", n))
     return spark.createDataFrame(rows, "report_name string, n_rows bigint")
+
+
+def department_salary_stats(departments: DataFrame, employees: DataFrame, salaries: DataFrame) -> DataFrame:
+    """Per department name: salary rows, their total, average, lowest and highest raw amount.
+
+    The companion of the salary range report: same inner join chain and
+    exact name grouping, with sums taken per department id first so only
+    one partial row per department reaches the small departments join.
+    """
+    paid = salaries.where(F.col("employee_id").isNotNull()).select("employee_id", "salary")
+    staff = employees.where(F.col("employee_id").isNotNull() & F.col("department_id").isNotNull()).select("employee_id", "department_id")
+    per_dept = paid.join(staff, "employee_id").groupBy("department_id").agg(
+        F.count("salary").alias("n"), F.sum("salary").alias("total"), F.min("salary").alias("lo"), F.max("salary").alias("hi")
+    )
+    named = per_dept.join(departments.select("department_id", "department_name"), "department_id")
+    out = named.groupBy("department_name").agg(
+        F.sum("n").alias("n_salaries"), F.sum("total").alias("total_salary"), F.min("lo").alias("min_salary"), F.max("hi").alias("max_salary")
+    )
+    return out.select(
+        "department_name", "n_salaries", "total_salary",
+        (F.col("total_salary").cast("double") / F.col("n_salaries")).alias("avg_salary"), "min_salary", "max_salary",
+    )
+
+
+def salary_history(salaries: DataFrame) -> DataFrame:
+    """Per employee id: salary rows sent, distinct amounts, first and last batch, lowest and highest amount.
+
+    Shows employees whose salary was sent more than once or changed
+    between batches, which the one-salary-per-employee rule rejects.
+    """
+    return salaries.where(F.col("employee_id").isNotNull()).groupBy("employee_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.countDistinct("salary").alias("n_amounts"),
+        F.min("batch_id").alias("first_batch_id"),
+        F.max("batch_id").alias("last_batch_id"),
+        F.min("salary").alias("min_salary"),
+        F.max("salary").alias("max_salary"),
+    ).where("n_rows > 1")
