@@ -312,3 +312,27 @@ def rejections(load: TableLoad) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def conflicts(load: TableLoad) -> DataFrame:
+    """Rejected batches that repeat keys an earlier accepted batch stored, per earlier batch.
+
+    One row per (table_name, batch_id, key_column, stored_batch_id): how many
+    of the batch's rows repeat such a key and the smallest of those keys.
+    """
+    spec = COMPANY[load.name]
+    cols = [spec.key] + list(spec.unique)
+    rows = load.rows.where("not _batch_ok and _kept")
+    stored = load.stored_with_batch
+    parts = []
+    for c in cols:
+        held = stored.select(F.col(c).alias("_held"), F.col("batch_id").alias("stored_batch_id")).where("_held is not null")
+        hit = rows.join(held, F.col(c) == F.col("_held")).where(F.col("stored_batch_id") < F.col("batch_id"))
+        parts.append(
+            hit.groupBy("batch_id", "stored_batch_id").agg(F.count(F.lit(1)).alias("n_rows"), F.min(c).cast("string").alias("first_key"))
+            .select(F.lit(load.name).alias("table_name"), "batch_id", F.lit(c).alias("key_column"), "stored_batch_id", "n_rows", "first_key")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

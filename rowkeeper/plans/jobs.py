@@ -461,3 +461,10 @@ def department_salary_stats_job(spark: SparkSession, data_dir: str) -> DataFrame
 def salary_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees whose salary arrived more than once, with how it varied across batches."""
     return reports.salary_history(_batch(spark, data_dir, "salaries"))
+
+
+def batch_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected batches of the incremental load that repeat keys stored by an earlier batch."""
+    from rowkeeper.plans.loading import batch_conflicts
+
+    return batch_conflicts(spark, staff_tables(spark, data_dir))

@@ -69,3 +69,10 @@ def load_if_absent(spark: SparkSession, batches: Mapping[str, DataFrame], target
     _, store = incremental_load(spark, batches, f"{work_root.rstrip('/')}/store")
     tables = {name: store.read(name) for name in LOAD_ORDER}
     return snapshot.write_snapshot(spark, tables, target).select("table_name", "n_rows")
+
+
+def batch_conflicts(spark: SparkSession, batches: Mapping[str, DataFrame]) -> DataFrame:
+    """For every batch the incremental load rejected, the earlier accepted batches whose keys it repeats."""
+    result = L.load_database(spark, batches, L.INTERLEAVED, drop_orphans=True)
+    parts = [L.conflicts(t) for t in result.tables().values()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

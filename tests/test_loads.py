@@ -96,3 +96,17 @@ def test_stopped_load_resumes_to_same_tables(spark, case, tmp_path):
     for name in ("departments", "employees", "salaries"):
         want = [tuple(r.values()) for r in stored[name]]
         assert_same_bag([tuple(r) for r in store.read(name).collect()], want, name)
+
+
+def test_batch_conflicts_match_model(spark, case):
+    from rowkeeper.plans.loading import batch_conflicts
+
+    folder, tables, raw = case
+    _, decisions, _ = simulate(raw["departments"], raw["employees"], raw["salaries"], interleaved=True)
+    accepted = {(t, b) for t, b, _, _, ok in decisions if ok}
+    rejected = {(t, b) for t, b, _, _, ok in decisions if not ok}
+    got = batch_conflicts(spark, tables).collect()
+    for r in got:
+        assert (r["table_name"], r["batch_id"]) in rejected
+        assert (r["table_name"], r["stored_batch_id"]) in accepted
+        assert r["stored_batch_id"] < r["batch_id"] and r["n_rows"] > 0
