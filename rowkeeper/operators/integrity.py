@@ -179,3 +179,25 @@ def delete_cascade(parent: DataFrame, parent_key: str, predicate: Column, child:
     gone = _deleted_keys(parent, parent_key, predicate)
     left = child.join(gone, F.col(child_column) == F.col("_deleted"), "left_anti")
     return kept, left
+
+
+def conform_schema(batch: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """Fit a batch to a declared table: its columns in order, values cast, missing columns NULL.
+
+    Decimal columns are rounded half away from zero and become NULL when
+    they do not fit (flag them first with ``check_numeric``); other values
+    are cast with ``try_cast``, so a value that does not convert is NULL
+    rather than an error.  Columns named in ``keep`` (say, ``batch_id``)
+    are carried along unchanged.
+    """
+    cols = []
+    for f in spec.schema.fields:
+        if f.name not in batch.columns:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        elif f.name in spec.decimals:
+            p, s = spec.decimals[f.name]
+            c = F.col(f.name)
+            cols.append(F.when(decimal_fits(c, p, s), round_half_away(c, s).cast(f"decimal({p},{s})")).alias(f.name))
+        else:
+            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+    return batch.select(*cols, *keep)
