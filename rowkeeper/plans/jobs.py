@@ -144,7 +144,7 @@ def employees_without_department_job(spark: SparkSession, data_dir: str) -> Data
 
 def roster_lookup_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = staff_tables(spark, data_dir)
-    return reports.roster_lookups(t["departments"], spread(t["employees"]), read_table(spark, data_dir, "roster_lookups"))
+    return reports.roster_lookups(t["departments"], t["employees"], spread(read_table(spark, data_dir, "roster_lookups")))
 
 
 def department_delete_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
