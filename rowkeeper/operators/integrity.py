@@ -114,17 +114,39 @@ def check_foreign_key(child: DataFrame, table: str, column: str, parent: DataFra
     return _shape(missing.select(F.lit(column).alias("column_name"), F.col("ref").alias("key"), "n_rows"), table, "foreign_key")
 
 
+def check_row_rules(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Not-null, length and numeric rules of one table in a single scan and aggregation.
+
+    Each row is tagged with every (rule, column) it breaks; the tags are
+    exploded and counted per key, so the table is read once for all three.
+    """
+    tests = []
+    for c in spec.not_null:
+        tests.append(("not_null", c, F.col(c).isNull()))
+    for c, n in spec.max_length.items():
+        tests.append(("length", c, F.coalesce(trimmed_length(F.col(c)) > n, F.lit(False))))
+    for c, (p, s) in spec.decimals.items():
+        tests.append(("numeric", c, F.col(c).isNotNull() & ~decimal_fits(F.col(c), p, s)))
+    tags = F.filter(
+        F.array(*[F.when(t, F.struct(F.lit(r).alias("rule"), F.lit(c).alias("column_name"))) for r, c, t in tests]),
+        lambda x: x.isNotNull(),
+    )
+    hits = (
+        df.select(F.col(spec.key).cast("string").alias("key"), tags.alias("tags"))
+        .where(F.size("tags") > 0)
+        .select("key", F.explode("tags").alias("t"))
+        .groupBy(F.col("t.rule").alias("rule"), F.col("t.column_name").alias("column_name"), "key")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+    )
+    return hits.select(F.lit(spec.name).alias("table_name"), "rule", "column_name", "key", "n_rows")
+
+
 def validate_tables(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> DataFrame:
     """Every declared rule of every table, as one union of violations."""
     parts = []
     for name, spec in specs.items():
         df = tables[name]
-        if spec.not_null:
-            parts.append(check_not_null(df, name, spec.key, spec.not_null))
-        if spec.max_length:
-            parts.append(check_length(df, name, spec.key, spec.max_length))
-        for col, (p, s) in spec.decimals.items():
-            parts.append(check_numeric(df, name, spec.key, col, p, s))
+        parts.append(check_row_rules(df, spec))
         parts.append(check_primary_key(df, name, spec.key))
         for col in spec.unique:
             parts.append(check_unique(df, name, col))
