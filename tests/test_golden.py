@@ -89,3 +89,27 @@ def test_recorded_history(spark):
     assert ranges2 == ranges
     sales = reports.employees_in_department(final["departments"], final["employees"], "Sales").groupBy("first_name", "last_name").count()
     assert sales.count() == 8 and sales.where("count != 2").count() == 0
+
+
+def test_database_value_api(spark, tmp_path):
+    from rowkeeper.plans.database import Database
+
+    deps, emps, sals = _seed()
+    db = Database.empty(spark)
+    db, d = db.append_checked("departments", spark.createDataFrame([(i + 1, n) for i, (n,) in enumerate(deps)], "department_id int, department_name string"))
+    db, e = db.append_checked("employees", spark.createDataFrame([(i + 1, *r) for i, r in enumerate(emps)], "employee_id bigint, first_name string, last_name string, department_id int"))
+    db, s1 = db.append_checked("salaries", spark.createDataFrame(sals, "employee_id bigint, salary decimal(12,3)"))
+    assert [r["accepted"] for r in s1.collect()] == [False]
+    db, s2 = db.append_matching("salaries", spark.createDataFrame(sals, "employee_id bigint, salary decimal(12,3)"))
+    assert [r["accepted"] for r in s2.collect()] == [True]
+    assert [db.tables[n].count() for n in ("departments", "employees", "salaries")] == [8, 53, 53]
+    assert db.validate().count() == 0
+    gone = db.delete_where("departments", F.col("department_name") == "Sales")
+    assert gone.tables["employees"].where("department_id is null").count() == 8
+    assert gone.tables["salaries"].count() == 53
+    fired = db.delete_where("employees", F.col("department_id") == 5)
+    assert fired.tables["salaries"].count() == 45
+    assert gone.validate().count() == 0 and fired.validate().count() == 0
+    db.snapshot(str(tmp_path / "snap"))
+    back = Database.restore(spark, str(tmp_path / "snap"))
+    assert back.counters == {"departments": 8, "employees": 53, "salaries": None}
