@@ -51,13 +51,19 @@ def accept_in_order(spark: SparkSession, batches: list[int], bad: set[int], keys
     if not cand:
         return set()
     cand_df = spark.createDataFrame([(b,) for b in cand], "batch_id bigint")
-    kb = keys.join(F.broadcast(cand_df), "batch_id", "left_semi").select("tag", "key", "batch_id").distinct()
-    shared = kb.groupBy("tag", "key").agg(F.count(F.lit(1)).alias("_nb")).where("_nb > 1").drop("_nb")
-    contested = kb.join(shared, ["tag", "key"], "left_semi")
+    # One aggregation per key: the set of candidate batches holding it (at
+    # most one entry per batch); only keys held by two or more batches matter.
+    per_key = (
+        keys.join(F.broadcast(cand_df), "batch_id", "left_semi")
+        .groupBy("tag", "key")
+        .agg(F.collect_set("batch_id").alias("_bs"))
+        .where(F.size("_bs") > 1)
+    )
+    contested = per_key.select("tag", "key", F.explode("_bs").alias("batch_id"))
     in_conflict = {r[0] for r in contested.select("batch_id").distinct().collect()}
     if not in_conflict:
         return set(cand)
-    contested = pin(contested.repartition("tag", "key"))
+    contested = pin(contested)
     status: dict[int, bool | None] = {b: (None if b in in_conflict and b not in always else True) for b in cand}
     w = Window.partitionBy("tag", "key").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     while any(v is None for v in status.values()):
