@@ -110,3 +110,25 @@ def test_batch_conflicts_match_model(spark, case):
         assert (r["table_name"], r["batch_id"]) in rejected
         assert (r["table_name"], r["stored_batch_id"]) in accepted
         assert r["stored_batch_id"] < r["batch_id"] and r["n_rows"] > 0
+
+
+def test_conflict_chain_settles_in_order(spark):
+    from rowkeeper.spec import BATCH_SCHEMAS
+
+    # Made-up department batches: 1 breaks a rule, 2 repeats 1's id, 3 repeats 2's name, 4 repeats 3's id,
+    # 5 repeats a name inside itself, 6 repeats 5's id.
+    rows = [
+        (1, None, 1),
+        (1, "A", 2),
+        (2, "A", 3),
+        (2, "B", 4), (5, "E", 4),
+        (6, "F", 5), (7, "F", 5),
+        (8, "G", 6), (6, "H", 6),
+    ]
+    deps = spark.createDataFrame(rows, BATCH_SCHEMAS["departments"])
+    result = L.load_departments(spark, deps)
+    stored = [(1, "A"), (2, "B"), (5, "E"), (6, "H"), (8, "G")]
+    assert result.accepted == {2, 4, 6}
+    assert sorted(tuple(r) for r in result.stored.collect()) == stored
+    want = simulate([dict(zip(("department_id", "department_name", "batch_id"), r)) for r in rows], [], [])[0]["departments"]
+    assert sorted(tuple(r.values()) for r in want) == stored
