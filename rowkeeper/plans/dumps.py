@@ -4,14 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowkeeper.operators.rules import any_rule, rule_flags
 from rowkeeper.session import pin
 from rowkeeper.sources import dump
 from rowkeeper.spec import COMPANY
 
-# Tables of a dump are typed with the database's own column types.
-DUMP_SCHEMAS = {name: spec.schema for name, spec in COMPANY.items()}
+# Tables of a dump are typed with the database's own column types: serial and
+# integer ids are 32-bit, names text, salaries decimal(10,2).
+DUMP_SCHEMAS = {
+    "departments": T.StructType([T.StructField("department_id", T.IntegerType()), T.StructField("department_name", T.StringType())]),
+    "employees": T.StructType([
+        T.StructField("employee_id", T.IntegerType()), T.StructField("first_name", T.StringType()),
+        T.StructField("last_name", T.StringType()), T.StructField("department_id", T.IntegerType()),
+    ]),
+    "salaries": T.StructType([T.StructField("employee_id", T.IntegerType()), T.StructField("salary", T.DecimalType(10, 2))]),
+}
 
 
 def restore_tables(lines: DataFrame) -> dict[str, DataFrame]:
