@@ -35,9 +35,10 @@ def _is_num(x):
 
 def parse(body):
     ok, v = strict_json(body) if body is not None else (False, None)
-    has_keys = ok and isinstance(v, dict) and "operation" in v and "numbers" in v
-    op = v["operation"] if has_keys and isinstance(v["operation"], str) else None
-    nums = v["numbers"] if has_keys else None
+    obj = ok and isinstance(v, dict)
+    has_keys = obj and "operation" in v and "numbers" in v
+    op = v["operation"] if obj and isinstance(v.get("operation"), str) else None
+    nums = v["numbers"] if obj and "numbers" in v else None
     numbers = [float(x) for x in nums] if isinstance(nums, list) and all(_is_num(x) for x in nums) else None
     all_int = numbers is not None and all(isinstance(x, int) for x in nums)
     return {"valid_json": ok, "has_keys": has_keys, "operation": op, "numbers": numbers, "all_integers": all_int, "raw": nums}
