@@ -57,23 +57,28 @@ def values_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees with first and last name renamed to given and family, every row kept."""
     return relational.project(_batch(spark, data_dir, "employees"), {"given": "first_name", "family": "last_name"})
 
 
 def filter_equals_job(spark: SparkSession, data_dir: str, name: str = STORE_FLOOR) -> DataFrame:
+    """Departments whose name equals ``name`` exactly (case and spaces count)."""
     return relational.filter_equals(_batch(spark, data_dir, "departments"), "department_name", name)
 
 
 def filter_by_lookup_job(spark: SparkSession, data_dir: str, name: str = "Valley Warehouse") -> DataFrame:
+    """Employees of the one department called ``name``; none if absent, an error if the name is shared."""
     t = staff_tables(spark, data_dir)
     return relational.filter_by_lookup(t["employees"], "department_id", t["departments"], "department_name", name, "department_id")
 
 
 def exists_where_job(spark: SparkSession, data_dir: str, department_id: int = HOT_DEPARTMENT_ID) -> DataFrame:
+    """Whether any employee belongs to ``department_id``, stopping at the first match."""
     return relational.exists_where(_batch(spark, data_dir, "employees"), F.col("department_id") == department_id)
 
 
 def inner_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee paired with its department; unmatched and NULL references drop out."""
     t = staff_tables(spark, data_dir)
     return relational.inner_join(
         t["employees"].select("employee_id", "first_name", "last_name", "department_id"),
@@ -83,6 +88,7 @@ def inner_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_chain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salaries followed to their employee and on to the department; only complete chains."""
     t = staff_tables(spark, data_dir)
     chain = relational.join_chain(
         t["salaries"].select("employee_id", "salary"),
@@ -95,59 +101,71 @@ def join_chain_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_rows_job(spark: SparkSession, data_dir: str, department_id: int = HOT_DEPARTMENT_ID) -> DataFrame:
+    """Number of employee rows in ``department_id``, always one row."""
     return relational.count_rows(_batch(spark, data_dir, "employees"), F.col("department_id") == department_id)
 
 
 def group_min_max_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest and highest raw salary amount per load batch."""
     return relational.group_min_max(_batch(spark, data_dir, "salaries"), ["batch_id"], "salary")
 
 
 # --- reports ------------------------------------------------------------------------
 
 def total_employees_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of employee rows, repeats and NULLs included."""
     return reports.total_employees(_batch(spark, data_dir, "employees"))
 
 
 def salary_range_by_department_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest and highest salary per department name (the flagship report)."""
     t = staff_tables(spark, data_dir)
     return reports.salary_range_by_department(t["departments"], t["employees"], t["salaries"])
 
 
 def employees_in_department_job(spark: SparkSession, data_dir: str, name: str = STORE_FLOOR) -> DataFrame:
+    """First and last names of the staff of the department called ``name``."""
     t = staff_tables(spark, data_dir)
     return reports.employees_in_department(t["departments"], t["employees"], name)
 
 
 def department_headcount_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee rows and distinct ids per department id, NULL department included."""
     t = staff_tables(spark, data_dir)
     return reports.department_headcount(t["departments"], t["employees"])
 
 
 def unpaid_employees_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees with no salary row: the people the salary report leaves out."""
     t = staff_tables(spark, data_dir)
     return reports.unpaid_employees(t["employees"], t["salaries"])
 
 
 def orphan_salaries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary ids with no employee anywhere, with row counts and first batch."""
     t = staff_tables(spark, data_dir)
     return reports.orphan_salaries(t["employees"], t["salaries"])
 
 
 def duplicate_people_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People stored under two or more ids, as a repeated load leaves them."""
     return reports.duplicate_people(_batch(spark, data_dir, "employees"))
 
 
 def employees_without_department_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees whose department is NULL ('none') or does not exist ('missing')."""
     t = staff_tables(spark, data_dir)
     return reports.employees_without_department(t["departments"], t["employees"])
 
 
 def roster_lookup_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged roster request answered: the staff of the named department, or why not."""
     t = staff_tables(spark, data_dir)
     return reports.roster_lookups(t["departments"], t["employees"], spread(read_table(spark, data_dir, "roster_lookups")))
 
 
 def department_delete_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff and report counts after deleting departments whose id is a multiple of 5."""
     t = staff_tables(spark, data_dir)
     return reports.department_delete_impact(t["departments"], t["employees"], t["salaries"], F.col("department_id") % 5 == 0)
 
@@ -155,12 +173,14 @@ def department_delete_impact_job(spark: SparkSession, data_dir: str) -> DataFram
 # --- integrity rules ----------------------------------------------------------------
 
 def check_not_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs in the required columns of the three tables."""
     t = staff_tables(spark, data_dir)
     parts = [integrity.check_not_null(t[n], n, COMPANY[n].key, COMPANY[n].not_null) for n in ("departments", "employees", "salaries")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def check_length_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names over their length limit once trailing spaces are ignored."""
     t = staff_tables(spark, data_dir)
     return integrity.check_length(t["departments"], "departments", "department_id", COMPANY["departments"].max_length).unionByName(
         integrity.check_length(t["employees"], "employees", "employee_id", COMPANY["employees"].max_length)
@@ -168,20 +188,24 @@ def check_length_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_numeric_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary amounts that do not fit decimal(10,2) after rounding half away from zero."""
     return integrity.check_numeric(_batch(spark, data_dir, "salaries"), "salaries", "employee_id", "salary", 10, 2)
 
 
 def check_primary_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL or repeated primary keys of the three tables."""
     t = staff_tables(spark, data_dir)
     parts = [integrity.check_primary_key(t[n], n, COMPANY[n].key) for n in ("departments", "employees", "salaries")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def check_unique_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Department names held by more than one row."""
     return integrity.check_unique(_batch(spark, data_dir, "departments"), "departments", "department_name")
 
 
 def check_foreign_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employees naming a missing department and salaries naming a missing employee."""
     t = staff_tables(spark, data_dir)
     return integrity.check_foreign_key(t["employees"], "employees", "department_id", t["departments"], "department_id").unionByName(
         integrity.check_foreign_key(t["salaries"], "salaries", "employee_id", t["employees"], "employee_id")
@@ -189,10 +213,12 @@ def check_foreign_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared rule of the three tables, in one violation report."""
     return integrity.validate_tables(staff_tables(spark, data_dir), COMPANY)
 
 
 def conform_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Salary rows fitted to decimal(10,2), with a flag for amounts that do not fit."""
     conformed = integrity.conform_amounts(_batch(spark, data_dir, "salaries"), "salary", 10, 2)
     return conformed.select("employee_id", "salary", "fits", "batch_id")
 
@@ -232,19 +258,23 @@ def delete_cascade_job(spark: SparkSession, data_dir: str, department_id: int =
 # --- calculator ----------------------------------------------------------------------
 
 def parse_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request body decoded: strict JSON, keys present, operation, typed numbers."""
     parsed = calculator.parse_requests(_requests(spark, data_dir))
     return parsed.select("request_id", "valid_json", "has_keys", "operation", "numbers", "all_integers")
 
 
 def array_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact and double sums of every request whose numbers are all numbers or booleans."""
     return calculator.array_sum(calculator.parse_requests(_requests(spark, data_dir)))
 
 
 def array_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact and double products of every request whose numbers are all numbers or booleans."""
     return calculator.array_product(calculator.parse_requests(_requests(spark, data_dir)))
 
 
 def calculate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum or product chosen by each well-formed request's operation; other operations are errors."""
     return calculator.calculate(calculator.parse_requests(_requests(spark, data_dir)))
 
 
@@ -255,10 +285,12 @@ def evaluate_calc_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request answered as the JSON response, status and label the service shows."""
     return calculator.encode_responses(calculator.evaluate_requests(_requests(spark, data_dir)))
 
 
 def calc_error_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses counted by day of arrival, status and error, to watch input quality."""
     req = _requests(spark, data_dir)
     evaluated = calculator.evaluate(calculator.parse_requests(req))
     return evaluated.groupBy(F.to_date("received_at").alias("day"), "status", "error").agg(
@@ -267,14 +299,17 @@ def calc_error_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_number_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbers typed into the form, read as the browser reads them."""
     return calculator.parse_number_list(_forms(spark, data_dir)).select("request_id", "numbers", "n_null")
 
 
 def encode_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON request body the form sends for each submission."""
     return calculator.encode_requests(calculator.parse_number_list(_forms(spark, data_dir)))
 
 
 def evaluate_form_inputs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each form submission parsed, evaluated and labelled as the page displays it."""
     return calculator.evaluate_form(_forms(spark, data_dir))
 
 
@@ -339,12 +374,14 @@ def incremental_batch_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_rejections_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each batch the incremental load rejected was rejected, rule by rule."""
     from rowkeeper.plans.loading import load_rejections
 
     return load_rejections(spark, staff_tables(spark, data_dir))
 
 
 def load_if_absent_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Initial load into a new location: build, snapshot, and report stored row counts."""
     from rowkeeper.plans.loading import load_if_absent
     from rowkeeper.session import new_work_dir
 
@@ -394,18 +431,21 @@ def _dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dump_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data rows of every COPY block of every dump, decoded, keyed by file, table and line."""
     from rowkeeper.sources import dump
 
     return dump.dump_import(_dump_lines(spark, data_dir))
 
 
 def dump_counters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Id counters of every dump, with the next id each hands out."""
     from rowkeeper.sources import dump
 
     return dump.counters(_dump_lines(spark, data_dir))
 
 
 def dump_table_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data rows per COPY block of every dump, empty blocks included."""
     from rowkeeper.sources import dump
 
     return dump.block_row_counts(_dump_lines(spark, data_dir))
