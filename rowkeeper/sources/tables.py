@@ -109,8 +109,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
     if schema is None:
         return spark.read.parquet(path)
     return spark.read.schema(schema).parquet(path)
-
-
-def to_decimal_text(col) -> F.Column:
-    """Integers written in decimal, as used for keys in rule reports."""
-    return F.col(col).cast("string") if isinstance(col, str) else col.cast("string")
