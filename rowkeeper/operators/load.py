@@ -24,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,7 +64,9 @@ def accept_in_order(spark: SparkSession, batches: list[int], bad: set[int], keys
     in_conflict = {r[0] for r in contested.select("batch_id").distinct().collect()}
     if not in_conflict:
         return set(cand)
-    contested = pin(contested)
+    # Kept in memory for the few settlement rounds; it is small (keys held by
+    # several batches) and recomputed from the pinned rows if an executor goes.
+    contested = contested.persist(StorageLevel.MEMORY_AND_DISK)
     status: dict[int, bool | None] = {b: (None if b in in_conflict and b not in always else True) for b in cand}
     w = Window.partitionBy("tag", "key").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     while any(v is None for v in status.values()):
@@ -88,6 +91,7 @@ def accept_in_order(spark: SparkSession, batches: list[int], bad: set[int], keys
                 moved = True
         if not moved:  # cannot happen: the earliest open batch has no open predecessor
             raise RuntimeError("batch settlement made no progress")
+    contested.unpersist()
     return {b for b, v in status.items() if v}
 
 
