@@ -49,3 +49,8 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 def is_empty_dir(spark: SparkSession, path: str) -> bool:
     return not list_names(spark, path)
+
+
+def mkdirs(spark: SparkSession, path: str) -> None:
+    p, fs = _fs(spark, path)
+    fs.mkdirs(p)

@@ -47,3 +47,18 @@ def test_plans_have_no_python_and_no_global_window(spark, sf_dir):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert not PYTHON_NODES.search(plan), name
         assert not GLOBAL_WINDOW.search(plan), name
+
+
+def test_jobs_run_on_empty_tables(spark, tmp_path):
+    import os
+
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for t in ["departments", "employees", "salaries", "calc_requests", "form_inputs", "roster_lookups", "dump_lines"]:
+        spark.read.parquet(os.path.join(src, f"{t}.parquet")).where("false").write.parquet(str(tmp_path / f"{t}.parquet"))
+    counts = {}
+    for name in ["total_employees", "count_rows", "exists_where", "salary_range_by_department", "incremental_batch_load",
+                 "validate_tables", "evaluate_calc_requests", "dump_import", "assign_serial", "roster_lookup_batch"]:
+        counts[name] = getattr(jobs, f"{name}_job")(spark, str(tmp_path)).collect()
+    assert counts["total_employees"][0][0] == 0 and counts["count_rows"][0][0] == 0
+    assert counts["exists_where"][0][0] is False
+    assert all(not counts[n] for n in counts if n not in ("total_employees", "count_rows", "exists_where"))
