@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowkeeper.operators import load as L
 from rowkeeper.sources import snapshot
-from rowkeeper.sources.store import BatchStore
+from rowkeeper.sources.store import BatchStore, filter_batches
 from rowkeeper.spec import LOAD_ORDER
 
 
@@ -26,10 +25,7 @@ def incremental_load(spark: SparkSession, batches: Mapping[str, DataFrame], stor
     """
     store = BatchStore(spark, store_root)
     done = {name: store.committed(name) for name in LOAD_ORDER}
-    fresh = {
-        name: batches[name].where(~F.col("batch_id").isin(list(done[name]))) if done[name] else batches[name]
-        for name in LOAD_ORDER
-    }
+    fresh = {name: filter_batches(batches[name], done[name], keep=False) if done[name] else batches[name] for name in LOAD_ORDER}
     prior = {name: store.read(name) for name in LOAD_ORDER} if any(done.values()) else None
     result = L.load_database(spark, fresh, L.INTERLEAVED, drop_orphans=True, prior=prior)
     tables = result.tables()

@@ -60,7 +60,7 @@ class BatchStore:
             run = None
             if accepted:
                 run = f"{self.root}/{table}/run={uuid.uuid4().hex}"
-                rows.where(F.col("batch_id").isin(accepted)).write.partitionBy("batch_id").parquet(run)
+                filter_batches(rows, accepted).write.partitionBy("batch_id").parquet(run)
             infos = []
             for b, ok in group:
                 info = {"batch_id": b, "accepted": ok}
@@ -88,3 +88,19 @@ class BatchStore:
             for b, info in sorted(self.committed(table).items()):
                 rows.append((table, b, info.get("n_rows"), info.get("n_kept"), bool(info["accepted"])))
         return self.spark.createDataFrame(rows, "table_name string, batch_id bigint, n_rows bigint, n_kept bigint, accepted boolean")
+
+
+def filter_batches(df: DataFrame, ids, keep: bool = True) -> DataFrame:
+    """Rows whose ``batch_id`` is (or, with ``keep=False``, is not) in ``ids``.
+
+    A short list becomes an ``IN`` predicate that Parquet can push down; a
+    long one (a long load history) becomes a join with a broadcast list of
+    ids, whose size is bounded by the number of batches, so the plan does
+    not carry thousands of literals.
+    """
+    ids = sorted(set(ids))
+    if len(ids) <= 1000:
+        cond = F.col("batch_id").isin(ids) if ids else F.lit(False)
+        return df.where(cond if keep else ~cond)
+    listed = df.sparkSession.createDataFrame([(b,) for b in ids], "batch_id bigint")
+    return df.join(F.broadcast(listed), "batch_id", "left_semi" if keep else "left_anti")

@@ -132,3 +132,16 @@ def test_conflict_chain_settles_in_order(spark):
     assert sorted(tuple(r) for r in result.stored.collect()) == stored
     want = simulate([dict(zip(("department_id", "department_name", "batch_id"), r)) for r in rows], [], [])[0]["departments"]
     assert sorted(tuple(r.values()) for r in want) == stored
+
+
+def test_filter_batches_short_and_long_lists(spark):
+    from rowkeeper.sources.store import filter_batches
+
+    df = spark.range(0, 3000).withColumnRenamed("id", "batch_id")
+    short = [1, 5, 9]
+    long = list(range(0, 3000, 2))
+    assert sorted(r[0] for r in filter_batches(df, short).collect()) == short
+    assert filter_batches(df, short, keep=False).count() == 2997
+    assert sorted(r[0] for r in filter_batches(df, long).collect()) == long
+    assert filter_batches(df, long, keep=False).count() == 1500
+    assert filter_batches(df, []).count() == 0 and filter_batches(df, [], keep=False).count() == 3000
