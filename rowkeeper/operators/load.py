@@ -131,8 +131,7 @@ def _settle(spark: SparkSession, name: str, rows: DataFrame, key_cols: Mapping[s
         part = rows.where(F.col("_kept") & F.col(col).isNotNull()).select(F.lit(tag).alias("tag"), F.col(col).cast("string").alias("key"), "batch_id")
         keys = part if keys is None else keys.unionByName(part)
     accepted = accept_in_order(spark, batches, bad, keys, always={PRIOR})
-    acc_df = spark.createDataFrame([(b,) for b in sorted(accepted)], "batch_id bigint").withColumn("_batch_ok", F.lit(True))
-    rows = rows.join(F.broadcast(acc_df), "batch_id", "left").withColumn("_batch_ok", F.coalesce("_batch_ok", F.lit(False)))
+    rows = _mark_batches(rows, accepted, "_batch_ok")
     decisions = spark.createDataFrame(
         [(name, r["batch_id"], r["n_rows"], r["n_kept"], r["batch_id"] in accepted) for r in summary if r["batch_id"] != PRIOR],
         "table_name string, batch_id bigint, n_rows bigint, n_kept bigint, accepted boolean",
@@ -141,6 +140,14 @@ def _settle(spark: SparkSession, name: str, rows: DataFrame, key_cols: Mapping[s
     return TableLoad(name, rows, decisions, accepted - {PRIOR}, stored)
 
 
+def _mark_batches(rows: DataFrame, ids: set[int], flag: str) -> DataFrame:
+    """Add ``flag``: whether the row's batch is in ``ids`` (a literal list when short, else a broadcast join)."""
+    if len(ids) <= 1000:
+        return rows.withColumn(flag, F.col("batch_id").isin(sorted(ids)) if ids else F.lit(False))
+    listed = rows.sparkSession.createDataFrame([(b,) for b in sorted(ids)], "batch_id bigint").withColumn(flag, F.lit(True))
+    return rows.join(F.broadcast(listed), "batch_id", "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
+
+
 def _with_prior(batch: DataFrame, prior: DataFrame | None) -> DataFrame:
     """Batch rows preceded by the rows already stored, tagged with the ``PRIOR`` batch id."""
     if prior is None:
