@@ -162,3 +162,31 @@ def test_restore_validate_matches_python(spark, lines):
     raw = [tuple(r) for r in lines.select("dump_file", "line_no", "line").collect()]
     got = [tuple(r) for r in restore_and_validate(lines).collect()]
     assert_same_bag(got, python_validate(raw), "restore_validate")
+
+
+def test_backup_dump_round_trip(spark, tmp_path):
+    from rowkeeper.plans import jobs
+    from rowkeeper.plans.dumps import DUMP_SCHEMAS
+    from rowkeeper.plans.loading import incremental_load
+    from rowkeeper.sources import snapshot
+    from rowkeeper.spec import COMPANY, LOAD_ORDER
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    _, store = incremental_load(spark, jobs.staff_tables(spark, folder), str(tmp_path / "store"))
+    tables = {n: store.read(n) for n in LOAD_ORDER}
+    counters = snapshot.counters_of(tables, COMPANY)
+    dump.write_backup(spark, tables, COMPANY, counters, str(tmp_path / "dump"))
+    lines = dump.read_dump_text(spark, str(tmp_path / "dump"), as_one=True)
+    ordered = [r["line"] for r in lines.orderBy("line_no").collect()]
+    first_copy = next(i for i, l in enumerate(ordered) if l.startswith("COPY "))
+    first_setval = next(i for i, l in enumerate(ordered) if l.startswith("SELECT pg_catalog.setval"))
+    first_alter = next(i for i, l in enumerate(ordered) if l.startswith("ALTER TABLE"))
+    assert ordered[0].startswith("CREATE TABLE") and first_copy < first_setval < first_alter
+    assert all(not l.startswith("COPY ") for l in ordered[first_setval:])
+    rows = dump.dump_import(lines)
+    for name in LOAD_ORDER:
+        back = dump.typed_table(rows, name, DUMP_SCHEMAS[name]).drop("dump_file", "line_no", "_unconverted")
+        want = tables[name].select(*[F.col(c).cast(DUMP_SCHEMAS[name][c].dataType) for c in DUMP_SCHEMAS[name].names])
+        assert_same_bag([tuple(r) for r in back.collect()], [tuple(r) for r in want.collect()], name)
+    got_counters = {r["sequence_name"]: r["last_value"] for r in dump.counters(lines).collect()}
+    assert got_counters == {"departments_department_id_seq": counters["departments"], "employees_employee_id_seq": counters["employees"]}
