@@ -37,6 +37,37 @@ class Database:
         tables, counters = snapshot.read_snapshot(spark, path)
         return cls(spark, tables, dict(COMPANY), counters)
 
+    @classmethod
+    def from_dump(cls, spark: SparkSession, lines: DataFrame, dump_file: str) -> Database:
+        """One dump's tables, typed from their text, with the counters its setval lines carry.
+
+        A counter line names a sequence ``<table>_<column>_seq``; its value
+        is kept as written, even when it runs ahead of the largest id.
+        """
+        from rowkeeper.plans.dumps import restore_tables
+        from rowkeeper.sources import dump
+
+        one = lines.where(F.col("dump_file") == dump_file)
+        typed = restore_tables(one)
+        tables = {
+            n: typed[n].select(*[F.col(f.name).cast(f.dataType) for f in COMPANY[n].schema.fields]) for n in COMPANY
+        }
+        seqs = {f"{n}_{s.serial}_seq": n for n, s in COMPANY.items() if s.serial}
+        counters = {seqs[r["sequence_name"]]: r["last_value"] for r in dump.counters(one).collect() if r["sequence_name"] in seqs}
+        return cls(spark, tables, dict(COMPANY), counters)
+
+    def next_counter(self, table: str) -> int:
+        """The last id handed out: the larger of the carried counter and the largest stored id."""
+        return snapshot.counters_of({table: self.tables[table]}, {table: self.specs[table]}, self.counters)[table] or 0
+
+    def assign_ids(self, table: str, batch: DataFrame, order: list[str]) -> tuple[DataFrame, Database]:
+        """Give a batch the table's serial ids in ``order``, after the counter; return it and the advanced database."""
+        from rowkeeper.operators.serial import assign_serial
+
+        column = self.specs[table].serial
+        numbered, counter = assign_serial(batch.drop(column) if column in batch.columns else batch, order, self.next_counter(table), column)
+        return numbered, replace(self, counters=dict(self.counters, **{table: counter}))
+
     def validate(self) -> DataFrame:
         """Every rule on the tables as they stand, as violation rows."""
         return integrity.validate_tables(self.tables, self.specs)

@@ -113,3 +113,19 @@ def test_database_value_api(spark, tmp_path):
     db.snapshot(str(tmp_path / "snap"))
     back = Database.restore(spark, str(tmp_path / "snap"))
     assert back.counters == {"departments": 8, "employees": 53, "salaries": None}
+
+
+def test_dump_counter_ahead_of_ids_sets_next_id(spark):
+    from rowkeeper.plans.database import Database
+
+    # A made-up dump: eight departments, a counter left at 9 by a rejected insert.
+    text = ["SET client_encoding = 'UTF8';", "COPY public.departments (department_id, department_name) FROM stdin;"]
+    text += [f"{i}\t{name}" for i, (name, *_rest) in enumerate(DEPARTMENTS, start=1)]
+    text += ["\\.", "SELECT pg_catalog.setval('public.departments_department_id_seq', 9, true);"]
+    lines = spark.createDataFrame([("d.sql", i + 1, t) for i, t in enumerate(text)], "dump_file string, line_no bigint, line string")
+    db = Database.from_dump(spark, lines, "d.sql")
+    assert db.tables["departments"].count() == 8 and db.counters["departments"] == 9
+    new = spark.createDataFrame([(0, "Research")], "seq int, department_name string")
+    numbered, db2 = db.assign_ids("departments", new, ["seq"])
+    assert [r["department_id"] for r in numbered.collect()] == [10]
+    assert db2.counters["departments"] == 10
