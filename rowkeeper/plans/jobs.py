@@ -322,19 +322,26 @@ def _load(spark: SparkSession, data_dir: str, mode: str, drop_orphans: bool):
 
 
 def _store_and_read(spark: SparkSession, table) -> DataFrame:
-    """Commit a table's accepted batches to a fresh store and read the stored table back."""
+    """Commit a table's batches to a fresh store, write why rejected batches were rejected, read the table back.
+
+    The markers keep each batch's row counts (so rows dropped as orphans are
+    ``n_rows - n_kept``); ``_rejections`` holds one row per broken rule of a
+    rejected batch with its smallest offending key.
+    """
+    from rowkeeper.operators import load as L
     from rowkeeper.session import new_work_dir
     from rowkeeper.sources.store import BatchStore
 
-    store = BatchStore(spark, new_work_dir(spark, "store"))
-    store.commit(table.name, table.stored_with_batch, [(b, b in table.accepted) for b in sorted(table.accepted | _ids(table))])
+    root = new_work_dir(spark, "store")
+    store = BatchStore(spark, root)
+    summary = table.decisions.collect()
+    decided = [(r["batch_id"], bool(r["accepted"])) for r in summary]
+    counts = {r["batch_id"]: (r["n_rows"], r["n_kept"]) for r in summary}
+    store.commit(table.name, table.stored_with_batch, decided, counts=counts)
+    L.rejections(table).write.parquet(f"{root}/_rejections/{table.name}")
     return store.read(table.name)
 
 
-def _ids(table) -> set[int]:
-    return {r[0] for r in table.decisions.select("batch_id").collect()}
-
-
 def append_department_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored departments after every department batch, each all-or-nothing."""
     from rowkeeper.operators import load as L
