@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,20 +24,20 @@ DUMP_SCHEMAS = {
 }
 
 
-def restore_tables(lines: DataFrame) -> dict[str, DataFrame]:
+def restore_tables(lines: DataFrame, blk: DataFrame | None = None) -> dict[str, DataFrame]:
     """Typed tables of every dump file, keyed by table; ``dump_file`` says which database a row is in.
 
     The decoded rows are pinned once: every table, and every reference
     check between them, reads them again.
     """
-    rows = pin(dump.dump_import(lines))
+    rows = pin(dump.dump_import(lines, blk))
     return {name: dump.typed_table(rows, name, schema) for name, schema in DUMP_SCHEMAS.items()}
 
 
-def write_restored(lines: DataFrame, target: str) -> dict[str, DataFrame]:
+def write_restored(lines: DataFrame, target: str, blk: DataFrame | None = None) -> dict[str, DataFrame]:
     """Write each dump's typed tables (partitioned by dump file) and counters; read the tables back."""
     spark = lines.sparkSession
-    tables = restore_tables(lines)
+    tables = restore_tables(lines, blk)
     out = {}
     for name, df in tables.items():
         df.write.partitionBy("dump_file").parquet(f"{target}/{name}")
@@ -55,8 +56,10 @@ def restore_and_validate(lines: DataFrame, target: str | None = None) -> DataFra
     ``target`` the typed tables and counters are written there first and
     the rules are checked on the written rows, as a restore does.
     """
-    tables = write_restored(lines, target) if target else restore_tables(lines)
-    present = dump.blocks(lines).select("dump_file", "table_name").distinct()
+    # Blocks are few (one per table per dump) and needed twice: kept in memory.
+    blk = dump.blocks(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    tables = write_restored(lines, target, blk) if target else restore_tables(lines, blk)
+    present = blk.select("dump_file", "table_name").distinct()
     parts = None
     for name, spec in COMPANY.items():
         parents = {f.parent: tables[f.parent] for f in spec.foreign_keys}
