@@ -6,6 +6,7 @@ collected except the single key of a by-name lookup.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import Column, DataFrame
@@ -156,23 +157,32 @@ def department_delete_impact(departments: DataFrame, employees: DataFrame, salar
 def save_report(df: DataFrame, folder: str) -> tuple[str, int]:
     """Save a report as a new version under ``folder`` and make it the current one.
 
-    Each run writes to a fresh ``run-<id>`` folder and then points the
-    ``_CURRENT`` file at it, so a reader never sees a half-written report
-    and the previous output is replaced without deleting anything.
+    Each run writes to a fresh ``run-<id>`` folder, then adds a version
+    marker ``_versions/<time>-<id>`` naming it; the newest marker is the
+    current report.  A reader never sees a half-written report, and the
+    previous output is replaced without deleting or overwriting any file.
     Returns the run folder and its row count.
     """
     spark = df.sparkSession
-    run = f"{folder.rstrip('/')}/run-{uuid.uuid4().hex}"
+    base = folder.rstrip("/")
+    tag = uuid.uuid4().hex
+    run = f"{base}/run-{tag}"
     df.write.parquet(run)
     n = spark.read.parquet(run).count()
-    fs.write_text(spark, f"{folder.rstrip('/')}/_CURRENT", run, overwrite=True)
+    fs.write_text(spark, f"{base}/_versions/{time.time_ns():020d}-{tag[:8]}", run)
     return run, n
 
 
+def has_report(spark, folder: str) -> bool:
+    """Whether any version of a report has been saved under ``folder``."""
+    return bool(fs.list_names(spark, f"{folder.rstrip('/')}/_versions"))
+
+
 def read_current_report(spark, folder: str) -> DataFrame:
     """The latest saved version of a report."""
-    run = fs.read_text(spark, f"{folder.rstrip('/')}/_CURRENT").strip()
-    return spark.read.parquet(run)
+    base = folder.rstrip("/")
+    latest = max(fs.list_names(spark, f"{base}/_versions"))
+    return spark.read.parquet(fs.read_text(spark, f"{base}/_versions/{latest}").strip())
 
 
 def report_bundle(departments: DataFrame, employees: DataFrame, salaries: DataFrame, name: str, target: str) -> DataFrame:
