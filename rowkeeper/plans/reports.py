@@ -108,8 +108,10 @@ def roster_lookups(departments: DataFrame, employees: DataFrame, lookups: DataFr
     Departments are first reduced to one row per name (how many rows carry
     it and their id), so each request needs one equality join and no
     grouping of its own.  Requests for a resolved department then meet that
-    department's staff on department_id; a hot department is split across
-    tasks by adaptive skew-join handling rather than landing in one task.
+    department's staff in an inner join on department_id, which adaptive
+    execution may split on both sides when a department is hot; requests
+    that resolve to no staff, or to no single department, are added back
+    as rows without an employee.
     """
     by_name = departments.where(F.col("department_name").isNotNull()).groupBy(F.col("department_name").alias("_name")).agg(
         F.count(F.lit(1)).alias("_n"), F.min("department_id").alias("_dept")
@@ -122,15 +124,17 @@ def roster_lookups(departments: DataFrame, employees: DataFrame, lookups: DataFr
     )
     staff = employees.select(F.col("department_id").alias("_dept"), "employee_id", "first_name", "last_name").where(
         F.col("_dept").isNotNull()
-    ).withColumn("_hit", F.lit(True))
-    answered = resolved.join(staff, "_dept", "left")
-    return answered.select(
-        "lookup_id",
-        F.when((F.col("status") == "ok") & F.col("_hit").isNull(), "empty").otherwise(F.col("status")).alias("status"),
-        "employee_id",
-        "first_name",
-        "last_name",
     )
+    ok = resolved.where(F.col("status") == "ok")
+    # The large join is an inner join, so adaptive execution may split a hot
+    # department on both sides; requests for a department without staff are
+    # found against its (small) list of staffed department ids.
+    matched = ok.join(staff, "_dept").select("lookup_id", "status", "employee_id", "first_name", "last_name")
+    staffed = staff.select("_dept").distinct()
+    nobody = ok.join(staffed, "_dept", "left_anti").select("lookup_id", F.lit("empty").alias("status"))
+    unresolved = resolved.where(F.col("status") != "ok").select("lookup_id", "status")
+    blank = [F.lit(None).cast("bigint").alias("employee_id"), F.lit(None).cast("string").alias("first_name"), F.lit(None).cast("string").alias("last_name")]
+    return matched.unionByName(nobody.select("lookup_id", "status", *blank)).unionByName(unresolved.select("lookup_id", "status", *blank))
 
 
 def department_delete_impact(departments: DataFrame, employees: DataFrame, salaries: DataFrame, predicate: Column) -> DataFrame:
