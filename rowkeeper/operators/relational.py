@@ -51,7 +51,7 @@ def filter_by_lookup(df: DataFrame, column: str, lookup: DataFrame, name_column:
 
 def exists_where(df: DataFrame, predicate: Column) -> DataFrame:
     """One row: whether any row matches; the scan stops at the first match."""
-    return df.where(predicate).limit(1).agg((F.count(F.lit(1)) > 0).alias("found"))
+    return df.sparkSession.createDataFrame([(not df.where(predicate).isEmpty(),)], "found boolean")
 
 
 def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:

@@ -25,7 +25,7 @@ def _files_of(spark: SparkSession, path: str) -> list[str]:
     while it.hasNext():
         p = it.next().getPath()
         name = p.getName()
-        if name.endswith(".parquet") and not name.startswith(("_", ".")):
+        if not name.startswith(("_", ".")):
             out.append(p.toString())
     return out
 
