@@ -29,8 +29,10 @@ def mark_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rows = docs.select(F.col(id_column).alias("doc_id"), F.char_length(text).alias("n_chars"), without_spaces(text).alias("content"))
     share = F.pmod(F.xxhash64("doc_id"), F.lit(SHARES))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = rows.withColumn("share", share).repartitionByRange(parts, "content", "share")
-    run = Window.partitionBy("content", "share").orderBy(F.desc("n_chars"), F.asc_nulls_last("doc_id"))
+    # Splitters are sampled from the first characters and a hash, so that the driver never gets whole texts.
+    keys = {"front": F.substring("content", 1, 32), "mark": F.xxhash64("content"), "share": share}
+    ranged = rows.withColumns(keys).repartitionByRange(parts, *keys)
+    run = Window.partitionBy(*keys, "content").orderBy(F.desc("n_chars"), F.asc_nulls_last("doc_id"))
     everyone = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     marked = stored(
         ranged.select(
