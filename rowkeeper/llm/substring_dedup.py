@@ -1,7 +1,7 @@
 """Long passages that repeat across or within texts, by compacting a de Bruijn graph.
 
 Every WINDOW consecutive words are an edge of the graph. Edges that follow one another and
-share an anchor, the four-word run of smallest hash inside them, form a path; equal
+share an anchor, the run of ANCHOR words of smallest hash inside them, form a path; equal
 passages are cut into equal paths, whatever stands around them.
 
 1. Anchors are counted over the corpus. Where an anchor occurs once, nothing repeats.
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from rowkeeper.llm.tables import read, stored
 from rowkeeper.llm.words import blocks, find_words, hash_runs, hash_spans, hash_words
 
-#: Words of an edge, and of the runs among which its anchor is chosen.
-WINDOW, ANCHOR = 20, 4
+#: Words of an edge, and of the runs among which its anchor is chosen: long enough that common phrases rarely repeat one.
+WINDOW, ANCHOR = 20, 8
 #: Bits of the table that tells which anchors may repeat; of fixed size, and only there to save work.
 BITS = 1 << 25
 
@@ -79,16 +79,21 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
             for text, anchor, path, start, n, edges in find_paths(batch.column(1)):
                 bit = (anchor.view(np.int64) % BITS).astype(np.int64)
                 may = (table[bit // 64] >> (bit % 64)) & 1 == 1
-                lists = pa.array(edges[np.repeat(may, n)].view(np.int64))
-                ends = pa.array(np.concatenate([[0], np.cumsum(n[may])]).astype(np.int32))
-                columns = [batch.column(0).take(pa.array(text[may])), *[pa.array(x[may].view(np.int64)) for x in (anchor, path, start)], pa.ListArray.from_arrays(ends, lists)]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "anchor", "path", "start", "edges"])
-
-    found = stored(texts.mapInArrow(paths, f"id {kind}, anchor long, path long, start long, edges array<long>"), "paths")
+                new = np.zeros(len(path), bool)  # equal paths have equal edges, so one of them carries the list
+                new[np.unique(path, return_index=True)[1]] = True
+                lists = pa.array(edges[np.repeat(may & new, n)].view(np.int64))
+                ends = np.concatenate([[0], np.cumsum(np.where(new, n, 0)[may])]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), lists, mask=pa.array(~new[may]))
+                columns = [batch.column(0).take(pa.array(text[may])), *[pa.array(x[may].view(np.int64)) for x in (anchor, path, start, n)], lists]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "anchor", "path", "start", "n_edges", "edges"])
+
+    found = stored(texts.mapInArrow(paths, f"id {kind}, anchor long, path long, start long, n_edges long, edges array<long>"), "paths")
     place = F.struct("id", "start")
-    compact = stored(found.groupBy("anchor", "path").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.first("edges").alias("edges")), "compact-paths")
+    compact = stored(
+        found.groupBy("anchor", "path").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.first("edges", ignorenulls=True).alias("edges")), "compact-paths"
+    )
     later = (
-        found.select("id", "start", "anchor", "path", F.size("edges").alias("n_edges"))
+        found.select("id", "start", "anchor", "path", "n_edges")
         .join(compact.filter("n > 1").select("anchor", "path", "first"), ["anchor", "path"])
         .filter(place != F.col("first"))
         .select("id", "start", (F.col("start") + F.col("n_edges") + WINDOW - 1).alias("end"))
