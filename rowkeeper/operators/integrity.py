@@ -51,7 +51,7 @@ def trimmed_length(c: Column) -> Column:
 
 def fit_length(c: Column, limit: int) -> Column:
     """The stored value: cut to ``limit`` characters when the excess is only spaces."""
-    return F.when(F.char_length(c) > limit, F.substring(c, 1, limit)).otherwise(c)
+    return F.when((F.char_length(c) > limit) & (trimmed_length(c) <= limit), F.substring(c, 1, limit)).otherwise(c)
 
 
 def round_half_away(c: Column, scale: int) -> Column:

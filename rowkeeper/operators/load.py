@@ -13,7 +13,10 @@ looks sequential.  It is not evaluated batch by batch here.  Instead:
    rejected once an earlier batch sharing a key is accepted, and accepted
    once every earlier batch sharing a key is rejected.  The earliest open
    batch always settles, and in practice one or two rounds settle all.
-3. The stored table is then one filter: the rows of accepted batches.
+3. The rows to add are then one filter: the rows of accepted batches.
+
+Rows stored before the load stay where they are: the new rows look up their
+keys there, and a batch that repeats a stored key is rejected.
 
 So a load of N batches costs a handful of distributed jobs, not N, and the
 driver only ever holds one status per batch.
@@ -35,19 +38,15 @@ from rowkeeper.spec import COMPANY
 
 INTERLEAVED = "interleaved"
 PARENTS_FIRST = "parents_first"
-PRIOR = -1
-"""Batch id given to rows already stored before a load; they come first and always stand."""
 
 
-def accept_in_order(spark: SparkSession, batches: list[int], bad: set[int], keys: DataFrame, always: set[int] = frozenset()) -> set[int]:
+def accept_in_order(spark: SparkSession, batches: list[int], bad: set[int], keys: DataFrame) -> set[int]:
     """Settle which batches are accepted, given intrinsically bad ones and their keys.
 
     ``keys`` holds ``(tag, key, batch_id)`` for every non-NULL key value a
     batch would add; a batch is accepted when it is not bad and no earlier
-    accepted batch holds one of its keys.  Batches in ``always`` (rows
-    already stored) are accepted as they are.
+    accepted batch holds one of its keys.
     """
-    bad = set(bad) - set(always)
     cand = [b for b in batches if b not in bad]
     if not cand:
         return set()
@@ -67,7 +66,7 @@ def accept_in_order(spark: SparkSession, batches: list[int], bad: set[int], keys
     # Kept in memory for the few settlement rounds; it is small (keys held by
     # several batches) and recomputed from the pinned rows if an executor goes.
     contested = contested.persist(StorageLevel.MEMORY_AND_DISK)
-    status: dict[int, bool | None] = {b: (None if b in in_conflict and b not in always else True) for b in cand}
+    status: dict[int, bool | None] = {b: (None if b in in_conflict else True) for b in cand}
     w = Window.partitionBy("tag", "key").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     while any(v is None for v in status.values()):
         st = spark.createDataFrame([(b, status[b]) for b in sorted(in_conflict)], "batch_id bigint, acc boolean")
@@ -103,20 +102,33 @@ class TableLoad:
     rows: DataFrame  # every input row with flags, _kept and _batch_ok
     decisions: DataFrame  # batch_id, n_rows, n_kept, accepted
     accepted: set[int]
-    stored: DataFrame  # the stored table: rows of accepted batches, declared columns
+    prior: DataFrame | None  # rows stored before this load, with the batch that added them (NULL: before every batch)
 
-    def stored_keys(self, key: str) -> DataFrame:
-        """Stored key values with the batch that added them."""
-        return self.stored_with_batch.select(key, F.col("batch_id").alias("_acc_batch"))
+    @property
+    def added(self) -> DataFrame:
+        """Rows of the batches that this load accepted, with their batch."""
+        return self.rows.where("_batch_ok and _kept").select(*COMPANY[self.name].columns, "batch_id")
 
     @property
     def stored_with_batch(self) -> DataFrame:
-        return self.rows.where("_batch_ok and _kept").select(*COMPANY[self.name].columns, "batch_id")
+        return self.added if self.prior is None else self.prior.unionByName(self.added)
 
+    @property
+    def stored(self) -> DataFrame:
+        """The stored table after the load, declared columns only."""
+        return self.stored_with_batch.select(*COMPANY[self.name].columns)
 
-def _settle(spark: SparkSession, name: str, rows: DataFrame, key_cols: Mapping[str, str]) -> TableLoad:
-    """Shared tail of every table load: settle batches, build decisions and the stored rows."""
-    spec = COMPANY[name]
+    def stored_keys(self, key: str) -> DataFrame:
+        """Stored key values with the batch that added them."""
+        return self.stored_with_batch.select(key, F.col("batch_id").alias("_acc_batch"))
+
+
+def _settle(spark: SparkSession, name: str, rows: DataFrame, key_cols: Mapping[str, str], prior: DataFrame | None) -> TableLoad:
+    """Shared tail of every table load: look keys up in the stored rows, settle batches, build decisions."""
+    prior = _with_batch(name, prior)
+    for tag, col in key_cols.items():
+        rows = _held_before(rows, prior, col, f"_held_{tag}")
+        rows = rows.withColumn("_intrinsic", F.col("_intrinsic") | F.col(f"_held_{tag}"))
     rows = pin(rows)
     per_batch = rows.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -130,14 +142,13 @@ def _settle(spark: SparkSession, name: str, rows: DataFrame, key_cols: Mapping[s
     for tag, col in key_cols.items():
         part = rows.where(F.col("_kept") & F.col(col).isNotNull()).select(F.lit(tag).alias("tag"), F.col(col).cast("string").alias("key"), "batch_id")
         keys = part if keys is None else keys.unionByName(part)
-    accepted = accept_in_order(spark, batches, bad, keys, always={PRIOR})
+    accepted = accept_in_order(spark, batches, bad, keys)
     rows = _mark_batches(rows, accepted, "_batch_ok")
     decisions = spark.createDataFrame(
-        [(name, r["batch_id"], r["n_rows"], r["n_kept"], r["batch_id"] in accepted) for r in summary if r["batch_id"] != PRIOR],
+        [(name, r["batch_id"], r["n_rows"], r["n_kept"], r["batch_id"] in accepted) for r in summary],
         "table_name string, batch_id bigint, n_rows bigint, n_kept bigint, accepted boolean",
     )
-    stored = rows.where("_batch_ok and _kept").select(*spec.columns)
-    return TableLoad(name, rows, decisions, accepted - {PRIOR}, stored)
+    return TableLoad(name, rows, decisions, accepted, prior)
 
 
 def _mark_batches(rows: DataFrame, ids: set[int], flag: str) -> DataFrame:
@@ -148,26 +159,27 @@ def _mark_batches(rows: DataFrame, ids: set[int], flag: str) -> DataFrame:
     return rows.join(F.broadcast(listed), "batch_id", "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
 
 
-def _with_prior(batch: DataFrame, prior: DataFrame | None) -> DataFrame:
-    """Batch rows preceded by the rows already stored, tagged with the ``PRIOR`` batch id."""
+def _with_batch(name: str, prior: DataFrame | None) -> DataFrame | None:
+    """Stored rows in their declared types with the batch that added them, NULL where that isn't known."""
     if prior is None:
-        return batch
-    cols = []
-    for f in batch.schema.fields:
-        if f.name == "batch_id":
-            cols.append(F.lit(PRIOR).cast(f.dataType).alias("batch_id"))
-        elif f.name in prior.columns:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return prior.select(*cols).unionByName(batch)
-
-
-def _in_scope(parent_batch: F.Column, mode: str) -> F.Column:
-    """Whether a stored parent is visible to a child row of ``batch_id``."""
+        return None
+    batch = F.col("batch_id") if "batch_id" in prior.columns else F.lit(None)
+    return prior.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in COMPANY[name].schema.fields], batch.cast("bigint").alias("batch_id"))
+
+
+def _held_before(rows: DataFrame, prior: DataFrame | None, col: str, flag: str) -> DataFrame:
+    """Add ``flag``: whether a row that would be added repeats a value of ``col`` stored before the load."""
+    if prior is None:
+        return rows.withColumn(flag, F.lit(False))
+    held = prior.select(F.col(col).alias("_held")).where("_held is not null").distinct()
+    return rows.join(held, F.col(col) == F.col("_held"), "left").withColumn(flag, F.col("_held").isNotNull() & F.col("_kept")).drop("_held")
+
+
+def _in_scope(parent: F.Column, mode: str) -> F.Column:
+    """Whether the stored parent joined to a child row (NULL if there is none) is visible to the row's batch."""
     if mode == INTERLEAVED:
-        return parent_batch.isNotNull() & (parent_batch <= F.col("batch_id"))
-    return parent_batch.isNotNull()
+        return parent.isNotNull() & F.coalesce(F.col("_acc_batch") <= F.col("batch_id"), F.lit(True))
+    return parent.isNotNull()
 
 
 def load_departments(spark: SparkSession, batch: DataFrame, prior: DataFrame | None = None) -> TableLoad:
@@ -175,7 +187,6 @@ def load_departments(spark: SparkSession, batch: DataFrame, prior: DataFrame | N
 
     ``prior`` holds departments stored before this load, if any.
     """
-    batch = _with_prior(batch, prior)
     spec = COMPANY["departments"]
     limit = spec.max_length["department_name"]
     rows = batch.select(
@@ -195,12 +206,11 @@ def load_departments(spark: SparkSession, batch: DataFrame, prior: DataFrame | N
         F.lit(True).alias("_kept"),
     )
     rows = rows.withColumn("_intrinsic", F.col("_not_null") | F.col("_length") | F.col("_dup_id") | F.col("_dup_name"))
-    return _settle(spark, "departments", rows, {"id": "department_id", "name": "department_name"})
+    return _settle(spark, "departments", rows, {"id": "department_id", "name": "department_name"}, prior)
 
 
 def load_employees(spark: SparkSession, batch: DataFrame, departments: TableLoad, mode: str, prior: DataFrame | None = None) -> TableLoad:
     """Employee batches: required names and id, name lengths, unique id, existing department."""
-    batch = _with_prior(batch, prior)
     spec = COMPANY["employees"]
     limits = spec.max_length
     parents = departments.stored_keys("department_id").withColumnRenamed("department_id", "_dept")
@@ -219,11 +229,11 @@ def load_employees(spark: SparkSession, batch: DataFrame, departments: TableLoad
         *[c for c in rows.columns if c not in ("_dept", "_acc_batch")],
         (F.col("employee_id").isNull() | F.col("first_name").isNull() | F.col("last_name").isNull()).alias("_not_null"),
         F.lit(False).alias("_numeric"),
-        (F.col("department_id").isNotNull() & ~_in_scope(F.col("_acc_batch"), mode)).alias("_foreign_key"),
+        (F.col("department_id").isNotNull() & ~_in_scope(F.col("_dept"), mode)).alias("_foreign_key"),
         F.lit(True).alias("_kept"),
     )
     rows = rows.withColumn("_intrinsic", F.col("_not_null") | F.col("_length") | F.col("_dup_id") | F.col("_foreign_key"))
-    return _settle(spark, "employees", rows, {"id": "employee_id"})
+    return _settle(spark, "employees", rows, {"id": "employee_id"}, prior)
 
 
 def load_salaries(spark: SparkSession, batch: DataFrame, employees: TableLoad, mode: str, drop_orphans: bool, prior: DataFrame | None = None) -> TableLoad:
@@ -233,7 +243,6 @@ def load_salaries(spark: SparkSession, batch: DataFrame, employees: TableLoad, m
     dropped before the checks, as the repair load does; otherwise they
     reject their batch.
     """
-    batch = _with_prior(batch, prior)
     parents = employees.stored_keys("employee_id").withColumnRenamed("employee_id", "_emp")
     rows = batch.select(
         "employee_id",
@@ -242,7 +251,7 @@ def load_salaries(spark: SparkSession, batch: DataFrame, employees: TableLoad, m
         "batch_id",
     )
     rows = rows.join(parents, F.col("employee_id") == F.col("_emp"), "left")
-    found = _in_scope(F.col("_acc_batch"), mode)
+    found = _in_scope(F.col("_emp"), mode)
     if drop_orphans:
         rows = rows.withColumn("_kept", F.col("employee_id").isNotNull() & found).withColumn("_foreign_key", F.lit(False))
     else:
@@ -255,7 +264,7 @@ def load_salaries(spark: SparkSession, batch: DataFrame, employees: TableLoad, m
         "_not_null", F.col("employee_id").isNull() | F.col("_raw").isNull()
     ).withColumn("_length", F.lit(False)).withColumn("_dup_name", F.lit(False))
     rows = rows.withColumn("_intrinsic", F.col("_not_null") | F.col("_numeric") | F.col("_dup_id") | F.col("_foreign_key"))
-    return _settle(spark, "salaries", rows, {"id": "employee_id"})
+    return _settle(spark, "salaries", rows, {"id": "employee_id"}, prior)
 
 
 @dataclass
@@ -284,8 +293,9 @@ def load_database(
     parent batch is stored before any child batch.  Parents never depend on
     children, so the tables settle one after another in both modes.
 
-    ``prior`` holds tables already stored by earlier loads: they precede
-    every batch and stand as they are, so only new batches are settled.
+    ``prior`` holds tables already stored by earlier loads. They stand as
+    they are. With a ``batch_id`` column their rows are visible to child rows
+    from that batch on, as in one uninterrupted load; without, to every batch.
     """
     prior = prior or {}
     d = load_departments(spark, batches["departments"], prior.get("departments"))
@@ -302,17 +312,17 @@ def rejections(load: TableLoad) -> DataFrame:
     """
     spec = COMPANY[load.name]
     rows = load.rows.where("not _batch_ok and _kept")
-    stored = load.stored_keys(spec.key).withColumnRenamed(spec.key, "_sk")
+    stored = load.added.select(F.col(spec.key).alias("_sk"), F.col("batch_id").alias("_acc_batch"))
     rows = rows.join(stored, F.col(spec.key) == F.col("_sk"), "left").withColumn(
-        "_primary_key", F.col("_dup_id") | F.coalesce(F.col("_acc_batch") < F.col("batch_id"), F.lit(False))
+        "_primary_key", F.col("_dup_id") | F.col("_held_id") | F.coalesce(F.col("_acc_batch") < F.col("batch_id"), F.lit(False))
     ).drop("_sk", "_acc_batch")
     checks = [("not_null", "_not_null", F.col(spec.key)), ("length", "_length", F.col(spec.key)),
               ("numeric", "_numeric", F.col(spec.key)), ("primary_key", "_primary_key", F.col(spec.key)),
               ("foreign_key", "_foreign_key", F.col(spec.key))]
     if load.name == "departments":
-        names = load.stored_with_batch.select(F.col("department_name").alias("_sn"), F.col("batch_id").alias("_nb"))
+        names = load.added.select(F.col("department_name").alias("_sn"), F.col("batch_id").alias("_nb"))
         rows = rows.join(names, F.col("department_name") == F.col("_sn"), "left").withColumn(
-            "_unique", F.col("_dup_name") | F.coalesce(F.col("_nb") < F.col("batch_id"), F.lit(False))
+            "_unique", F.col("_dup_name") | F.col("_held_name") | F.coalesce(F.col("_nb") < F.col("batch_id"), F.lit(False))
         ).drop("_sn", "_nb")
         checks.append(("unique", "_unique", F.col("department_name")))
     parts = []

@@ -337,7 +337,7 @@ def _store_and_read(spark: SparkSession, table) -> DataFrame:
     summary = table.decisions.collect()
     decided = [(r["batch_id"], bool(r["accepted"])) for r in summary]
     counts = {r["batch_id"]: (r["n_rows"], r["n_kept"]) for r in summary}
-    store.commit(table.name, table.stored_with_batch, decided, counts=counts)
+    store.commit(table.name, table.added, decided, counts=counts)
     L.rejections(table).write.parquet(f"{root}/_rejections/{table.name}")
     return store.read(table.name)
 

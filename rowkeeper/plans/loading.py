@@ -18,15 +18,15 @@ def incremental_load(spark: SparkSession, batches: Mapping[str, DataFrame], stor
     Batches already committed to the store (by a stopped or earlier run)
     are skipped; the stored tables stand in for them, and only the other
     batches are settled against that state (see ``operators.load``).
-    Commits always form a prefix of (batch id, departments → employees →
-    salaries), so the stored state precedes every uncommitted batch.
+    Stored rows keep their batch ids, so a load that stopped between two
+    tables decides the rest as it would have without the stop.
     Batches are committed in ascending id, each id's three tables together.
     Returns the per-batch decisions of every batch and the store.
     """
     store = BatchStore(spark, store_root)
     done = {name: store.committed(name) for name in LOAD_ORDER}
     fresh = {name: filter_batches(batches[name], done[name], keep=False) if done[name] else batches[name] for name in LOAD_ORDER}
-    prior = {name: store.read(name) for name in LOAD_ORDER} if any(done.values()) else None
+    prior = {name: store.read_with_batch(name) for name in LOAD_ORDER} if any(done.values()) else None
     result = L.load_database(spark, fresh, L.INTERLEAVED, drop_orphans=True, prior=prior)
     tables = result.tables()
     decided, counts = {}, {}
@@ -41,7 +41,7 @@ def incremental_load(spark: SparkSession, batches: Mapping[str, DataFrame], stor
         for name in LOAD_ORDER:
             part = [(b, ok) for b, ok in decided[name] if b in ids]
             if part:
-                store.commit(name, tables[name].stored_with_batch, part, counts=counts[name])
+                store.commit(name, tables[name].added, part, counts=counts[name])
     return store.decisions(), store
 
 

@@ -20,6 +20,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rowkeeper.sources import fs
 from rowkeeper.spec import COMPANY
@@ -74,12 +75,16 @@ class BatchStore:
 
     def read(self, table: str) -> DataFrame:
         """The stored table: rows of every committed group, with the declared schema."""
-        spec = COMPANY[table]
+        return self.read_with_batch(table).select(*COMPANY[table].columns)
+
+    def read_with_batch(self, table: str) -> DataFrame:
+        """The stored table with the batch that added each row."""
+        schema = T.StructType([*COMPANY[table].schema.fields, T.StructField("batch_id", T.LongType())])
         runs = sorted({i["run"] for i in self.committed(table).values() if i.get("run")})
         if not runs:
-            return self.spark.createDataFrame([], spec.schema)
+            return self.spark.createDataFrame([], schema)
         base = f"{self.root}/{table}"
-        return self.spark.read.schema(spec.schema).option("basePath", base).parquet(*runs).select(*spec.columns)
+        return self.spark.read.schema(schema).option("basePath", base).parquet(*runs).select(*schema.names)
 
     def decisions(self) -> DataFrame:
         """Committed batches of every table: table_name, batch_id, n_rows, n_kept, accepted."""

@@ -10,7 +10,7 @@ def _tlen(s):
 
 
 def _fit(s, n):
-    return s[:n] if s is not None and len(s) > n else s
+    return s[:n] if s is not None and _tlen(s) <= n else s
 
 
 def _round(x):

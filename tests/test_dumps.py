@@ -190,3 +190,13 @@ def test_backup_dump_round_trip(spark, tmp_path):
         assert_same_bag([tuple(r) for r in back.collect()], [tuple(r) for r in want.collect()], name)
     got_counters = {r["sequence_name"]: r["last_value"] for r in dump.counters(lines).collect()}
     assert got_counters == {"departments_department_id_seq": counters["departments"], "employees_employee_id_seq": counters["employees"]}
+
+
+def test_export_of_joined_rows_loses_none(spark, tmp_path):
+    # The join's partitions may be merged differently each time its plan runs.
+    ids = spark.range(20000).select(F.col("id").alias("employee_id"), (F.col("id") % 7).alias("department_id"))
+    names = spark.range(7).select(F.col("id").alias("department_id"), F.concat(F.lit("d"), "id").alias("department_name"))
+    out = str(tmp_path / "joined")
+    dump.write_dump_block(ids.hint("merge").join(names, "department_id"), "staff", ["employee_id", "department_name"], out)
+    back = dump.dump_import(dump.read_dump_text(spark, out))
+    assert back.select(F.col("fields")["employee_id"]).distinct().count() == back.count() == 20000

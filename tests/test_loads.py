@@ -1,6 +1,7 @@
 """Batch loads against a batch-by-batch Python model, on small and odd tables."""
 
 import os
+from decimal import Decimal
 
 import pytest
 
@@ -145,3 +146,34 @@ def test_filter_batches_short_and_long_lists(spark):
     assert sorted(r[0] for r in filter_batches(df, long).collect()) == long
     assert filter_batches(df, long, keep=False).count() == 1500
     assert filter_batches(df, []).count() == 0 and filter_batches(df, [], keep=False).count() == 3000
+
+
+def test_load_stopped_between_tables_ends_like_an_uninterrupted_one(spark, tmp_path):
+    from rowkeeper.spec import BATCH_SCHEMAS
+
+    # Made-up batches: employee 1 of batch 1 names a department that only arrives in batch 2. Batch -1 is a batch like others.
+    rows = {
+        "departments": [(10, "A", -1), (20, "B", 2)],
+        "employees": [(1, "Ann", "Lee", 20, 1), (2, "Bo", "Ray", 10, 1), (3, "Cy", "Day", 20, 2), (4, "Di", "Fox", 10, -1)],
+        "salaries": [(3, None, 1), (3, "5.000", 2), (4, "7.005", 2)],
+    }
+    rows["salaries"] = [(e, None if s is None else Decimal(s), b) for e, s, b in rows["salaries"]]
+    tables = {n: spark.createDataFrame(r, BATCH_SCHEMAS[n]) for n, r in rows.items()}
+    whole, want = incremental_load(spark, tables, str(tmp_path / "whole"))
+    assert [r["accepted"] for r in whole.where("table_name = 'employees'").orderBy("batch_id").collect()] == [True, False, True]
+
+    nothing = {n: df.limit(0) for n, df in tables.items()}
+    root = str(tmp_path / "stopped")
+    incremental_load(spark, dict(nothing, departments=tables["departments"]), root)
+    resumed, store = incremental_load(spark, tables, root)
+    assert_same_bag(resumed.collect(), whole.collect(), "decisions")
+    for name in tables:
+        assert_same_bag(store.read(name).collect(), want.read(name).collect(), name)
+
+
+def test_overlong_names_are_not_repeats_of_each_other(spark):
+    from rowkeeper.spec import BATCH_SCHEMAS
+
+    # Made-up names that differ only after 255 characters.
+    deps = spark.createDataFrame([(1, "x" * 255 + "a", 1), (2, "x" * 255 + "b", 1)], BATCH_SCHEMAS["departments"])
+    assert [(r["rule"], r["n_rows"]) for r in L.rejections(L.load_departments(spark, deps)).collect()] == [("length", 2)]
