@@ -167,7 +167,8 @@ group by d.department_name
 
 SALARY_HISTORY_SQL = """
 select employee_id, count(*) as n_rows, count(distinct salary) as n_amounts, min(batch_id) as first_batch_id,
-       max(batch_id) as last_batch_id, min(salary) as min_salary, max(salary) as max_salary
+       max(batch_id) as last_batch_id, array_to_string(list_sort(list(distinct batch_id) filter (batch_id is not null)), ',') as batch_ids,
+       min(salary) as min_salary, max(salary) as max_salary
 from salaries where employee_id is not null group by employee_id having count(*) > 1
 """
 

@@ -232,7 +232,7 @@ def department_salary_stats(departments: DataFrame, employees: DataFrame, salari
 
 
 def salary_history(salaries: DataFrame) -> DataFrame:
-    """Per employee id: salary rows sent, distinct amounts, first and last batch, lowest and highest amount.
+    """Per employee id: salary rows sent, distinct amounts, first, last and all batches, lowest and highest amount.
 
     Shows employees whose salary was sent more than once or changed
     between batches, which the one-salary-per-employee rule rejects.
@@ -242,6 +242,7 @@ def salary_history(salaries: DataFrame) -> DataFrame:
         F.countDistinct("salary").alias("n_amounts"),
         F.min("batch_id").alias("first_batch_id"),
         F.max("batch_id").alias("last_batch_id"),
+        F.array_join(F.sort_array(F.collect_set("batch_id")), ",").alias("batch_ids"),
         F.min("salary").alias("min_salary"),
         F.max("salary").alias("max_salary"),
     ).where("n_rows > 1")
