@@ -40,7 +40,7 @@ def write_restored(lines: DataFrame, target: str, blk: DataFrame | None = None)
     tables = restore_tables(lines, blk)
     out = {}
     for name, df in tables.items():
-        df.write.partitionBy("dump_file").parquet(f"{target}/{name}")
+        df.hint("rebalance", "dump_file").write.partitionBy("dump_file").parquet(f"{target}/{name}")
         # The declared schema keeps dump_file a string, whatever the file names look like.
         out[name] = spark.read.schema(df.schema).parquet(f"{target}/{name}")
     dump.counters(lines).write.parquet(f"{target}/_counters")

@@ -293,9 +293,7 @@ def calc_error_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses counted by day of arrival, status and error, to watch input quality."""
     req = _requests(spark, data_dir)
     evaluated = calculator.evaluate(calculator.parse_requests(req))
-    return evaluated.groupBy(F.to_date("received_at").alias("day"), "status", "error").agg(
-        F.count(F.lit(1)).alias("n_requests"), F.countDistinct("request_id").alias("n_distinct_ids")
-    )
+    return reports.error_summary(evaluated.withColumn("day", F.to_date("received_at")))
 
 
 def parse_number_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -515,3 +513,37 @@ def batch_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from rowkeeper.plans.loading import batch_conflicts
 
     return batch_conflicts(spark, staff_tables(spark, data_dir))
+
+
+def salary_report_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each batch of the incremental load changed the salary range report."""
+    from rowkeeper.plans.loading import incremental_load
+    from rowkeeper.session import new_work_dir
+
+    _, store = incremental_load(spark, staff_tables(spark, data_dir), new_work_dir(spark, "store"))
+    return reports.salary_report_changes(*[store.read_with_batch(n) for n in ("departments", "employees", "salaries")])
+
+
+def late_request_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the requests that arrived after later-stamped ones, and how late they were."""
+    from rowkeeper.plans.arrivals import late_request_share
+
+    return late_request_share(read_table(spark, data_dir, "request_arrivals"))
+
+
+def dump_store_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys whose rows differ between each dump and its live database."""
+    from rowkeeper.plans.backup_check import COMPARED, dump_store_diff
+
+    return dump_store_diff(_dump_lines(spark, data_dir), {n: read_table(spark, data_dir, f"live_{n}") for n in COMPARED})
+
+
+def load_report_backup_run_job(spark: SparkSession, data_dir: str, name: str = STORE_FLOOR) -> DataFrame:
+    """The log of the second of two standing runs on one target: the first loads the database, the second finds it."""
+    from rowkeeper.plans.standing_run import read_log, run
+    from rowkeeper.session import new_work_dir
+
+    target = new_work_dir(spark, "standing-run")
+    for _ in range(2):
+        run(spark, staff_tables(spark, data_dir), target, name)
+    return read_log(spark, target)

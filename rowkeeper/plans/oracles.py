@@ -206,7 +206,20 @@ select * from salaries s
 where employee_id is null or employee_id not in (select employee_id from employees where department_id = 7 and employee_id is not null)
 """
 
+LATE_REQUESTS_PER_DAY_SQL = """
+with seen as (
+    select received_at, max(received_at) over (order by arrived_at, arrival_id rows between unbounded preceding and 1 preceding) as latest
+    from request_arrivals
+), late as (
+    select cast(received_at as date) as day, case when latest > received_at then date_diff('microsecond', received_at, latest) end as late_us
+    from seen
+)
+select day, count(*), count(late_us), count(late_us) / count(*), quantile_disc(late_us, 0.5), quantile_disc(late_us, 0.99), max(late_us)
+from late group by day
+"""
+
 ORACLES: dict[str, str] = {
+    "late_request_share": LATE_REQUESTS_PER_DAY_SQL,
     "table_scan": TABLE_SCAN_SQL,
     "values_source": VALUES_SOURCE_SQL,
     "project": PROJECT_SQL,

@@ -9,7 +9,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowkeeper.operators import integrity, relational
@@ -173,27 +173,41 @@ def save_report(df: DataFrame, folder: str) -> tuple[str, int]:
     run = f"{base}/run-{tag}"
     df.write.parquet(run)
     n = spark.read.parquet(run).count()
-    fs.write_text(spark, f"{base}/_versions/{time.time_ns():020d}-{tag[:8]}", run)
+    publish(spark, base, run)
     return run, n
 
 
+def publish(spark, folder: str, run: str) -> None:
+    """Make ``run`` the current version under ``folder``; an empty ``run`` says that there is none now."""
+    fs.write_text(spark, f"{folder.rstrip('/')}/_versions/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}", run)
+
+
+def current_version(spark, folder: str) -> str:
+    """The run folder of the current version, empty if there is none."""
+    versions = f"{folder.rstrip('/')}/_versions"
+    names = fs.list_names(spark, versions)
+    return fs.read_text(spark, f"{versions}/{max(names)}").strip() if names else ""
+
+
 def has_report(spark, folder: str) -> bool:
-    """Whether any version of a report has been saved under ``folder``."""
-    return bool(fs.list_names(spark, f"{folder.rstrip('/')}/_versions"))
+    """Whether a report is current under ``folder``."""
+    return bool(current_version(spark, folder))
 
 
 def read_current_report(spark, folder: str) -> DataFrame:
-    """The latest saved version of a report."""
-    base = folder.rstrip("/")
-    latest = max(fs.list_names(spark, f"{base}/_versions"))
-    return spark.read.parquet(fs.read_text(spark, f"{base}/_versions/{latest}").strip())
+    """The current version of a report."""
+    run = current_version(spark, folder)
+    if not run:
+        raise FileNotFoundError(f"no current report under {folder}")
+    return spark.read.parquet(run)
 
 
 def report_bundle(departments: DataFrame, employees: DataFrame, salaries: DataFrame, name: str, target: str) -> DataFrame:
     """Run the three reports for one department name and save each in its own folder.
 
-    The name is passed as a value.  If the roster's name is ambiguous, the
-    roster is not saved and its row count is NULL; the other two still are.
+    The name is passed as a value.  If the roster's name is ambiguous, no
+    roster is current afterwards, an earlier one neither, and its row count
+    is NULL; the other two are saved still.
     """
     spark = departments.sparkSession
     rows = []
@@ -204,6 +218,7 @@ def report_bundle(departments: DataFrame, employees: DataFrame, salaries: DataFr
     try:
         _, n = save_report(employees_in_department(departments, employees, name), f"{target}/employees_in_department")
     except relational.AmbiguousLookup:
+        publish(spark, f"{target}/employees_in_department", "")
         n = None
     rows.append(("employees_in_department", n))
     return spark.createDataFrame(rows, "report_name string, n_rows bigint")
@@ -231,6 +246,34 @@ def department_salary_stats(departments: DataFrame, employees: DataFrame, salari
     )
 
 
+def error_summary(answered: DataFrame) -> DataFrame:
+    """Rows and distinct request ids of answered(day, status, error, request_id) per day, status and error."""
+    return answered.groupBy("day", "status", "error").agg(F.count(F.lit(1)).alias("n_requests"), F.countDistinct("request_id").alias("n_distinct_ids"))
+
+
+def salary_report_changes(departments: DataFrame, employees: DataFrame, salaries: DataFrame) -> DataFrame:
+    """Lines of the salary range report that each load batch added or changed, with the amounts before it.
+
+    Takes the stored tables with the batch that added each row.  A salary
+    counts from the batch in which the last of its three rows was stored.
+    Amounts meet per department and batch before the window, so that it
+    orders one row for each of them, however large a department is.
+    """
+    staff = employees.select("employee_id", "department_id", F.col("batch_id").alias("_staff"))
+    paid = salaries.join(staff, "employee_id").groupBy("department_id", F.greatest("batch_id", "_staff").alias("_since")).agg(
+        F.min("salary").alias("lo"), F.max("salary").alias("hi")
+    )
+    named = paid.join(departments.select("department_id", "department_name", F.col("batch_id").alias("_named")), "department_id")
+    lines = named.groupBy("department_name", F.greatest("_since", "_named").alias("batch_id")).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    before = Window.partitionBy("department_name").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    report = lines.withColumns({"old_min_salary": F.min("lo").over(before), "old_max_salary": F.max("hi").over(before)}).select(
+        "batch_id", "department_name",
+        F.least("lo", "old_min_salary").alias("min_salary"), F.greatest("hi", "old_max_salary").alias("max_salary"),
+        "old_min_salary", "old_max_salary",
+    )
+    return report.where("not (min_salary <=> old_min_salary and max_salary <=> old_max_salary)")
+
+
 def salary_history(salaries: DataFrame) -> DataFrame:
     """Per employee id: salary rows sent, distinct amounts, first, last and all batches, lowest and highest amount.
 

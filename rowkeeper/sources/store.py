@@ -48,7 +48,9 @@ class BatchStore:
 
         ``rows`` holds the stored columns plus ``batch_id``.  Batches are
         written ``group_size`` at a time (all pending at once by default),
-        each group as one partitioned write followed by its marker.
+        each group as one partitioned write followed by its marker.  A batch's
+        rows meet before they are written, large batches in several tasks, so
+        the number of files follows the data.
         Returns the batch ids committed by this call.
         """
         done = self.committed(table)
@@ -61,7 +63,7 @@ class BatchStore:
             run = None
             if accepted:
                 run = f"{self.root}/{table}/run={uuid.uuid4().hex}"
-                filter_batches(rows, accepted).write.partitionBy("batch_id").parquet(run)
+                filter_batches(rows, accepted).hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(run)
             infos = []
             for b, ok in group:
                 info = {"batch_id": b, "accepted": ok}

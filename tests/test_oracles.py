@@ -9,7 +9,7 @@ from rowkeeper.plans import jobs
 from rowkeeper.plans.oracles import ORACLES
 from tests.bags import assert_same_bag
 
-TABLES = ["departments", "employees", "salaries", "calc_requests", "form_inputs", "roster_lookups", "dump_lines"]
+TABLES = ["departments", "employees", "salaries", "calc_requests", "form_inputs", "roster_lookups", "dump_lines", "request_arrivals"]
 
 
 def duck_rows(folder, sql):
