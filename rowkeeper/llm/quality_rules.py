@@ -3,7 +3,8 @@
 Words and word pairs are hashed to BINS buckets. Their shares in trusted texts and in the
 whole raw corpus make two multinomials; a text's score is the mean logarithm of the ratio
 of the two over its own words and pairs. Junk is common in the raw corpus and rare in the
-trusted texts, so its score is low, and one threshold decides on every text.
+trusted texts, so its score is low, and one threshold decides on every text. Only the part
+of a ratio that chance can't explain counts, whatever the number of trusted texts.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from rowkeeper.llm.tables import SPACES, WORD, read, whole_text
 BINS = 1 << 14
 #: Texts whose mean log ratio is below this are dropped.
 LEAST_SCORE = -0.04
+#: Standard errors that a log ratio must exceed to count, and how much more than their words'
+#: number says texts differ: a word of one language in four varies by 3 / texts.
+SURE, TOPICS = 2, 3
 #: Rules on counts: fewest words, and the largest share of words in repeated three-word windows.
 LEAST_WORDS, MOST_REPEATED = 50, 0.5
 
@@ -73,30 +77,47 @@ def with_counts(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return with_repeat_words(rows)
 
 
+def log_ratios(raw: list[int], good: list[int], squares: float) -> list[float]:
+    """Of each bucket, the logarithm of its share in the trusted texts over its share in all, as far as it is sure.
+
+    raw and good are the counts in all and in the trusted texts; squares is the sum of the
+    squared sizes of the trusted texts. A bucket is compared with the count that its raw share
+    lets expect, both with one more, and the logarithm is drawn towards 0 by SURE standard
+    errors. So few trusted texts say little about any text, and many say what the shares say.
+    """
+    share = sum(good) / max(sum(raw), 1)
+    between = TOPICS * squares / max(sum(good), 1) ** 2  # one over the number of trusted texts, if all are of one size
+    ratios = []
+    for r, g in zip(raw, good, strict=True):
+        expected = share * r + 1
+        ratio = math.log((g + 1) / expected)
+        ratios.append(math.copysign(max(0.0, abs(ratio) - SURE * math.sqrt(1 / expected + between)), ratio))
+    return ratios
+
+
 def bin_weights(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> list[float]:
-    """Of each bucket, the logarithm of its share in the trusted texts over its share in all texts of docs.
+    """The log_ratios of all buckets, counted over all rows of docs.
 
-    trusted has the ids of the trusted texts. Both shares are counted over all rows; each
-    bucket gets one count more, so none is empty. The result has BINS numbers at any size.
+    trusted has the ids of the trusted texts. The result has BINS numbers at any size.
     """
     ids = trusted.select(F.col(id_column).alias("_trusted")).distinct()
+    whole = F.lit(BINS)  # stands once in each text and brings its size
     counts = (
         docs.select(F.col(id_column).alias("_id"), whole_text(text_column).alias("_text"))
         .join(ids, F.col("_id") == F.col("_trusted"), "left")
         .select(F.col("_trusted").isNotNull().cast("long").alias("good"), words_of(F.col("_text")).alias("words"))
-        .select("good", F.explode(bins_of(F.col("words"))).alias("bin"))
+        .select("good", (2 * F.size("words") - 1).cast("double").alias("size"), F.explode(F.concat(bins_of(F.col("words")), F.array(whole))).alias("bin"))
         .groupBy("bin")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("good").alias("good"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("good").alias("good"), F.sum(F.when(F.col("bin") == whole, F.col("good") * F.col("size") ** 2)).alias("squares"))
         .collect()
     )
-    raw, good = [1] * BINS, [1] * BINS
+    raw, good, squares = [0] * BINS, [0] * BINS, 0.0
     for r in counts:
-        raw[r["bin"]] += r["n"]
-        good[r["bin"]] += r["good"]
-    if sum(good) == BINS:
-        return [0.0] * BINS
-    shift = math.log(sum(raw) / sum(good))
-    return [math.log(g / r) + shift for g, r in zip(good, raw, strict=True)]
+        if r["bin"] == BINS:
+            squares = r["squares"]
+        else:
+            raw[r["bin"]], good[r["bin"]] = r["n"], r["good"]
+    return log_ratios(raw, good, squares)
 
 
 def judge(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_score: float = LEAST_SCORE) -> DataFrame:

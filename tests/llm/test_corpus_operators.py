@@ -145,6 +145,19 @@ def test_quality_counts_and_verdicts(docs, texts, empty):
     assert quality_rules.judge(empty, trusted).count() == 0
 
 
+@pytest.mark.parametrize(("part", "n_trusted"), [(1, 200), (1, 100), (2, 100), (2, 50)])
+def test_good_texts_stay_with_few_trusted_ones(spark, sf_dir, part, n_trusted):
+    docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet")).filter(F.col("doc_id") % part == 0)
+    labels = spark.read.parquet(os.path.join(sf_dir, "labels.parquet")).join(docs.select("doc_id"), "doc_id")
+    good = sorted((r.doc_id for r in labels.filter("quality = 1").collect()), key=lambda i: hashlib.sha256(str(i).encode()).digest())
+    trusted = spark.createDataFrame([(i,) for i in good[:n_trusted]], "doc_id long")
+    kept = {r.doc_id: r.kept for r in quality_rules.judge(docs, trusted).select("doc_id", "base_failed", "kept").collect() if not r.base_failed}
+    others = [kept[i] for i in good[n_trusted:] if i in kept]
+    junk = [kept[r.doc_id] for r in labels.filter("quality = 0").collect() if r.doc_id in kept]
+    assert len(others) > 20 and sum(others) >= 0.97 * len(others)
+    assert sum(junk) <= 0.2 * len(junk)
+
+
 def test_mix_takes_whole_copies_near_the_targets(docs, texts, empty):
     rows = mixing.plan_mix(docs).collect()
     assert len(rows) == len(texts)
