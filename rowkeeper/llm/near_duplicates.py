@@ -139,9 +139,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     some = sets.filter("n > 0 and id is not null")
     key = ["group_key", "set_key"]
     members = stored(some.groupBy(*key).agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "set-members")
-    groups = some.groupBy("group_key").agg(F.min("id").alias("head"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    groups = some.groupBy("group_key").agg(F.min("id").alias("head"), F.first("prefix").alias("prefix"), (F.min("set_key") < F.max("set_key")).alias("several"))
     same = Window.partitionBy("shingle").orderBy("head")
-    index = groups.select("group_key", "head", F.explode("prefix").alias("shingle")).select(
+    index = groups.select("group_key", "head", "several", F.explode("prefix").alias("shingle")).select(
         "*", F.first("head").over(same).alias("hub"), F.lag("head", 2).over(same).isNotNull().alias("third"), F.lead("head").over(same).alias("next")
     )
     shared = stored(index.filter("next is not null or hub <> head").drop("next"), "shared-shingles")
@@ -158,7 +158,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = verify(first.select(F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b")), texts)
     known = components(links)
 
-    crowded = shared.filter("third").select("shingle").distinct()
+    # Of two groups, all pairs are candidates already if the hub's has one text; else only those with its smallest id.
+    crowded = shared.filter("third or several and hub = head").select("shingle").distinct()
     labelled = members.join(known.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     places = shared.join(crowded, "shingle").select("shingle", "group_key").union(
         members.groupBy("group_key").count().filter("count > 2").select(F.col("group_key").alias("shingle"), "group_key")

@@ -95,6 +95,17 @@ def test_near_duplicates(docs, texts, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicate_of_a_later_text_in_a_group(spark):
+    """Texts 1 and 2 differ in common shingles only, so they share a prefix; 3 is like 2, but not like 1."""
+    draw = random.Random(5)
+    say = lambda n: ["".join(draw.choices("abcdefgh", k=8)) for _ in range(n)]
+    core, one, two = say(54), say(10), say(10)
+    texts = [core + one, core + two, core[3:] + two] + [say(90) + core[-4:] + tail for tail in (one, two) for _ in range(5)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts, 1)]
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: 2 if i == 3 else i for i, _ in rows}
+
+
 def test_repeated_passages(docs, texts, empty):
     seen, want = set(), {}
     for i, text in sorted(texts.items()):
