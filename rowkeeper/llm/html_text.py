@@ -26,6 +26,14 @@ STOP_WORDS = frozenset(
 )
 #: Elements whose text is never shown as text, and those that can't hold an article's text.
 UNSEEN = frozenset("script style noscript template head title svg iframe object textarea select button".split())
+#: Of these, the ones whose content has no tags, so that only their own end tag or the page's end closes them.
+RAW = frozenset("script style title textarea".split())
+#: What can stand in head; all else ends it, as its end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
+#: Elements that end an svg, or another unseen element without an end tag, before them.
+FLOW = frozenset(
+    "address article aside blockquote body center dd details div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table ul".split()
+)
 ASIDE = frozenset("nav aside footer form menu dialog header".split())
 MAIN = frozenset("article main".split())
 #: Elements inside a block's text; all others end it.
@@ -53,6 +61,7 @@ def page_blocks(page: str) -> list[tuple[str, float, str]]:
     open_: list[tuple[str, str]] = []  # element and the part it stands in
     text: list[str] = []
     linked = [0, 0]  # open links, and their characters in this block
+    unclosed: set[str] = set()  # unseen elements without an end tag in the rest of the page
 
     def part() -> str:
         return open_[-1][1] if open_ else ""
@@ -65,6 +74,8 @@ def page_blocks(page: str) -> list[tuple[str, float, str]]:
         linked[1] = 0
 
     def add(raw: str) -> None:
+        if open_ and open_[-1][0] == "head" and raw.strip():
+            open_.pop()
         if raw and part() != "unseen":
             said = html.unescape(raw)
             text.append(said)
@@ -77,6 +88,15 @@ def page_blocks(page: str) -> list[tuple[str, float, str]]:
         closing, name, attributes = found[1], (found[2] or "").lower(), found[3] or ""
         if not name:
             continue
+        if not closing:
+            if open_ and open_[-1][0] == "head" and name not in IN_HEAD:
+                open_.pop()
+            drawn = [e for e, _ in open_ if e in ("svg", "foreignobject")] if part() == "unseen" else []
+            if attributes.endswith("/") and (name == "svg" or drawn):
+                continue
+            if name in FLOW and part() == "unseen" and drawn[-1:] != ["foreignobject"]:
+                while part() == "unseen":
+                    open_.pop()
         if name == "br":
             text.append(" ")
         if name == "a":
@@ -91,13 +111,21 @@ def page_blocks(page: str) -> list[tuple[str, float, str]]:
                 while open_.pop()[0] != name:
                     pass
         elif name in UNSEEN:
-            close = re.compile(rf"</{re.escape(name)}\b[^>]*>?", re.I).search(page, at)
-            at = close.end() if close else len(page)
+            close = None if name in ("head", "svg") or name in unclosed else re.compile(rf"</{name}\b[^>]*>?", re.I).search(page, at)
+            if close:
+                at = close.end()
+            elif name in RAW:
+                at = len(page)
+            else:
+                unclosed.add(name)
+                open_.append((name, "unseen"))
         elif name not in VOID:
             if name == "p" and open_ and open_[-1][0] == "p":
                 open_.pop()
             here = part()
-            if beside or name in ASIDE and not (name == "header" and here == "main"):
+            if here == "unseen":
+                pass
+            elif beside or name in ASIDE and not (name == "header" and here == "main"):
                 here = "aside"
             elif name in MAIN and here != "aside":
                 here = "main"

@@ -224,6 +224,25 @@ def test_main_text_of_pages(spark):
     assert got == {1: f"Title & more\n\n{said} On.\n\nShort", 2: f"Title\n\n{said}", 3: "", 4: "", 5: ""}
 
 
+@pytest.mark.parametrize(
+    "before",
+    [
+        "<html><head><title>T</title><meta charset=utf-8><body>",
+        "<head><title>T</title><style>p {}</style>",
+        "<body><svg viewBox='0 0 1 1'/>",
+        "<body><svg><title/><path d='M0 0'/><text>Drawn</text></svg>",
+        "<body><svg><path d='M0 0'><text>Drawn</text>",
+        "<body><button>Press",
+        "<body><select><option>One<option>Two",
+        "<body><svg><foreignObject><p>Drawn</p></foreignObject></svg>",
+    ],
+)
+def test_text_after_unseen_elements_without_an_end_tag(before):
+    said = "This is the story of a man who was in the house with the dog and the cat."
+    assert html_text.main_text(f"{before}<p>{said}</p><p>{said}</p>") == f"{said}\n\n{said}"
+    assert html_text.main_text(f"<p>{said}</p><script>{before}<p>{said}</p>") == said
+
+
 def test_files_inherit_the_nearest_licence(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License."),
