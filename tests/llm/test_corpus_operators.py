@@ -261,6 +261,32 @@ def test_files_inherit_the_nearest_licence(spark):
     }  
 
 
+def test_licences_of_whole_texts_and_notices():
+    templates = license_scan.Templates(license_scan.STATEMENTS)
+    for name, text in license_scan.STATEMENTS:
+        if text.count("\n") > 10:
+            own = "Copyright (c) 2020 Some Holder\n\n" + text.replace("\n", "\r\n")
+            assert templates.match(own)[1] == name and templates.match(own)[0] < -0.95
+            if len(text) < 3000:
+                header = "\n".join(f" * {line}" for line in text.splitlines())
+                assert templates.match(f"/*\n{header}\n */\n" + "int first = second + third;\n" * 90)[1] == name
+    for short, family, version in (("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1")):
+        notice = f"""# Copyright (C) 2020  Some Holder
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {family} Public License as published by
+# the Free Software Foundation, either version {version} of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.
+import os
+"""
+        score, name = templates.match(notice)
+        assert name == short and score < -license_scan.LEAST_COSINE
+
+
 def test_classifier_on_held_out_labels(spark, sf_dir, docs, empty):
     scores = quality_classifier.scored_documents(spark, sf_dir)
     labels = spark.read.parquet(os.path.join(sf_dir, "labels.parquet"))
