@@ -17,14 +17,14 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write df to a new folder of the shared work folder and read it back.
+def stored(df: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """Write df to a new folder of the shared work folder and read it back; options are those of the Parquet writer.
 
     Later steps then start from fixed rows of known size, which any executor can read again.
     """
     checkpoint_root(df.sparkSession)
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
