@@ -5,8 +5,9 @@ the cut form a group that stands for the same bytes, and the two tokens that end
 linked. How often a pair is linked in the whole corpus tells which tokens stand for each
 other, so the links are counted by pair:
 
-1. Each task collects the links of its documents. Whenever its buffer is full, it sorts
-   them, deals them out by the second token's id, and leaves each part as a compressed run.
+1. A document keeps its links as a short compressed run: each pair once, sorted, with its
+   count. Tasks collect these records. Whenever a task's buffer is full, it sorts them,
+   deals them out by the second token's id, and leaves each part as a compressed run.
 2. Runs of a part are merged by a heap, a bounded number at a time, until one is left. It
    has each pair once, with its count.
 3. The merged order has all partners of a second token together, so one pass gives each
@@ -22,6 +23,7 @@ to every task.
 from __future__ import annotations
 
 import heapq
+import json
 import os
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -35,8 +37,8 @@ from rowkeeper.llm.piece_encoding import MARK, default_model, load_model
 from rowkeeper.llm.tables import read, stored
 from rowkeeper.llm.words import blocks
 
-#: Parts that pairs are dealt to, links that a task buffers, and runs that are merged at once.
-PARTS, BUFFER, FAN = 8, 1 << 22, 128
+#: Parts that pairs are dealt to, records that a task buffers, and runs that are merged at once.
+PARTS, BUFFER, FAN = 8, 1 << 20, 128
 #: Pairs that a merge takes from a run at a time.
 CHUNK = 1 << 12
 
@@ -62,20 +64,30 @@ class Aligned(NamedTuple):
     b: np.ndarray
 
 
+#: Where byte-level tokenizers split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class Aligner:
-    """Aligns a byte-level tokenizer (its JSON description) with a SentencePiece model, which puts a space in front."""
+    """Aligns a byte-level tokenizer (its JSON description) with a SentencePiece model, which puts a space in front.
+
+    The byte-level vocabulary numbers its entries in the order of its merges, as the encoder
+    here takes for granted. Its special tokens are left out, so their strings are plain text.
+    """
 
     def __init__(self, byte_level: str, pieces: bytes):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task for each core
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.first = Tokenizer.from_str(byte_level)
-        self.first.encode_special_tokens = True  # their strings in a text are text
-        self.second = SentencePieceProcessor(model_proto=pieces)
+        described = json.loads(byte_level)
+        special = {t["content"] for t in described["added_tokens"]}
         of = shown_bytes()
-        entries = [self.first.id_to_token(i) or "" for i in range(self.first.get_vocab_size())]
-        self.bytes_a = [bytes(of[c] for c in e) if all(c in of for c in e) else e.encode() for e in entries]
+        ranks = {bytes(of[c] for c in entry): i for entry, i in described["model"]["vocab"].items() if entry not in special}
+        self.first = Encoding("byte level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.second = SentencePieceProcessor(model_proto=pieces)
+        self.bytes_a = [b""] * (max(ranks.values()) + 1)
+        for entry, i in ranks.items():
+            self.bytes_a[i] = entry
         texts = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.bytes_b = [bytes([int(t[3:5], 16)]) if self.second.is_byte(i) else t.encode().replace(MARK, b" ") for i, t in enumerate(texts)]
         self.length_a, self.length_b = (np.array([len(x) for x in table]) for table in (self.bytes_a, self.bytes_b))
@@ -86,15 +98,16 @@ class Aligner:
 
     def align(self, texts: list[str]) -> Aligned:
         """Texts whose tokens don't give back a space and the text have none."""
-        spaced = [" " + t for t in texts]
-        ids_a = [e.ids for e in self.first.encode_batch_fast(spaced, add_special_tokens=False)]
-        ids_b = [i.tolist() for i in self.second.encode_as_numpy(texts, num_threads=1)]
-        for t, (text, a, b) in enumerate(zip(spaced, ids_a, ids_b, strict=True)):
-            raw = text.encode()
-            if len(raw) == 1 or b"".join(map(self.bytes_a.__getitem__, a)) != raw or b"".join(map(self.bytes_b.__getitem__, b)) != raw:
-                ids_a[t], ids_b[t] = [], []
+        nothing = np.zeros(0, np.int64)
+        ids_a, ids_b = [nothing] * len(texts), self.second.encode_as_numpy(texts, num_threads=1)
+        for t, text in enumerate(texts):
+            # Bytes merge without a loss, so the first side always gives the text back.
+            if text and b"".join(map(self.bytes_b.__getitem__, ids_b[t].tolist())) == b" " + text.encode():
+                ids_a[t] = self.first.encode_to_numpy(" " + text, disallowed_special=())
+            else:
+                ids_b[t] = nothing
         n_a, n_b = (np.array([len(i) for i in ids], np.int64) for ids in (ids_a, ids_b))
-        a, b = (np.concatenate([np.zeros(0, np.int64), *[np.array(i, np.int64) for i in ids]]) for ids in (ids_a, ids_b))
+        a, b = (np.concatenate([nothing, *ids]).astype(np.int64) for ids in (ids_a, ids_b))
         end_a, end_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
         cut = np.zeros((2, int(end_a[-1]) + 1 if len(a) else 1), bool)
         cut[0, end_a], cut[1, end_b] = True, True
@@ -115,15 +128,25 @@ class Aligner:
         return Aligned(n_a, n_b, np.diff(so_far), groups, a[last_a], b[last_b])
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values.astype(np.int32)))
+def pack_run(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """A sorted run of pairs and their counts, compressed. A pair's key has its second token in front."""
+    import zstandard
+
+    return zstandard.compress(np.diff(keys, prepend=0).astype("<i8").tobytes() + counts.astype("<i8").tobytes(), 1)
+
+
+def unpack_run(run: bytes) -> tuple[np.ndarray, np.ndarray]:
+    import zstandard
+
+    steps, counts = np.frombuffer(zstandard.decompress(run), "<i8").reshape(2, -1)
+    return np.cumsum(steps), counts
 
 
 def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per row of docs: doc_id, n_a, n_b, n_groups, groups, linked_a, linked_b.
+    """One row per row of docs: doc_id, n_a, n_b, n_groups, groups, links.
 
-    groups has the ids of both sides, `a1,a2|b1;a3|b2,b3`. linked_a[i] and linked_b[i] end at
-    the same byte. Texts that are null, empty or changed by a tokenizer have no tokens.
+    groups has the ids of both sides, `a1,a2|b1;a3|b2,b3`. links is a run of the pairs of
+    tokens that end at the same byte (see unpack_run), one for each group. Texts that are null, empty or changed by a tokenizer have no tokens.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,34 +156,15 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes, id_column: str
                 raw = data.tobytes()
                 out = aligner.align([raw[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)])
                 numbers = [pa.array(n, pa.int64()) for n in (out.n_a, out.n_b, out.n_groups)]
-                columns = [batch.column(0).slice(at, len(offsets) - 1), *numbers, out.groups, _lists(out.a, out.n_groups), _lists(out.b, out.n_groups)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "n_groups", "groups", "linked_a", "linked_b"])
+                pairs = np.split(out.b << 32 | out.a, np.cumsum(out.n_groups)[:-1])
+                links = pa.array([pack_run(*np.unique(p, return_counts=True)) for p in pairs], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(pairs)), *numbers, out.groups, links], ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    schema = f"doc_id {kind}, n_a long, n_b long, n_groups long, groups string, linked_a array<int>, linked_b array<int>"
+    schema = f"doc_id {kind}, n_a long, n_b long, n_groups long, groups string, links binary"
     return docs.select(F.col(id_column), F.col(text_column)).mapInArrow(run, schema)
 
 
-def pair_keys(a: pa.Array, b: pa.Array) -> np.ndarray:
-    """One number for each linked pair of two list columns; by the second token first."""
-    a, b = (x.flatten().to_numpy().astype(np.int64) for x in (a, b))
-    return b << 32 | a
-
-
-def pack_run(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """A sorted run of pairs and their counts, compressed."""
-    import zstandard
-
-    return zstandard.ZstdCompressor(level=1).compress(np.diff(keys, prepend=0).astype("<i8").tobytes() + counts.astype("<i8").tobytes())
-
-
-def unpack_run(run: bytes) -> tuple[np.ndarray, np.ndarray]:
-    import zstandard
-
-    steps, counts = np.frombuffer(zstandard.ZstdDecompressor().decompress(run), "<i8").reshape(2, -1)
-    return np.cumsum(steps), counts
-
-
 def merge_runs(runs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of some runs in order, with their summed counts."""
 
@@ -181,30 +185,34 @@ def merge_runs(runs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_pairs(aligned: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Every linked pair's key and how many links hold it, over all rows of aligned(linked_a, linked_b)."""
+    """Every linked pair's key and how many links hold it, over all rows of aligned(links)."""
 
     def spill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buffer, held = [], 0
 
         def runs() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *buffer]), return_counts=True)
+            records, counts = (np.concatenate(x) for x in zip(*buffer, strict=True))
+            keys, place = np.unique(records, return_inverse=True)
+            total = np.zeros(len(keys), np.int64)
+            np.add.at(total, place, counts)
             part = (keys >> 32) % PARTS
-            packed = [pack_run(keys[part == p], counts[part == p]) for p in range(PARTS)]
+            packed = [pack_run(keys[part == p], total[part == p]) for p in range(PARTS)]
             return pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(packed, pa.binary())], ["part", "run"])
 
         for batch in batches:
-            buffer.append(pair_keys(batch.column(0), batch.column(1)))
-            held += len(buffer[-1])
-            if held >= BUFFER:
-                yield runs()
-                buffer, held = [], 0
+            for links in batch.column(0):
+                buffer.append(unpack_run(links.as_py()))
+                held += len(buffer[-1][0])
+                if held >= BUFFER:
+                    yield runs()
+                    buffer, held = [], 0
         if held:
             yield runs()
 
     def merge(table: pa.Table) -> pa.Table:
         return pa.table({"part": table["part"].slice(0, 1), "run": pa.array([pack_run(*merge_runs(table["run"].to_pylist()))], pa.binary())})
 
-    runs = stored(aligned.select("linked_a", "linked_b").mapInArrow(spill, "part int, run binary"), "pair-runs")
+    runs = stored(aligned.select("links").mapInArrow(spill, "part int, run binary"), "pair-runs")
     left = runs.count() // PARTS
     while left > 1:
         groups = -(-left // FAN)
@@ -218,30 +226,27 @@ def count_pairs(aligned: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def weigh_links(aligned: DataFrame, keys: np.ndarray, counts: np.ndarray) -> DataFrame:
-    """aligned with n_links, n_best and count_sum for linked_a and linked_b; keys and counts are those of count_pairs."""
-    side = keys >> 32
-    first = np.flatnonzero(np.diff(side, prepend=-1))
+    """aligned with n_best and count_sum instead of links; keys and counts are those of count_pairs."""
+    first = np.flatnonzero(np.diff(keys >> 32, prepend=-1))
     highest = np.maximum.reduceat(counts, first) if len(first) else counts
     best = counts == np.repeat(highest, np.diff(np.append(first, len(keys))))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = batch.column("linked_a"), batch.column("linked_b")
-            sizes = linked[0].value_lengths().to_numpy(zero_copy_only=False)
-            at = np.searchsorted(keys, pair_keys(*linked))
-            ends = np.concatenate([[0], np.cumsum(sizes)])
-            sums = [np.diff(np.concatenate([[0], np.cumsum(x[at])])[ends]) for x in (best.astype(np.int64), counts)]
-            rest = batch.drop_columns(["linked_a", "linked_b"])
-            yield pa.RecordBatch.from_arrays([*rest.columns, *[pa.array(x, pa.int64()) for x in (sizes, *sums)]], [*rest.schema.names, "n_links", "n_best", "count_sum"])
+    @F.arrow_udf("struct<n_best: long, count_sum: long>")
+    def sums(runs: pa.Array) -> pa.Array:
+        found = np.zeros((2, len(runs)), np.int64)
+        for i, run in enumerate(runs):
+            pairs, times = unpack_run(run.as_py())
+            at = np.searchsorted(keys, pairs)
+            found[:, i] = times[best[at]].sum(), times @ counts[at]
+        return pa.StructArray.from_arrays([pa.array(x) for x in found], ["n_best", "count_sum"])
 
-    kept = [f"{f.name} {f.dataType.simpleString()}" for f in aligned.schema if not f.name.startswith("linked_")]
-    return aligned.mapInArrow(run, ", ".join([*kept, "n_links long, n_best long, count_sum long"]))
+    return aligned.withColumn("_sums", sums("links")).select(*[c for c in aligned.columns if c != "links"], "_sums.*")
 
 
 def weighed_alignment(docs: DataFrame, byte_level: str, pieces: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per row of docs: doc_id, n_a, n_b, n_groups, groups, n_links, n_best, count_sum.
+    """One row per row of docs: doc_id, n_a, n_b, n_groups, groups, n_best, count_sum.
 
-    n_best counts the links whose pair is the most frequent one of its second token in all
+    Each group has one link, between the tokens that end it. n_best counts the links whose pair is the most frequent one of its second token in all
     docs, ties included; count_sum adds up the counts of the links' pairs. Texts that are
     null or empty, or that a tokenizer changes, have zeros and empty groups. Repeated rows
     count again, null ids stay. Very long texts are aligned whole, each in one task. A table
@@ -260,4 +265,4 @@ def aligned_documents(spark, folder: str) -> DataFrame:
     """Token alignment of every document, its groups as a digest."""
     found = weighed_alignment(read(spark, folder, "documents"), default_byte_level(), load_model(default_model()))
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", digest.alias("groups_sha256"))

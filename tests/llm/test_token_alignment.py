@@ -62,11 +62,11 @@ def test_alignment_equals_a_plain_walk(spark, models, monkeypatch):
     for (_, b), n in total.items():
         highest[b] = max(highest[b], n)
     want = [
-        (i, *w, len(found), sum(total[p] == highest[p[1]] for p in found), sum(total[p] for p in found))
+        (i, *w, sum(total[p] == highest[p[1]] for p in found), sum(total[p] for p in found))
         for (i, *_), w, found in zip(rows, want, links, strict=True)
     ]
     got = ta.weighed_alignment(docs, *models)
-    assert got.columns == ["doc_id", "n_a", "n_b", "n_groups", "groups", "n_links", "n_best", "count_sum"]
+    assert got.columns == ["doc_id", "n_a", "n_b", "n_groups", "groups", "n_best", "count_sum"]
     assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
     assert sum(w[1] > 0 for w in want) > 10
 
@@ -80,6 +80,16 @@ def test_linked_tokens_end_alike(models):
         assert a.endswith(b) or b.endswith(a)
 
 
+def test_first_side_encodes_like_its_own_library(models):
+    from tokenizers import Tokenizer
+
+    own = Tokenizer.from_str(models[0])
+    own.encode_special_tokens = True
+    aligner = ta.Aligner(*models)
+    texts = [f"a{chr(c)}b {chr(c)}1{chr(c)}{chr(c)} ." for c in [*range(0x3000), *range(0xE000, 0x11000), 0x1F600]] + [" " * 5000 + "a", "\n \t" * 900]
+    assert all(aligner.first.encode_ordinary(t) == e.ids for t, e in zip(texts, own.encode_batch(texts, add_special_tokens=False)))
+
+
 def test_merged_runs_sum_counts():
     rng = np.random.default_rng(3)
     runs, want = [], Counter()
@@ -96,4 +106,4 @@ def test_merged_runs_sum_counts():
 def test_texts_without_tokens(spark, models):
     for rows in ([], [(1, None), (2, "")]):
         got = ta.weighed_alignment(spark.createDataFrame(rows, "doc_id long, text string"), *models).collect()
-        assert [tuple(r)[1:] for r in got] == [(0, 0, 0, "", 0, 0, 0)] * len(rows)
+        assert [tuple(r)[1:] for r in got] == [(0, 0, 0, "", 0, 0)] * len(rows)
