@@ -7,12 +7,9 @@ looks sequential.  It is not evaluated batch by batch here.  Instead:
    lengths, amounts, keys repeated inside the batch, references to parents)
    is checked for all batches at once, as flags on the rows.
 2. What remains is the conflict between batches: a key (or unique value)
-   may not enter if an earlier *accepted* batch holds it.  Only keys held by
-   two or more candidate batches matter; those few (key, batch) pairs are
-   pinned, and batches are settled in a short fixed-point loop: a batch is
-   rejected once an earlier batch sharing a key is accepted, and accepted
-   once every earlier batch sharing a key is rejected.  The earliest open
-   batch always settles, and in practice one or two rounds settle all.
+   may not enter if an earlier *accepted* batch holds it.  One job finds
+   which batches share a key.  Read in batch order, this graph settles them
+   all: a batch is accepted if no earlier accepted one shares a key with it.
 3. The rows to add are then one filter: the rows of accepted batches.
 
 Rows stored before the load stay where they are: the new rows look up their
@@ -24,11 +21,10 @@ driver only ever holds one status per batch.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowkeeper.operators.integrity import fit_length, round_half_away, trimmed_length
@@ -40,58 +36,23 @@ INTERLEAVED = "interleaved"
 PARENTS_FIRST = "parents_first"
 
 
-def accept_in_order(spark: SparkSession, batches: list[int], bad: set[int], keys: DataFrame) -> set[int]:
-    """Settle which batches are accepted, given intrinsically bad ones and their keys.
+def accept_in_order(candidates: Iterable[int], keys: DataFrame) -> set[int]:
+    """Settle which of the candidate batches are accepted: those that share no key with an earlier accepted one.
 
     ``keys`` holds ``(tag, key, batch_id)`` for every non-NULL key value a
-    batch would add; a batch is accepted when it is not bad and no earlier
-    accepted batch holds one of its keys.
+    batch would add.  The driver gets one row for each two batches that share
+    a key, however many keys they share.
     """
-    cand = [b for b in batches if b not in bad]
-    if not cand:
-        return set()
-    cand_df = spark.createDataFrame([(b,) for b in cand], "batch_id bigint")
-    # One aggregation per key: the set of candidate batches holding it (at
-    # most one entry per batch); only keys held by two or more batches matter.
-    per_key = (
-        keys.join(F.broadcast(cand_df), "batch_id", "left_semi")
-        .groupBy("tag", "key")
-        .agg(F.collect_set("batch_id").alias("_bs"))
-        .where(F.size("_bs") > 1)
-    )
-    contested = per_key.select("tag", "key", F.explode("_bs").alias("batch_id"))
-    in_conflict = {r[0] for r in contested.select("batch_id").distinct().collect()}
-    if not in_conflict:
-        return set(cand)
-    # Kept in memory for the few settlement rounds; it is small (keys held by
-    # several batches) and recomputed from the pinned rows if an executor goes.
-    contested = contested.persist(StorageLevel.MEMORY_AND_DISK)
-    status: dict[int, bool | None] = {b: (None if b in in_conflict else True) for b in cand}
-    w = Window.partitionBy("tag", "key").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    while any(v is None for v in status.values()):
-        st = spark.createDataFrame([(b, status[b]) for b in sorted(in_conflict)], "batch_id bigint, acc boolean")
-        x = contested.join(F.broadcast(st), "batch_id")
-        x = x.withColumn("_prev_acc", F.max(F.coalesce(F.col("acc"), F.lit(False)).cast("int")).over(w)).withColumn(
-            "_prev_open", F.max(F.col("acc").isNull().cast("int")).over(w)
-        )
-        per = (
-            x.where(F.col("acc").isNull())
-            .groupBy("batch_id")
-            .agg(F.max(F.coalesce("_prev_acc", F.lit(0))).alias("blocked"), F.max(F.coalesce("_prev_open", F.lit(0))).alias("waiting"))
-            .collect()
-        )
-        moved = False
-        for r in per:
-            if r["blocked"]:
-                status[r["batch_id"]] = False
-                moved = True
-            elif not r["waiting"]:
-                status[r["batch_id"]] = True
-                moved = True
-        if not moved:  # cannot happen: the earliest open batch has no open predecessor
-            raise RuntimeError("batch settlement made no progress")
-    contested.unpersist()
-    return {b for b, v in status.items() if v}
+    holders = keys.groupBy("tag", "key").agg(F.array_sort(F.collect_set("batch_id")).alias("batches")).where(F.size("batches") > 1).select("batches").distinct()
+    pairs = holders.select("batches", F.posexplode("batches").alias("n", "later")).select("later", F.explode(F.slice("batches", F.lit(1), F.col("n"))).alias("earlier"))
+    earlier: dict[int, set[int]] = {}
+    for r in pairs.distinct().collect():
+        earlier.setdefault(r["later"], set()).add(r["earlier"])
+    accepted: set[int] = set()
+    for b in sorted(candidates):
+        if accepted.isdisjoint(earlier.get(b, ())):
+            accepted.add(b)
+    return accepted
 
 
 @dataclass
@@ -136,13 +97,11 @@ def _settle(spark: SparkSession, name: str, rows: DataFrame, key_cols: Mapping[s
         F.max(F.col("_kept") & F.col("_intrinsic")).alias("_bad"),
     )
     summary = per_batch.collect()
-    batches = sorted(r["batch_id"] for r in summary)
-    bad = {r["batch_id"] for r in summary if r["_bad"]}
-    keys = None
+    keys = rows.sparkSession.createDataFrame([], "tag string, key string, batch_id bigint")
     for tag, col in key_cols.items():
         part = rows.where(F.col("_kept") & F.col(col).isNotNull()).select(F.lit(tag).alias("tag"), F.col(col).cast("string").alias("key"), "batch_id")
-        keys = part if keys is None else keys.unionByName(part)
-    accepted = accept_in_order(spark, batches, bad, keys)
+        keys = keys.unionByName(part)
+    accepted = accept_in_order([r["batch_id"] for r in summary if not r["_bad"]], keys)
     rows = _mark_batches(rows, accepted, "_batch_ok")
     decisions = spark.createDataFrame(
         [(name, r["batch_id"], r["n_rows"], r["n_kept"], r["batch_id"] in accepted) for r in summary],
@@ -182,10 +141,11 @@ def _in_scope(parent: F.Column, mode: str) -> F.Column:
     return parent.isNotNull()
 
 
-def load_departments(spark: SparkSession, batch: DataFrame, prior: DataFrame | None = None) -> TableLoad:
+def load_departments(spark: SparkSession, batch: DataFrame, prior: DataFrame | None = None, ids: bool = True) -> TableLoad:
     """Department batches: required id and name, name length, id and name unique across stored rows.
 
-    ``prior`` holds departments stored before this load, if any.
+    ``prior`` holds departments stored before this load, if any.  Without
+    ``ids`` no rule looks at the given ids, as new ones will take their place.
     """
     spec = COMPANY["departments"]
     limit = spec.max_length["department_name"]
@@ -195,22 +155,27 @@ def load_departments(spark: SparkSession, batch: DataFrame, prior: DataFrame | N
         "batch_id",
         trimmed_length(F.col("department_name")).alias("_tlen"),
     )
-    rows = repeated(rows, ["batch_id", "department_id"], "_dup_id")
+    rows = repeated(rows, ["batch_id", "department_id"], "_dup_id") if ids else rows.withColumn("_dup_id", F.lit(False))
     rows = repeated(rows, ["batch_id", "department_name"], "_dup_name")
     rows = rows.select(
         "*",
-        (F.col("department_id").isNull() | F.col("department_name").isNull()).alias("_not_null"),
+        (F.col("department_name").isNull() | (F.col("department_id").isNull() & ids)).alias("_not_null"),
         F.coalesce(F.col("_tlen") > limit, F.lit(False)).alias("_length"),
         F.lit(False).alias("_numeric"),
         F.lit(False).alias("_foreign_key"),
         F.lit(True).alias("_kept"),
     )
     rows = rows.withColumn("_intrinsic", F.col("_not_null") | F.col("_length") | F.col("_dup_id") | F.col("_dup_name"))
-    return _settle(spark, "departments", rows, {"id": "department_id", "name": "department_name"}, prior)
+    return _settle(spark, "departments", rows, {"id": "department_id", "name": "department_name"} if ids else {"name": "department_name"}, prior)
 
 
-def load_employees(spark: SparkSession, batch: DataFrame, departments: TableLoad, mode: str, prior: DataFrame | None = None) -> TableLoad:
-    """Employee batches: required names and id, name lengths, unique id, existing department."""
+def load_employees(
+    spark: SparkSession, batch: DataFrame, departments: TableLoad, mode: str, prior: DataFrame | None = None, ids: bool = True
+) -> TableLoad:
+    """Employee batches: required names and id, name lengths, unique id, existing department.
+
+    Without ``ids`` no rule looks at the given ids, as new ones will take their place.
+    """
     spec = COMPANY["employees"]
     limits = spec.max_length
     parents = departments.stored_keys("department_id").withColumnRenamed("department_id", "_dept")
@@ -223,17 +188,17 @@ def load_employees(spark: SparkSession, batch: DataFrame, departments: TableLoad
         (F.coalesce(trimmed_length(F.col("first_name")) > limits["first_name"], F.lit(False))
          | F.coalesce(trimmed_length(F.col("last_name")) > limits["last_name"], F.lit(False))).alias("_length"),
     )
-    rows = repeated(rows, ["batch_id", "employee_id"], "_dup_id")
+    rows = repeated(rows, ["batch_id", "employee_id"], "_dup_id") if ids else rows.withColumn("_dup_id", F.lit(False))
     rows = rows.join(parents, F.col("department_id") == F.col("_dept"), "left")
     rows = rows.select(
         *[c for c in rows.columns if c not in ("_dept", "_acc_batch")],
-        (F.col("employee_id").isNull() | F.col("first_name").isNull() | F.col("last_name").isNull()).alias("_not_null"),
+        (F.col("first_name").isNull() | F.col("last_name").isNull() | (F.col("employee_id").isNull() & ids)).alias("_not_null"),
         F.lit(False).alias("_numeric"),
         (F.col("department_id").isNotNull() & ~_in_scope(F.col("_dept"), mode)).alias("_foreign_key"),
         F.lit(True).alias("_kept"),
     )
     rows = rows.withColumn("_intrinsic", F.col("_not_null") | F.col("_length") | F.col("_dup_id") | F.col("_foreign_key"))
-    return _settle(spark, "employees", rows, {"id": "employee_id"}, prior)
+    return _settle(spark, "employees", rows, {"id": "employee_id"} if ids else {}, prior)
 
 
 def load_salaries(spark: SparkSession, batch: DataFrame, employees: TableLoad, mode: str, drop_orphans: bool, prior: DataFrame | None = None) -> TableLoad:

@@ -66,3 +66,20 @@ def assign_serial(df: DataFrame, order: Sequence[str | Column], counter: int, id
     n = sum(r["n_rows"] for r in totals.collect())
     out = numbered.withColumn(id_column, (F.col("_pos") + F.lit(counter)).cast("bigint")).drop("_pos")
     return out, counter + n
+
+
+def number_batches(df: DataFrame, order: Sequence[str | Column], counter: int) -> tuple[DataFrame, dict[int, int]]:
+    """Number the rows of all batches at once, batch after batch, each in ``order``.
+
+    Adds ``position``, from 1 in each ``batch_id``, and ``new_id``, from ``counter + 1`` without
+    gaps over the batches in ascending order.  Returns the rows and the counter after each batch.
+    """
+    numbered, totals = number_rows(df, order, within=["batch_id"])
+    before, after = [], {}
+    for r in sorted(totals.collect()):
+        before.append((r["batch_id"], counter))
+        counter += r["n_rows"]
+        after[r["batch_id"]] = counter
+    starts = df.sparkSession.createDataFrame(before, "batch_id bigint, _before bigint")
+    rows = numbered.join(starts, "batch_id").withColumn("new_id", F.col("_before") + F.col("_pos")).drop("_before")
+    return rows.withColumnRenamed("_pos", "position"), after

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,9 +55,13 @@ def restore_and_validate(lines: DataFrame, target: str | None = None) -> DataFra
     ``target`` the typed tables and counters are written there first and
     the rules are checked on the written rows, as a restore does.
     """
-    # Blocks are few (one per table per dump) and needed twice: kept in memory.
-    blk = dump.blocks(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    blk = pin(dump.blocks(lines))  # few, one per table and dump, and needed twice
     tables = write_restored(lines, target, blk) if target else restore_tables(lines, blk)
+    return count_violations(tables, blk)
+
+
+def count_violations(tables: dict[str, DataFrame], blk: DataFrame) -> DataFrame:
+    """The rows and the violations of ``restore_and_validate`` for typed tables and the blocks they came from."""
     present = blk.select("dump_file", "table_name").distinct()
     parts = None
     for name, spec in COMPANY.items():

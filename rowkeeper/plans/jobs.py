@@ -322,7 +322,7 @@ def _load(spark: SparkSession, data_dir: str, mode: str, drop_orphans: bool):
 def _store_and_read(spark: SparkSession, table) -> DataFrame:
     """Commit a table's batches to a fresh store, write why rejected batches were rejected, read the table back.
 
-    The markers keep each batch's row counts (so rows dropped as orphans are
+    The store keeps each batch's row counts (so rows dropped as orphans are
     ``n_rows - n_kept``); ``_rejections`` holds one row per broken rule of a
     rejected batch with its smallest offending key.
     """
@@ -332,10 +332,7 @@ def _store_and_read(spark: SparkSession, table) -> DataFrame:
 
     root = new_work_dir(spark, "store")
     store = BatchStore(spark, root)
-    summary = table.decisions.collect()
-    decided = [(r["batch_id"], bool(r["accepted"])) for r in summary]
-    counts = {r["batch_id"]: (r["n_rows"], r["n_kept"]) for r in summary}
-    store.commit(table.name, table.added, decided, counts=counts)
+    store.commit({table.name: table.added}, {table.name: table.decisions.collect()})
     L.rejections(table).write.parquet(f"{root}/_rejections/{table.name}")
     return store.read(table.name)
 
@@ -398,11 +395,10 @@ def _snapshot_of_load(spark: SparkSession, data_dir: str) -> str:
     from rowkeeper.plans.loading import incremental_load
     from rowkeeper.session import new_work_dir
     from rowkeeper.sources import snapshot
-    from rowkeeper.spec import LOAD_ORDER
 
     work = new_work_dir(spark, "backup")
     _, store = incremental_load(spark, staff_tables(spark, data_dir), f"{work}/store")
-    snapshot.write_snapshot(spark, {n: store.read(n) for n in LOAD_ORDER}, f"{work}/snapshot")
+    snapshot.write_snapshot(spark, store.tables(), f"{work}/snapshot")
     return f"{work}/snapshot"
 
 
@@ -414,10 +410,27 @@ def database_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def database_restore_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore that snapshot, with counters, and count rows breaking any rule."""
+    """Restore that snapshot into a new store, with counters, and count rows breaking any rule."""
+    from rowkeeper.session import new_work_dir
     from rowkeeper.sources import snapshot
 
-    return snapshot.restore(spark, _snapshot_of_load(spark, data_dir))
+    return snapshot.restore(spark, _snapshot_of_load(spark, data_dir), new_work_dir(spark, "restored"))
+
+
+def restore_and_continue_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff and salaries after a load that lost its database halfway and went on from the restored dump."""
+    from rowkeeper.plans.restoring import paid_staff, restore_and_continue
+    from rowkeeper.session import new_work_dir
+
+    return paid_staff(restore_and_continue(spark, staff_tables(spark, data_dir), new_work_dir(spark, "recovery")))
+
+
+def load_staff_without_ids_job(spark: SparkSession, data_dir: str, counter: int = 1000) -> DataFrame:
+    """Staff batches stored under new ids that follow ``counter``, with each row's place in its batch."""
+    from rowkeeper.plans.loading import load_staff_without_ids
+    from rowkeeper.session import new_work_dir
+
+    return load_staff_without_ids(spark, _batch(spark, data_dir, "departments"), _batch(spark, data_dir, "employees"), new_work_dir(spark, "store"), counter)
 
 
 def assign_serial_job(spark: SparkSession, data_dir: str, counter: int = 1000) -> DataFrame:
@@ -470,15 +483,12 @@ def dump_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_backup_dump_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incrementally loaded database backed up as one plain-text dump, read back as lines."""
     from rowkeeper.plans.loading import incremental_load
+    from rowkeeper.plans.restoring import back_up
     from rowkeeper.session import new_work_dir
-    from rowkeeper.sources import dump, snapshot
-    from rowkeeper.spec import LOAD_ORDER
 
     work = new_work_dir(spark, "backup-dump")
     _, store = incremental_load(spark, staff_tables(spark, data_dir), f"{work}/store")
-    tables = {n: store.read(n) for n in LOAD_ORDER}
-    dump.write_backup(spark, tables, COMPANY, snapshot.counters_of(tables, COMPANY), f"{work}/dump")
-    return dump.read_dump_text(spark, f"{work}/dump", as_one=True)
+    return back_up(store, f"{work}/dump")
 
 
 def dump_restore_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -489,6 +499,17 @@ def dump_restore_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return restore_and_validate(_dump_lines(spark, data_dir), new_work_dir(spark, "dump-restore"))
 
 
+def merge_dumps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staff of all sound dumps merged into one database, whose tables are written; the dumps left out are listed beside them."""
+    from rowkeeper.plans.restoring import merge_dumps
+    from rowkeeper.session import new_work_dir
+
+    work = new_work_dir(spark, "merged")
+    merged, left_out = merge_dumps(_dump_lines(spark, data_dir), f"{work}/store")
+    left_out.write.parquet(f"{work}/left-out")
+    return merged
+
+
 def report_bundle_job(spark: SparkSession, data_dir: str, name: str = STORE_FLOOR) -> DataFrame:
     """The three reports for one department, each saved as the current version in its own folder."""
     from rowkeeper.session import new_work_dir
@@ -497,6 +518,11 @@ def report_bundle_job(spark: SparkSession, data_dir: str, name: str = STORE_FLOO
     return reports.report_bundle(t["departments"], t["employees"], t["salaries"], name, new_work_dir(spark, "reports"))
 
 
+def failed_lookup_suggestions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each department name that a roster lookup asked for in vain, the stored names most likely meant."""
+    return reports.failed_lookup_suggestions(_batch(spark, data_dir, "departments"), read_table(spark, data_dir, "roster_lookups"))
+
+
 def department_salary_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary count, total, average and range per department name."""
     t = staff_tables(spark, data_dir)
@@ -521,7 +547,7 @@ def salary_report_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from rowkeeper.session import new_work_dir
 
     _, store = incremental_load(spark, staff_tables(spark, data_dir), new_work_dir(spark, "store"))
-    return reports.salary_report_changes(*[store.read_with_batch(n) for n in ("departments", "employees", "salaries")])
+    return reports.salary_report_changes(**store.tables_with_batch())
 
 
 def late_request_share_job(spark: SparkSession, data_dir: str) -> DataFrame:

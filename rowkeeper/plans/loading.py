@@ -5,43 +5,32 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowkeeper.operators import load as L
+from rowkeeper.operators.serial import number_batches
 from rowkeeper.sources import snapshot
 from rowkeeper.sources.store import BatchStore, filter_batches
 from rowkeeper.spec import LOAD_ORDER
 
 
-def incremental_load(spark: SparkSession, batches: Mapping[str, DataFrame], store_root: str, group_size: int | None = None) -> tuple[DataFrame, BatchStore]:
-    """Load all batches in batch order into the store, committing batch by batch.
+def incremental_load(spark: SparkSession, batches: Mapping[str, DataFrame], store_root: str) -> tuple[DataFrame, BatchStore]:
+    """Load all batches in batch order into the store; each batch makes one version of the three tables.
 
     Batches already committed to the store (by a stopped or earlier run)
     are skipped; the stored tables stand in for them, and only the other
     batches are settled against that state (see ``operators.load``).
     Stored rows keep their batch ids, so a load that stopped between two
     tables decides the rest as it would have without the stop.
-    Batches are committed in ascending id, each id's three tables together.
     Returns the per-batch decisions of every batch and the store.
     """
     store = BatchStore(spark, store_root)
-    done = {name: store.committed(name) for name in LOAD_ORDER}
+    state = store.state()
+    done = {name: [int(b) for b in state.batches.get(name, {})] for name in LOAD_ORDER}
     fresh = {name: filter_batches(batches[name], done[name], keep=False) if done[name] else batches[name] for name in LOAD_ORDER}
-    prior = {name: store.read_with_batch(name) for name in LOAD_ORDER} if any(done.values()) else None
-    result = L.load_database(spark, fresh, L.INTERLEAVED, drop_orphans=True, prior=prior)
-    tables = result.tables()
-    decided, counts = {}, {}
-    for name in LOAD_ORDER:
-        summary = tables[name].decisions.collect()
-        decided[name] = sorted((r["batch_id"], bool(r["accepted"])) for r in summary)
-        counts[name] = {r["batch_id"]: (r["n_rows"], r["n_kept"]) for r in summary}
-    all_ids = sorted({b for name in LOAD_ORDER for b, _ in decided[name]})
-    size = group_size or max(len(all_ids), 1)
-    for i in range(0, len(all_ids), size):
-        ids = set(all_ids[i:i + size])
-        for name in LOAD_ORDER:
-            part = [(b, ok) for b, ok in decided[name] if b in ids]
-            if part:
-                store.commit(name, tables[name].added, part, counts=counts[name])
+    prior = store.tables_with_batch(state.version) if state.version else None
+    tables = L.load_database(spark, fresh, L.INTERLEAVED, drop_orphans=True, prior=prior).tables()
+    store.commit({n: t.added for n, t in tables.items()}, {n: t.decisions.collect() for n, t in tables.items()})
     return store.decisions(), store
 
 
@@ -63,8 +52,7 @@ def load_if_absent(spark: SparkSession, batches: Mapping[str, DataFrame], target
     if snapshot.has_snapshot(spark, target):
         return snapshot.manifest_rows(spark, target).select("table_name", "n_rows")
     _, store = incremental_load(spark, batches, f"{work_root.rstrip('/')}/store")
-    tables = {name: store.read(name) for name in LOAD_ORDER}
-    return snapshot.write_snapshot(spark, tables, target).select("table_name", "n_rows")
+    return snapshot.write_snapshot(spark, store.tables(), target).select("table_name", "n_rows")
 
 
 def batch_conflicts(spark: SparkSession, batches: Mapping[str, DataFrame]) -> DataFrame:
@@ -72,3 +60,29 @@ def batch_conflicts(spark: SparkSession, batches: Mapping[str, DataFrame]) -> Da
     result = L.load_database(spark, batches, L.INTERLEAVED, drop_orphans=True)
     parts = [L.conflicts(t) for t in result.tables().values()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def load_without_ids(store: BatchStore, table: str, load: L.TableLoad, order: list[str], counter: int) -> DataFrame:
+    """Store a table's accepted batches under new ids, which follow the counter; the counter is saved with them.
+
+    ``load`` settled the batches without their ids.  Rows take ids in ``order``.  Returns the
+    stored rows with their batch and ``position`` in it.
+    """
+    key = store.specs[table].serial
+    numbered, counters = number_batches(load.added, order, counter)
+    rows = numbered.withColumn(key, F.col("new_id").cast(store.specs[table].schema[key].dataType)).select("batch_id", "position", *store.specs[table].columns)
+    store.commit({table: rows.drop("position")}, {table: load.decisions.collect()}, {b: {table: n} for b, n in counters.items()})
+    return rows
+
+
+def load_staff_without_ids(spark: SparkSession, departments: DataFrame, employees: DataFrame, store_root: str, counter: int) -> DataFrame:
+    """Store department batches, then staff batches whose rows the database numbers from ``counter + 1``.
+
+    The given employee ids only order the rows of a batch.  A row sent twice is stored twice.
+    Rejected batches take no ids.
+    """
+    store = BatchStore(spark, store_root)
+    known = L.load_departments(spark, departments)
+    store.commit({"departments": known.added}, {"departments": known.decisions.collect()})
+    staff = L.load_employees(spark, employees, known, L.PARENTS_FIRST, ids=False)
+    return load_without_ids(store, "employees", staff, ["employee_id", "first_name", "last_name", "department_id"], counter)

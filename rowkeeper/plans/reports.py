@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowkeeper.operators import integrity, relational
+from rowkeeper.operators.nearest import nearest_strings
+from rowkeeper.session import pin
 from rowkeeper.sources import fs
 
 
@@ -289,3 +291,22 @@ def salary_history(salaries: DataFrame) -> DataFrame:
         F.min("salary").alias("min_salary"),
         F.max("salary").alias("max_salary"),
     ).where("n_rows > 1")
+
+
+def failed_lookup_suggestions(departments: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Per name that lookups asked for in vain: the stored names most likely meant.
+
+    Names compare in lower case and without outer spaces; all stored names at the smallest
+    edit distance are suggested, by code point.  Without stored names the distance is NULL.
+    """
+    plain = F.lower(F.trim("department_name"))
+    stored = departments.select("department_name").where("department_name is not null").distinct()
+    vain = lookups.where("department_name is not null").groupBy("department_name").agg(F.count(F.lit(1)).alias("n_lookups")).join(stored, "department_name", "left_anti")
+    vain = pin(vain.withColumn("text", plain))
+    stored = stored.withColumn("text", plain)
+    near = nearest_strings(vain.select("text"), stored.select("text"))
+    names = near.select("text", "distance", F.explode("nearest").alias("known")).join(stored.withColumnRenamed("text", "known"), "known")
+    suggested = names.groupBy("text", "distance").agg(F.array_sort(F.collect_set("department_name")).alias("suggestions"))
+    return vain.join(suggested, "text", "left").select(
+        F.col("department_name").alias("asked_name"), "n_lookups", "distance", F.coalesce("suggestions", F.array().cast("array<string>")).alias("suggestions")
+    )

@@ -12,7 +12,7 @@ from rowkeeper.plans import reports
 from rowkeeper.plans.loading import incremental_load
 from rowkeeper.sources import dump, fs, snapshot
 from rowkeeper.sources.store import BatchStore
-from rowkeeper.spec import COMPANY, LOAD_ORDER
+from rowkeeper.spec import COMPANY
 
 LOG = {
     "total_employees": "bigint", "department_name": "string", "min_salary": "decimal(10,2)", "max_salary": "decimal(10,2)",
@@ -31,7 +31,7 @@ def run(spark: SparkSession, batches: Mapping[str, DataFrame], target: str, name
     if not fs.exists(spark, f"{target}/_loaded"):
         incremental_load(spark, batches, store.root)
         fs.write_text(spark, f"{target}/_loaded", "")
-    tables = {n: store.read(n) for n in LOAD_ORDER}
+    tables = store.tables()
     reports.report_bundle(tables["departments"], tables["employees"], tables["salaries"], name, f"{target}/log")
     backup = f"{target}/dump/run-{uuid.uuid4().hex}"
     dump.write_backup(spark, tables, COMPANY, snapshot.counters_of(tables, COMPANY), backup)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +27,18 @@ def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = Fals
         out.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that readers see whole or not at all; refuse to replace an existing one."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    folder, name = path.rsplit("/", 1)
+    draft = f"{folder}/.{name}-{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    p, fs = _fs(spark, path)
+    if not fs.rename(spark._jvm.org.apache.hadoop.fs.Path(draft), p):
+        raise FileExistsError(path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     p, fs = _fs(spark, path)
     stream = fs.open(p)

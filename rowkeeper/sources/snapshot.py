@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rowkeeper.operators.rules import any_rule, rule_flags
 from rowkeeper.sources import fs
+from rowkeeper.sources.store import BatchStore
 from rowkeeper.spec import COMPANY, TableSpec
 
 MANIFEST = "_MANIFEST.json"
@@ -124,18 +125,28 @@ def violating_rows(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpe
     return out
 
 
-def restore(spark: SparkSession, target: str, specs: Mapping[str, TableSpec] = COMPANY) -> DataFrame:
-    """Read a snapshot back, restore its counters and validate every rule after the rows are in.
+def stored_counters(store: BatchStore) -> dict:
+    """The last id handed out for each table of a store: a saved counter may be ahead of the largest id."""
+    return counters_of(store.tables(), store.specs, store.state().counters)
 
-    Returns one row per table: rows restored, the counter (the next id is
-    counter + 1) and the number of rows breaking at least one rule.
-    """
-    tables, counters = read_snapshot(spark, target, specs)
-    flagged = violating_rows(tables, specs)
-    parts = None
-    for name in specs:
+
+def check_store(store: BatchStore) -> DataFrame:
+    """Per stored table: its rows, its id counter, and the rows that break at least one rule."""
+    flagged, counters, parts = violating_rows(store.tables(), store.specs), stored_counters(store), None
+    for name in store.specs:
         part = flagged[name].agg(F.count(F.lit(1)).alias("n_rows"), F.count(F.when(F.col("_any"), 1)).alias("n_violations")).select(
-            F.lit(name).alias("table_name"), "n_rows", F.lit(counters.get(name)).cast("bigint").alias("counter"), "n_violations"
+            F.lit(name).alias("table_name"), "n_rows", F.lit(counters[name]).cast("bigint").alias("counter"), "n_violations"
         )
         parts = part if parts is None else parts.unionByName(part)
     return parts
+
+
+def restore(spark: SparkSession, target: str, store_root: str, specs: Mapping[str, TableSpec] = COMPANY) -> DataFrame:
+    """Read a snapshot into a new store that later batches can extend, with its counters; then check every rule.
+
+    Returns one row per table: rows restored, the counter (the next id is
+    counter + 1) and the number of rows breaking at least one rule.
+    """
+    store = BatchStore(spark, store_root, specs)
+    store.restore(*read_snapshot(spark, target, specs))
+    return check_store(store)

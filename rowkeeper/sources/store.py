@@ -1,99 +1,189 @@
-"""The stored database: batch-committed tables that a stopped load can resume.
+"""The stored database: three tables that change together, one version after another.
 
 Layout under a root folder::
 
-    <root>/<table>/run=<id>/batch_id=<b>/part-*.parquet   rows of a group of accepted batches
-    <root>/_commits/<table>/<first>-<last>-<id>.json     one marker per committed group
+    <root>/<table>/run=<id>/batch_id=<b>/part-*.parquet   rows of accepted batches
+    <root>/held/run=<id>/batch_id=<b>/part-*.parquet      rows of batches that aren't complete yet
+    <root>/_log/<version>.json                            what a version changes, for all tables
 
-Batches are committed in groups of consecutive ids.  A group's rows are
-written first, each group into a fresh run folder, and its marker last, so
-a stop at any point leaves either a committed group or an unreferenced run
-folder that is never read.  A resumed load skips committed batches, so no
-batch is committed twice.  Markers are one small file per group, not per
-batch, so listing them stays cheap for long histories.
+Rows are written first, into fresh folders, and a version's log file last, in one step.
+Only folders that the log names are read. So a reader always gets the three tables of one
+version, and a stop at any point leaves either the next version or some files that nobody
+reads. Every batch is a version of its own; a resumed load goes on behind the last one.
+Each SUMMARY versions a log file holds the whole state, so that readers need no more than
+the files after it. There is one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowkeeper.sources import fs
-from rowkeeper.spec import COMPANY
+from rowkeeper.spec import COMPANY, TableSpec
+
+#: Versions from one log file with the whole state to the next.
+SUMMARY = 50
+
+
+@dataclass
+class State:
+    """The database at one version: facts about it and the folders that hold its rows."""
+
+    version: int = 0
+    batches: dict[str, dict[str, dict]] = field(default_factory=dict)  # table, batch: accepted, n_rows, n_kept, rows
+    restored: dict[str, str] = field(default_factory=dict)  # table: folder of rows that came without batches
+    counters: dict[str, int] = field(default_factory=dict)  # table: last id handed out, as far as one was saved
+    held: dict[str, dict] = field(default_factory=dict)  # batch: rows arrived, rows announced, folders
+    epochs: dict[str, int] = field(default_factory=dict)  # stream: its last micro-batch that was held
+
+    def changed(self, change: Mapping) -> State:
+        """The next state. A NULL entry takes away what was there."""
+        out = State(**json.loads(json.dumps(asdict(self))))
+        out.version += 1
+        for table, batches in change.get("batches", {}).items():
+            out.batches.setdefault(table, {}).update(batches)
+        for part in ("restored", "counters", "held", "epochs"):
+            getattr(out, part).update(change.get(part, {}))
+        out.held = {b: h for b, h in out.held.items() if h}
+        return out
 
 
 class BatchStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, specs: Mapping[str, TableSpec] = COMPANY):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.specs = specs
+
+    def state(self, version: int | None = None) -> State:
+        """The latest state, or that of an earlier version."""
+        names = [n for n in fs.list_names(self.spark, f"{self.root}/_log") if n.endswith(".json") and not n.startswith(".")]
+        names = [n for n in names if version is None or int(n.split(".")[0]) <= version]
+        whole = [i for i, n in enumerate(names) if n.endswith(".whole.json")]
+        state = State()
+        for name in names[whole[-1] if whole else 0 :]:
+            entry = json.loads(fs.read_text(self.spark, f"{self.root}/_log/{name}"))
+            state = State(**entry) if name.endswith(".whole.json") else state.changed(entry)
+        return state
+
+    def _log(self, state: State, change: Mapping, whole: bool = False) -> State:
+        """Make the next version; readers see it from here on."""
+        after = state.changed(change)
+        whole = whole or after.version % SUMMARY == 0
+        name = f"{after.version:020d}{'.whole' if whole else ''}.json"
+        fs.publish_text(self.spark, f"{self.root}/_log/{name}", json.dumps(asdict(after) if whole else change))
+        return after
+
+    def _write(self, rows: DataFrame, folder: str) -> str:
+        """Write rows by batch into a fresh folder; large batches in several files."""
+        run = f"{self.root}/{folder}/run={uuid.uuid4().hex}"
+        rows.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(run)
+        return run
 
     def committed(self, table: str) -> dict[int, dict]:
-        """Settled batches of a table, from the group markers."""
+        """Settled batches of a table."""
+        return {int(b): info for b, info in self.state().batches.get(table, {}).items()}
+
+    def _additions(self, added: Mapping[str, DataFrame], decisions: Mapping[str, Iterable[Mapping]], known: State) -> dict[int, dict]:
+        """Per batch, its entry in the log. The rows of all accepted batches are written, in one go for each table."""
+        batches: dict[int, dict] = {}
+        for table, decided in decisions.items():
+            fresh = [d for d in decided if str(d["batch_id"]) not in known.batches.get(table, {})]
+            filled = [d["batch_id"] for d in fresh if d["accepted"] and d["n_kept"]]
+            run = self._write(filter_batches(added[table], filled), table) if filled else None
+            for d in fresh:
+                rows = f"{run}/batch_id={d['batch_id']}" if d["batch_id"] in filled else None
+                batches.setdefault(d["batch_id"], {})[table] = {"accepted": bool(d["accepted"]), "n_rows": d["n_rows"], "n_kept": d["n_kept"], "rows": rows}
+        return batches
+
+    def commit(self, added: Mapping[str, DataFrame], decisions: Mapping[str, Iterable[Mapping]], counters: Mapping[int, Mapping[str, int]] | None = None) -> list[int]:
+        """Add settled batches in ascending order; each is one version of all tables. Returns their ids.
+
+        ``added`` has each table's new rows with their ``batch_id``, ``decisions`` each
+        table's (batch_id, n_rows, n_kept, accepted). Batches that are committed already are
+        left out. ``counters`` may give the id counters that hold after a batch.
+        """
+        state = self.state()
+        batches = self._additions(added, decisions, state)
+        for b in sorted(batches):
+            change = {"batches": {t: {str(b): info} for t, info in batches[b].items()}, "counters": dict((counters or {}).get(b, {})), "held": {str(b): None}}
+            state = self._log(state, change)
+        return sorted(batches)
+
+    def restore(self, tables: Mapping[str, DataFrame], counters: Mapping[str, int | None]) -> None:
+        """Fill an empty store with the rows of a backup, as one version. To later loads they come before every batch."""
+        state = self.state()
+        if state.version:
+            raise FileExistsError(f"{self.root} holds a database already")
+        rows = {t: self._write(tables[t].select(*spec.columns, F.lit(None).cast("bigint").alias("batch_id")), t) for t, spec in self.specs.items()}
+        self._log(state, {"restored": rows, "counters": {t: n for t, n in counters.items() if n is not None}})
+
+    def replace(self, added: Mapping[str, DataFrame], decisions: Mapping[str, Iterable[Mapping]]) -> None:
+        """Put other batches in the place of all stored ones, as one version. Restored rows, counters and held rows stay."""
+        state = self.state()
+        batches = self._additions(added, decisions, State())
+        state.batches = {t: {str(b): infos[t] for b, infos in batches.items() if t in infos} for t in self.specs}
+        self._log(state, {}, whole=True)
+
+    def hold(self, rows: DataFrame, stream: str, epoch: int, announced: str) -> None:
+        """Keep rows of batches that may not be complete yet. A micro-batch that comes again is left out.
+
+        The column ``announced`` has the number of rows that their whole batch has.
+        """
+        state = self.state()
+        if state.epochs.get(stream, -1) >= epoch:
+            return
+        run = self._write(rows, "held")
+        held = {}
+        for r in self.spark.read.schema(rows.schema).parquet(run).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"), F.max(announced).alias("of")).collect():
+            before = state.held.get(str(r["batch_id"]), {"n": 0, "folders": []})
+            held[str(r["batch_id"])] = {"n": before["n"] + r["n"], "of": r["of"], "folders": [*before["folders"], f"{run}/batch_id={r['batch_id']}"]}
+        self._log(state, {"held": held, "epochs": {stream: epoch}})
+
+    def complete(self, schema: T.StructType) -> DataFrame | None:
+        """Held rows of complete batches, up to the first batch that still lacks rows: later ones are judged after it."""
+        folders = []
+        for _, h in sorted(self.state().held.items(), key=lambda item: int(item[0])):
+            if h["n"] < h["of"]:
+                break
+            folders += h["folders"]
+        return self._read(folders, "held", schema) if folders else None
+
+    def _read(self, folders: list[str], base: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).option("basePath", f"{self.root}/{base}").parquet(*folders).select(*schema.names)
+
+    def read(self, table: str, version: int | None = None) -> DataFrame:
+        """The stored table with its declared columns."""
+        return self.read_with_batch(table, version).select(*self.specs[table].columns)
+
+    def read_with_batch(self, table: str, version: int | None = None) -> DataFrame:
+        """The stored table with the batch that added each row, NULL for restored rows."""
+        return self.tables_with_batch(version)[table]
+
+    def tables(self, version: int | None = None) -> dict[str, DataFrame]:
+        """All tables of one version."""
+        return {t: rows.select(*self.specs[t].columns) for t, rows in self.tables_with_batch(version).items()}
+
+    def tables_with_batch(self, version: int | None = None) -> dict[str, DataFrame]:
+        state = self.state(version)
         out = {}
-        folder = f"{self.root}/_commits/{table}"
-        for name in fs.list_names(self.spark, folder):
-            if name.endswith(".json"):
-                group = json.loads(fs.read_text(self.spark, f"{folder}/{name}"))
-                for info in group["batches"]:
-                    out[int(info["batch_id"])] = dict(info, run=group["run"])
+        for table, spec in self.specs.items():
+            schema = T.StructType([*spec.schema.fields, T.StructField("batch_id", T.LongType())])
+            folders = [i["rows"] for i in state.batches.get(table, {}).values() if i["rows"]]
+            if table in state.restored:
+                folders.append(state.restored[table])
+            out[table] = self._read(folders, table, schema) if folders else self.spark.createDataFrame([], schema)
         return out
 
-    def commit(self, table: str, rows: DataFrame, decisions: list[tuple[int, bool]], group_size: int | None = None,
-               counts: dict[int, tuple[int, int]] | None = None) -> list[int]:
-        """Write the rows of accepted, uncommitted batches, then their group marker, in batch order.
-
-        ``rows`` holds the stored columns plus ``batch_id``.  Batches are
-        written ``group_size`` at a time (all pending at once by default),
-        each group as one partitioned write followed by its marker.  A batch's
-        rows meet before they are written, large batches in several tasks, so
-        the number of files follows the data.
-        Returns the batch ids committed by this call.
-        """
-        done = self.committed(table)
-        pending = [(b, ok) for b, ok in sorted(decisions) if b not in done]
-        size = group_size or max(len(pending), 1)
-        newly = []
-        for i in range(0, len(pending), size):
-            group = pending[i:i + size]
-            accepted = [b for b, ok in group if ok]
-            run = None
-            if accepted:
-                run = f"{self.root}/{table}/run={uuid.uuid4().hex}"
-                filter_batches(rows, accepted).hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(run)
-            infos = []
-            for b, ok in group:
-                info = {"batch_id": b, "accepted": ok}
-                if counts and b in counts:
-                    info["n_rows"], info["n_kept"] = counts[b]
-                infos.append(info)
-            marker = f"{self.root}/_commits/{table}/{group[0][0]:020d}-{group[-1][0]:020d}-{uuid.uuid4().hex[:8]}.json"
-            fs.write_text(self.spark, marker, json.dumps({"table": table, "run": run, "batches": infos}))
-            newly.extend(b for b, _ in group)
-        return newly
-
-    def read(self, table: str) -> DataFrame:
-        """The stored table: rows of every committed group, with the declared schema."""
-        return self.read_with_batch(table).select(*COMPANY[table].columns)
-
-    def read_with_batch(self, table: str) -> DataFrame:
-        """The stored table with the batch that added each row."""
-        schema = T.StructType([*COMPANY[table].schema.fields, T.StructField("batch_id", T.LongType())])
-        runs = sorted({i["run"] for i in self.committed(table).values() if i.get("run")})
-        if not runs:
-            return self.spark.createDataFrame([], schema)
-        base = f"{self.root}/{table}"
-        return self.spark.read.schema(schema).option("basePath", base).parquet(*runs).select(*schema.names)
-
     def decisions(self) -> DataFrame:
         """Committed batches of every table: table_name, batch_id, n_rows, n_kept, accepted."""
-        rows = []
-        for table in COMPANY:
-            for b, info in sorted(self.committed(table).items()):
-                rows.append((table, b, info.get("n_rows"), info.get("n_kept"), bool(info["accepted"])))
+        rows = [(t, int(b), i["n_rows"], i["n_kept"], i["accepted"]) for t, batches in self.state().batches.items() for b, i in batches.items()]
         return self.spark.createDataFrame(rows, "table_name string, batch_id bigint, n_rows bigint, n_kept bigint, accepted boolean")
 
 

@@ -38,9 +38,9 @@ def test_incremental_load_matches_model(spark, case, tmp_path):
 def test_incremental_load_resumes_without_recommitting(spark, case, tmp_path):
     folder, tables, raw = case
     root = str(tmp_path / "store")
-    first, store = incremental_load(spark, tables, root, group_size=1)
+    first, store = incremental_load(spark, tables, root)
     before = {n: store.committed(n) for n in ("departments", "employees", "salaries")}
-    again, store2 = incremental_load(spark, tables, root, group_size=1)
+    again, store2 = incremental_load(spark, tables, root)
     after = {n: store2.committed(n) for n in ("departments", "employees", "salaries")}
     assert before == after
     assert_same_bag(first.collect(), again.collect(), "decisions")
@@ -75,12 +75,12 @@ def test_snapshot_restore_and_load_if_absent(spark, case, tmp_path):
     second = load_if_absent(spark, tables, target, str(tmp_path / "work2"))
     assert sorted(first.collect()) == sorted(second.collect())
     assert snapshot.read_manifest(spark, target) == manifest
-    restored = {r["table_name"]: r for r in snapshot.restore(spark, target).collect()}
+    restored = {r["table_name"]: r for r in snapshot.restore(spark, target, str(tmp_path / "restored")).collect()}
     assert all(r["n_violations"] == 0 for r in restored.values())
     with pytest.raises(FileExistsError):
         snapshot.write_snapshot(spark, snapshot.read_snapshot(spark, target)[0], target)
     with pytest.raises(snapshot.MissingManifest):
-        snapshot.restore(spark, str(tmp_path / "nothing"))
+        snapshot.restore(spark, str(tmp_path / "nothing"), str(tmp_path / "unused"))
 
 
 def test_stopped_load_resumes_to_same_tables(spark, case, tmp_path):
@@ -135,6 +135,46 @@ def test_conflict_chain_settles_in_order(spark):
     assert sorted(tuple(r.values()) for r in want) == stored
 
 
+def test_a_long_chain_of_overlapping_batches_takes_no_more_jobs(spark):
+    from rowkeeper.spec import BATCH_SCHEMAS
+
+    # Made-up department batches: each repeats an id of the one before, so every second one is rejected.
+    def jobs_for(n):
+        rows = [(i + k, f"{i}-{k}", i) for i in range(n) for k in (0, 1)]
+        group = f"chain-{n}"
+        spark.sparkContext.setJobGroup(group, group)
+        result = L.load_departments(spark, spark.createDataFrame(rows, BATCH_SCHEMAS["departments"]))
+        assert result.accepted == set(range(0, n, 2))
+        spark.sparkContext.setJobGroup("", "")
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for(50) <= jobs_for(2) + 1
+
+
+def test_readers_get_all_tables_of_one_version(spark, case, tmp_path):
+    folder, tables, raw = case
+    _, store = incremental_load(spark, tables, str(tmp_path / "store"))
+    ids = sorted({r["batch_id"] for rows in raw.values() for r in rows})
+    assert store.state().version == len(ids)
+    for n, last in enumerate(ids, 1):
+        stored, _, _ = simulate(*[[r for r in raw[t] if r["batch_id"] <= last] for t in ("departments", "employees", "salaries")])
+        for name, rows in store.tables(n).items():
+            assert_same_bag(rows.collect(), [tuple(r.values()) for r in stored[name]], f"{name} at {n}")
+
+
+def test_long_logs_are_summed_up(spark, tmp_path, monkeypatch):
+    from rowkeeper.sources import store as S
+    from rowkeeper.spec import BATCH_SCHEMAS
+
+    monkeypatch.setattr(S, "SUMMARY", 3)
+    deps = spark.createDataFrame([(i, str(i), i) for i in range(8)], BATCH_SCHEMAS["departments"])
+    kept = S.BatchStore(spark, str(tmp_path))
+    decided = [{"batch_id": i, "n_rows": 1, "n_kept": 1, "accepted": True} for i in range(8)]
+    assert kept.commit({"departments": deps}, {"departments": decided}) == list(range(8))
+    assert [kept.read("departments", v).count() for v in range(1, 9)] == list(range(1, 9))
+    assert kept.commit({"departments": deps}, {"departments": decided}) == []
+
+
 def test_filter_batches_short_and_long_lists(spark):
     from rowkeeper.sources.store import filter_batches
 
