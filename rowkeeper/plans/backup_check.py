@@ -13,13 +13,29 @@ from rowkeeper.sources import dump
 COMPARED = {
     "departments": {"department_id": "bigint", "department_name": "string"},
     "employees": {"employee_id": "bigint", "first_name": "string", "last_name": "string", "department_id": "bigint"},
-    "salaries": {"employee_id": "bigint", "salary": "decimal(38,12)"},
+    "salaries": {"employee_id": "bigint", "salary": "decimal"},
 }
 
 
+#: Sign, whole digits and digits after the point of a number in plain notation, without zeros that don't count.
+PLAIN_NUMBER = r"^\s*([+-]?)0*(\d*?)(?:\.(\d*?)0*)?\s*$"
+
+
+def _number(text: Column) -> Column:
+    """One text for all plain spellings of a number, however many digits it has: 070.50 and 70.5 both give 70.5."""
+    sign, whole, rest = (F.regexp_extract(text, PLAIN_NUMBER, i) for i in (1, 2, 3))
+    digits = F.concat(F.when(whole == "", "0").otherwise(whole), F.when(rest == "", "").otherwise(F.concat(F.lit("."), rest)))
+    return F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"), F.when((sign == "-") & (digits != "0"), F.concat(F.lit("-"), digits)).otherwise(digits))
+
+
 def _plain(value: Column, kind: str) -> Column:
     """One text for all spellings of a value; text that isn't of its kind stays as written and so equals no live value."""
-    return value if kind == "string" else F.coalesce(value.try_cast(kind).cast("string"), value.cast("string"))
+    text = value.cast("string")
+    if kind == "string":
+        return text
+    if kind == "decimal":
+        return F.coalesce(_number(text), _number(text.try_cast("decimal(38,12)").cast("string")), text)  # the second reads exponents
+    return F.coalesce(value.try_cast(kind).cast("string"), text)
 
 
 def dump_store_diff(lines: DataFrame, live: Mapping[str, DataFrame]) -> DataFrame:

@@ -23,20 +23,20 @@ DUMP_SCHEMAS = {
 }
 
 
-def restore_tables(lines: DataFrame, blk: DataFrame | None = None) -> dict[str, DataFrame]:
+def restore_tables(lines: DataFrame, blk: DataFrame | None = None, rows: DataFrame | None = None) -> dict[str, DataFrame]:
     """Typed tables of every dump file, keyed by table; ``dump_file`` says which database a row is in.
 
     The decoded rows are pinned once: every table, and every reference
-    check between them, reads them again.
+    check between them, reads them again.  ``rows`` may pass pinned ones.
     """
-    rows = pin(dump.dump_import(lines, blk))
+    rows = pin(dump.dump_import(lines, blk)) if rows is None else rows
     return {name: dump.typed_table(rows, name, schema) for name, schema in DUMP_SCHEMAS.items()}
 
 
-def write_restored(lines: DataFrame, target: str, blk: DataFrame | None = None) -> dict[str, DataFrame]:
+def write_restored(lines: DataFrame, target: str, blk: DataFrame | None = None, rows: DataFrame | None = None) -> dict[str, DataFrame]:
     """Write each dump's typed tables (partitioned by dump file) and counters; read the tables back."""
     spark = lines.sparkSession
-    tables = restore_tables(lines, blk)
+    tables = restore_tables(lines, blk, rows)
     out = {}
     for name, df in tables.items():
         df.hint("rebalance", "dump_file").write.partitionBy("dump_file").parquet(f"{target}/{name}")

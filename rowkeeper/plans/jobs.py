@@ -434,12 +434,14 @@ def load_staff_without_ids_job(spark: SparkSession, data_dir: str, counter: int
 
 
 def assign_serial_job(spark: SparkSession, data_dir: str, counter: int = 1000) -> DataFrame:
-    """Employees numbered from ``counter + 1`` by batch, id, names and department."""
+    """Employees numbered from ``counter + 1`` by batch, id, names and department; the new counter is written beside them."""
     from rowkeeper.operators.serial import assign_serial
 
     order = ["batch_id", "employee_id", "first_name", "last_name", "department_id"]
-    numbered, _ = assign_serial(_batch(spark, data_dir, "employees"), order, counter)
-    return numbered.select("new_id", "employee_id", "first_name", "last_name", "department_id", "batch_id")
+    numbered, last = assign_serial(_batch(spark, data_dir, "employees"), order, counter)
+    numbered = numbered.select("new_id", "employee_id", "first_name", "last_name", "department_id", "batch_id")
+    counters = spark.createDataFrame([("employees", last)], "table_name string, counter bigint")
+    return _write_tables(spark, "numbered", {"employees": numbered, "counters": counters})["employees"]
 
 
 # --- plain-text dumps ------------------------------------------------------------------
@@ -449,10 +451,18 @@ def _dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dump_import_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Data rows of every COPY block of every dump, decoded, keyed by file, table and line."""
+    """Data rows of every COPY block of every dump, decoded, keyed by file, table and line.
+
+    The typed tables of each dump and its id counters are written too.
+    """
+    from rowkeeper.plans.dumps import write_restored
+    from rowkeeper.session import new_work_dir, pin
     from rowkeeper.sources import dump
 
-    return dump.dump_import(_dump_lines(spark, data_dir))
+    lines = _dump_lines(spark, data_dir)
+    rows = pin(dump.dump_import(lines))
+    write_restored(lines, new_work_dir(spark, "dump-import"), rows=rows)
+    return rows
 
 
 def dump_counters_job(spark: SparkSession, data_dir: str) -> DataFrame:

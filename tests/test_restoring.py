@@ -1,5 +1,6 @@
 """Restored, merged and numbered databases against plain-Python models."""
 
+import glob
 import os
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from rowkeeper.operators import load as L
 from rowkeeper.plans import jobs, restoring
 from rowkeeper.plans.loading import incremental_load, load_staff_without_ids, load_without_ids
+from rowkeeper.session import checkpoint_root
 from rowkeeper.sources import snapshot
 from rowkeeper.sources.store import BatchStore
 from rowkeeper.sources.tables import read_table
@@ -135,3 +137,18 @@ def test_a_dump_with_a_violation_stays_out_whole(spark, tmp_path):
     store = BatchStore(spark, str(tmp_path))
     assert sorted(r["department_name"] for r in store.read("departments").collect()) == ["Only a", "Only ccc", "Sales"]
     assert store.state().counters == {"departments": 3, "employees": 4}
+
+
+def _written(spark, pattern):
+    """The newest folder that a job left in the shared work folder."""
+    return max(glob.glob(f"{checkpoint_root(spark)}/rowkeeper/{pattern}"), key=os.path.getmtime)
+
+
+def test_jobs_write_counters_and_typed_tables(spark, folder):
+    n = jobs.assign_serial_job(spark, folder).count()
+    assert spark.read.parquet(_written(spark, "numbered-*") + "/counters").collect()[0]["counter"] == 1000 + n
+    rows = jobs.dump_import_job(spark, folder)
+    target = _written(spark, "dump-import-*")
+    for table in ("departments", "employees", "salaries"):
+        assert spark.read.parquet(f"{target}/{table}").count() == rows.where(F.col("table_name") == table).count()
+    assert spark.read.parquet(f"{target}/_counters").count() == jobs.dump_counters_job(spark, folder).count()

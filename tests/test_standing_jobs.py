@@ -43,13 +43,13 @@ def test_dump_compared_with_live_tables(spark):
     text = [
         "COPY public.departments (department_name, department_id) FROM stdin;", "Sales\t1", "Ops \t2", "\\N\t3", "\\.",
         "COPY public.employees (employee_id, first_name, last_name, department_id) FROM stdin;", "1\tA\tB\t\\N", "x\tA\tB\t1", "\\.",
-        "COPY public.salaries (employee_id, salary) FROM stdin;", "1\t70000", "2\t70000.001", "\\N\t5", "\\.",
+        "COPY public.salaries (employee_id, salary) FROM stdin;", "1\t70000", "2\t70000.0000000000001", "\\N\t5", "3\t070000.000", "4\t7e4", "\\.",
     ]
     lines = spark.createDataFrame([("d", i + 1, t) for i, t in enumerate(text)], "dump_file string, line_no bigint, line string")
     live = {
         "departments": spark.createDataFrame([("d", 1, "Sales"), ("d", 2, "Ops"), ("d", 3, None), ("e", 1, "Sales")], "dump_file string, department_id bigint, department_name string"),
         "employees": spark.createDataFrame([("d", 1, "A", "B", None), ("d", 4, "A", "B", 1)], "dump_file string, employee_id bigint, first_name string, last_name string, department_id bigint"),
-        "salaries": spark.sql("select 'd' dump_file, id employee_id, 70000.00bd salary from range(1, 3)"),
+        "salaries": spark.sql("select 'd' dump_file, id employee_id, 70000.00bd salary from range(1, 5)"),
     }
     assert sorted(_rows(backup_check.dump_store_diff(lines, live)), key=str) == sorted([
         ("d", "departments", "2", "changed"), ("e", "departments", "1", "live_only"), ("d", "employees", "x", "dump_only"),
