@@ -7,7 +7,7 @@ occurrence after the first gives up the lines it covers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowkeeper.llm.tables import SPACES, WORD, read, stored
@@ -55,9 +55,13 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
         .groupBy("_id", "_hash")
         .agg(F.array_distinct(F.flatten(F.collect_list(F.array(*[f"at{k}" for k in range(LINES)])))).alias("removed_lines"))
     )
-    all_lines = F.split(F.col(text_column), "\n", -1)
-    left = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("removed_lines"))
-    kept = F.array_join(F.transform(left, lambda at: F.get(all_lines, at)), "\n")
+
+    def without_removed(all_lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("removed_lines"))
+        return F.array_join(F.transform(left, lambda at: F.get(all_lines, at)), "\n")
+
+    # The lines are an argument, so that the text is split once and not for each line.
+    kept = F.transform(F.array(F.split(F.col(text_column), "\n", -1)), without_removed)[0]
     names = [F.col(c) if c != text_column else F.when(F.col("removed_lines").isNull(), F.col(c)).otherwise(kept).alias(c) for c in docs.columns]
     return (
         docs.withColumn("_hash", F.xxhash64(text_column))

@@ -77,7 +77,7 @@ def mix(docs: DataFrame, **options) -> DataFrame:
     key = options.get("id_column", "doc_id")
     copies = plan_mix(docs, **options).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).filter("_copies > 0")
     again = F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")
-    return docs.join(copies, F.col(key).eqNullSafe(F.col("_id"))).select(*docs.columns, again).drop("_copy")
+    return docs.join(copies, F.col(key).eqNullSafe(F.col("_id"))).select(again, *docs.columns).drop("_copy")
 
 
 def mixed_documents(spark, folder: str) -> DataFrame:

@@ -32,7 +32,7 @@ from rowkeeper.llm.words import LOWER, blocks, find_words, hash_runs, hash_words
 #: Words of a shingle, and the least similarity in hundredths.
 SHINGLE, PERCENT = 5, 80
 #: Counters of the table that estimates how many texts have a shingle; its size is fixed.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 22
 #: 64-bit words of a parity sketch.
 SKETCH = 16
 

@@ -18,6 +18,8 @@ from rowkeeper.llm.tables import SPACES, WORD, read, whole_text
 
 #: Hash buckets for words and word pairs together.
 BINS = 1 << 14
+#: Bits of the table that tells which ids may be trusted; of fixed size, and only there to save a shuffle.
+ID_BITS = 1 << 20
 #: Texts whose mean log ratio is below this are dropped.
 LEAST_SCORE = -0.04
 #: Standard errors that a log ratio must exceed to count, and how much more than their words'
@@ -31,11 +33,9 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, SPACES), "")
 
 
-def bins_of(words: Column) -> Column:
-    """The bucket of every word and of every pair of neighbouring words."""
-    one = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BINS)).cast("int"))
-    two = F.transform(words, lambda w, i: F.pmod(F.xxhash64(w, F.get(words, i + 1)), F.lit(BINS)).cast("int"))
-    return F.concat(one, F.slice(two, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))))
+def bin_of(*words: Column) -> Column:
+    """The bucket of a word, or of a pair of neighbouring words."""
+    return F.pmod(F.xxhash64(*words), F.lit(BINS)).cast("int")
 
 
 def with_repeat_words(rows: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def with_repeat_words(rows: DataFrame) -> DataFrame:
         lambda k: k.isNotNull(),
     )
     position = lambda k: F.get("_windows", k).bitwiseAND(shift("shiftleft", F.lit(1).cast("long")) - 1).cast("int")
-    three = lambda p: F.slice("words", p + 1, F.lit(3))
+    three = lambda p: F.array(*[F.get("words", p + k) for k in range(3)])  # slice would copy all words for each window
     pairs = F.filter(F.transform(met, lambda k: F.array(position(k), position(k + 1))), lambda p: three(p[0]) == three(p[1]))
     rows = rows.withColumn("_again", F.array_distinct(F.flatten(pairs)))
     covered = F.flatten(F.transform("_again", lambda p: F.array(p, p + 1, p + 2)))
@@ -95,18 +95,42 @@ def log_ratios(raw: list[int], good: list[int], squares: float) -> list[float]:
     return ratios
 
 
+def id_bits(ids: DataFrame) -> Column:
+    """An array of longs in which bit number id_bit(id) is set for each id in the column _trusted."""
+    bit = id_bit(F.col("_trusted"))
+    found = ids.groupBy(F.floor(bit / 64).cast("int").alias("at")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))).alias("bits"))
+    table = [0] * (ID_BITS // 64)
+    for r in found.collect():
+        table[r["at"]] = r["bits"]
+    return F.split(F.lit(",".join(map(str, table))), ",").cast("array<long>")
+
+
+def id_bit(value: Column) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(ID_BITS))
+
+
 def bin_weights(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> list[float]:
     """The log_ratios of all buckets, counted over all rows of docs.
 
-    trusted has the ids of the trusted texts. The result has BINS numbers at any size.
+    trusted has the ids of the trusted texts. The result has BINS numbers at any size. Only
+    texts whose id may be trusted, by a table of ID_BITS bits, are shuffled to meet the ids.
     """
-    ids = trusted.select(F.col(id_column).alias("_trusted")).distinct()
-    whole = F.lit(BINS)  # stands once in each text and brings its size
+    ids = trusted.select(F.col(id_column).alias("_trusted")).filter("_trusted is not null").distinct()
+    bit = id_bit(F.col("_id"))
+    may = F.coalesce(F.getbit(F.get(id_bits(ids), F.floor(bit / 64).cast("int")), (bit % 64).cast("int")) == 1, F.lit(False)) & F.col("_id").isNotNull()
+    texts = docs.select(F.col(id_column).alias("_id"), whole_text(text_column).alias("_text"))
+    met = texts.filter(may).join(ids.hint("merge"), F.col("_id") == F.col("_trusted"), "left")
+    marked = met.select(F.col("_trusted").isNotNull().cast("long").alias("good"), "_text").union(texts.filter(~may).select(F.lit(0).cast("long"), "_text"))
+    whole = F.lit(BINS)  # stands once in each text with a word and brings its size
+    # Each word becomes a row with the word after it, so that hashing and counting are compiled; a lambda over arrays isn't.
+    words, first, second = F.col("words"), F.col("pair.one"), F.col("pair.two")
+    neighbours = F.arrays_zip(words.alias("one"), F.slice(words, F.lit(2), F.size(words)).alias("two"))
+    bins = F.array(bin_of(first), F.when(second.isNotNull(), bin_of(first, second)), F.when(F.col("at") == 0, whole))
     counts = (
-        docs.select(F.col(id_column).alias("_id"), whole_text(text_column).alias("_text"))
-        .join(ids, F.col("_id") == F.col("_trusted"), "left")
-        .select(F.col("_trusted").isNotNull().cast("long").alias("good"), words_of(F.col("_text")).alias("words"))
-        .select("good", (2 * F.size("words") - 1).cast("double").alias("size"), F.explode(F.concat(bins_of(F.col("words")), F.array(whole))).alias("bin"))
+        marked.select("good", words_of(F.col("_text")).alias("words"))
+        .select("good", (2 * F.size("words") - 1).cast("double").alias("size"), F.posexplode(neighbours).alias("at", "pair"))
+        .select("good", "size", F.explode(bins).alias("bin"))
+        .filter("bin is not null")
         .groupBy("bin")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("good").alias("good"), F.sum(F.when(F.col("bin") == whole, F.col("good") * F.col("size") ** 2)).alias("squares"))
         .collect()
@@ -130,7 +154,7 @@ def judge(docs: DataFrame, trusted: DataFrame, id_column: str = "doc_id", text_c
     """
     weights = bin_weights(docs, trusted, id_column, text_column)
     table = F.split(F.lit(",".join(f"{w:.5f}" for w in weights)), ",").cast("array<double>")
-    weight = lambda *words: F.get(table, F.pmod(F.xxhash64(*words), F.lit(BINS)).cast("int"))
+    weight = lambda *words: F.get(table, bin_of(*words))
     following = lambda i: F.get("words", i + 1)
     ratios = F.transform("words", lambda w, i: weight(w) + F.when(following(i).isNull(), 0.0).otherwise(weight(w, following(i))))
     score = F.aggregate(ratios, F.lit(0.0), lambda total, ratio: total + ratio) / F.greatest(2 * F.col("n_words") - 1, F.lit(1))
