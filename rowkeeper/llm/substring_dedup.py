@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowkeeper.llm.membership import left_join_few
 from rowkeeper.llm.tables import read, stored
 from rowkeeper.llm.words import blocks, find_words, hash_runs, hash_spans, hash_words
 
@@ -87,10 +88,10 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
                 columns = [batch.column(0).take(pa.array(text[may])), *[pa.array(x[may].view(np.int64)) for x in (anchor, path, start, n)], lists]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "anchor", "path", "start", "n_edges", "edges"])
 
-    found = stored(texts.mapInArrow(paths, f"id {kind}, anchor long, path long, start long, n_edges long, edges array<long>"), "paths")
+    found = stored(texts.mapInArrow(paths, f"id {kind}, anchor long, path long, start long, n_edges long, edges array<long>"), "paths", compression="zstd")
     place = F.struct("id", "start")
     compact = stored(
-        found.groupBy("anchor", "path").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.first("edges", ignorenulls=True).alias("edges")), "compact-paths"
+        found.groupBy("anchor", "path").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"), F.first("edges", ignorenulls=True).alias("edges")), "compact-paths", compression="zstd"
     )
     later = (
         found.select("id", "start", "anchor", "path", "n_edges")
@@ -114,7 +115,8 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     that repeat both id and text are one text. Other columns of docs aren't read.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    spans = repeated_spans(texts.filter("id is not null")).groupBy(F.col("id").alias("of")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = repeated_spans(texts.filter("id is not null")).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = stored(spans.select("id", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends")), "repeated-spans", compression="zstd")
     kind = texts.schema["id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,8 +136,7 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
                 columns = [batch.column(0).slice(at, len(n)), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "text"])
 
-    joined = texts.join(spans, F.col("id") == F.col("of"), "left").select("id", "text", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
-    return joined.mapInArrow(cut, f"doc_id {kind}, n_words long, n_removed long, text string")
+    return left_join_few(texts, spans, "id").mapInArrow(cut, f"doc_id {kind}, n_words long, n_removed long, text string")
 
 
 def documents_without_repeated_passages(spark, folder: str) -> DataFrame:
