@@ -425,6 +425,19 @@ def restore_and_continue_load_job(spark: SparkSession, data_dir: str) -> DataFra
     return paid_staff(restore_and_continue(spark, staff_tables(spark, data_dir), new_work_dir(spark, "recovery")))
 
 
+def withdraw_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changes in the loaded database when the second batch of staff is taken back."""
+    from rowkeeper.plans.loading import incremental_load, withdraw_batch
+    from rowkeeper.session import new_work_dir
+
+    batches = staff_tables(spark, data_dir)
+    _, store = incremental_load(spark, batches, new_work_dir(spark, "store"))
+    ids = sorted(r["batch_id"] for r in batches["employees"].select("batch_id").distinct().collect())
+    if len(ids) < 2:
+        return spark.createDataFrame([], "table_name string, key bigint, change string")
+    return withdraw_batch(store, batches, ids[1])
+
+
 def load_staff_without_ids_job(spark: SparkSession, data_dir: str, counter: int = 1000) -> DataFrame:
     """Staff batches stored under new ids that follow ``counter``, with each row's place in its batch."""
     from rowkeeper.plans.loading import load_staff_without_ids

@@ -86,3 +86,31 @@ def load_staff_without_ids(spark: SparkSession, departments: DataFrame, employee
     store.commit({"departments": known.added}, {"departments": known.decisions.collect()})
     staff = L.load_employees(spark, employees, known, L.PARENTS_FIRST, ids=False)
     return load_without_ids(store, "employees", staff, ["employee_id", "first_name", "last_name", "department_id"], counter)
+
+
+def withdraw_batch(store: BatchStore, batches: Mapping[str, DataFrame], batch_id: int) -> DataFrame:
+    """Take a batch back, so that the store ends as if no row of it had ever come.
+
+    Batches before it stay as they are.  Later ones are judged anew, as they
+    may have failed or passed because of it.  Readers see all of this as one
+    version.  Returns (table_name, key, change) for every row that differs.
+    """
+    before = store.state().version
+    kept = store.before(batch_id)
+    later = {n: df.where(F.col("batch_id") > batch_id) for n, df in batches.items()}
+    tables = L.load_database(store.spark, later, L.INTERLEAVED, drop_orphans=True, prior=store.rows_of(kept)).tables()
+    store.replace(kept, {n: t.added for n, t in tables.items()}, {n: t.decisions.collect() for n, t in tables.items()})
+    return version_changes(store, before, store.state().version)
+
+
+def version_changes(store: BatchStore, old: int, new: int) -> DataFrame:
+    """(table_name, key, change) for every key whose row differs between two versions: removed, added or changed."""
+    earlier, later, out = store.tables(old), store.tables(new), None
+    for name, spec in store.specs.items():
+        row = F.struct(*spec.columns)
+        sides = [t[name].select(F.col(spec.key).cast("bigint").alias("key"), row.alias(side)) for t, side in ((earlier, "was"), (later, "now"))]
+        both = sides[0].join(sides[1], "key", "full").where(~F.col("was").eqNullSafe(F.col("now")))
+        change = F.when(F.col("now").isNull(), "removed").when(F.col("was").isNull(), "added").otherwise("changed")
+        part = both.select(F.lit(name).alias("table_name"), "key", change.alias("change"))
+        out = part if out is None else out.unionByName(part)
+    return out

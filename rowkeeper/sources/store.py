@@ -124,12 +124,18 @@ class BatchStore:
         rows = {t: self._write(tables[t].select(*spec.columns, F.lit(None).cast("bigint").alias("batch_id")), t) for t, spec in self.specs.items()}
         self._log(state, {"restored": rows, "counters": {t: n for t, n in counters.items() if n is not None}})
 
-    def replace(self, added: Mapping[str, DataFrame], decisions: Mapping[str, Iterable[Mapping]]) -> None:
-        """Put other batches in the place of all stored ones, as one version. Restored rows, counters and held rows stay."""
+    def before(self, batch_id: int) -> State:
+        """The latest state without the batches from ``batch_id`` on."""
         state = self.state()
-        batches = self._additions(added, decisions, State())
-        state.batches = {t: {str(b): infos[t] for b, infos in batches.items() if t in infos} for t in self.specs}
-        self._log(state, {}, whole=True)
+        state.batches = {t: {b: info for b, info in batches.items() if int(b) < batch_id} for t, batches in state.batches.items()}
+        return state
+
+    def replace(self, kept: State, added: Mapping[str, DataFrame], decisions: Mapping[str, Iterable[Mapping]]) -> None:
+        """Go on from ``kept`` with other batches than those that followed it, as one version."""
+        for b, infos in self._additions(added, decisions, kept).items():
+            for table, info in infos.items():
+                kept.batches.setdefault(table, {})[str(b)] = info
+        self._log(kept, {}, whole=True)
 
     def hold(self, rows: DataFrame, stream: str, epoch: int, announced: str) -> None:
         """Keep rows of batches that may not be complete yet. A micro-batch that comes again is left out.
@@ -171,7 +177,11 @@ class BatchStore:
         return {t: rows.select(*self.specs[t].columns) for t, rows in self.tables_with_batch(version).items()}
 
     def tables_with_batch(self, version: int | None = None) -> dict[str, DataFrame]:
-        state = self.state(version)
+        """All tables of one version, with the batch that added each row."""
+        return self.rows_of(self.state(version))
+
+    def rows_of(self, state: State) -> dict[str, DataFrame]:
+        """The rows that a state names, with the batch that added each."""
         out = {}
         for table, spec in self.specs.items():
             schema = T.StructType([*spec.schema.fields, T.StructField("batch_id", T.LongType())])

@@ -162,6 +162,40 @@ def test_readers_get_all_tables_of_one_version(spark, case, tmp_path):
             assert_same_bag(rows.collect(), [tuple(r.values()) for r in stored[name]], f"{name} at {n}")
 
 
+def test_a_withdrawn_batch_leaves_no_trace(spark, case):
+    folder, tables, raw = case
+    names = ("departments", "employees", "salaries")
+    second = sorted({r["batch_id"] for r in raw["employees"]})[1]
+    whole, without = (simulate(*[[r for r in raw[t] if r["batch_id"] != gone] for t in names])[0] for gone in (None, second))
+    want = []
+    for t in names:
+        old, new = ({next(iter(r.values())): r for r in stored[t]} for stored in (whole, without))
+        for k in old.keys() | new.keys():
+            if old.get(k) != new.get(k):
+                want.append((t, k, "removed" if k not in new else "added" if k not in old else "changed"))
+    assert_same_bag(jobs.withdraw_batch_job(spark, folder).collect(), want)
+
+
+def test_withdrawing_lets_later_batches_in(spark, tmp_path):
+    from rowkeeper.plans.loading import withdraw_batch
+    from rowkeeper.spec import BATCH_SCHEMAS
+
+    # Made-up batches: 2 takes the id that 3 brings again, and 4 pays an employee of 2.
+    rows = {
+        "departments": [(1, "A", 1)],
+        "employees": [(1, "Ann", "Lee", 1, 1), (2, "Bo", "Ray", 1, 2), (5, "Ed", "Orr", 1, 2), (2, "Cy", "Day", 1, 3)],
+        "salaries": [(1, Decimal("5.000"), 1), (5, Decimal("7.000"), 4)],
+    }
+    tables = {n: spark.createDataFrame(r, BATCH_SCHEMAS[n]) for n, r in rows.items()}
+    _, store = incremental_load(spark, tables, str(tmp_path))
+    version = store.state().version
+    changes = withdraw_batch(store, tables, 2)
+    assert sorted(map(tuple, changes.collect())) == [("employees", 2, "changed"), ("employees", 5, "removed"), ("salaries", 5, "removed")]
+    assert sorted(r["first_name"] for r in store.read("employees").collect()) == ["Ann", "Cy"]
+    assert sorted(r["first_name"] for r in store.read("employees", version).collect()) == ["Ann", "Bo", "Ed"]
+    assert store.state().version == version + 1
+
+
 def test_long_logs_are_summed_up(spark, tmp_path, monkeypatch):
     from rowkeeper.sources import store as S
     from rowkeeper.spec import BATCH_SCHEMAS
