@@ -31,9 +31,11 @@ def repeated(df: DataFrame, cols: Sequence[str], flag: str) -> DataFrame:
         .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where("_n > 1")
-        .select(*cols, F.lit(True).alias(flag))
+        .select(*cols, F.lit(0).alias("_deal"), F.lit(True).alias(flag))
     )
-    return df.join(keys, list(cols), "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    # Rows without a value match nothing, but would all meet in one task; their other columns deal them out.
+    deal = F.when(F.col(cols[-1]).isNull(), F.pmod(F.hash(*df.columns), F.lit(1 << 20))).otherwise(0)
+    return df.withColumn("_deal", deal).join(keys, [*cols, "_deal"], "left").drop("_deal").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
 def missing_reference(df: DataFrame, group: Sequence[str], column: str, parent_keys: DataFrame, parent_column: str, flag: str) -> DataFrame:
