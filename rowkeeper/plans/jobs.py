@@ -438,6 +438,15 @@ def withdraw_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return withdraw_batch(store, batches, ids[1])
 
 
+def load_valid_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a load judging each row by itself keeps out, with the rules they broke; all others are stored."""
+    from rowkeeper.plans.row_loading import load_valid_rows
+    from rowkeeper.session import new_work_dir
+
+    work = new_work_dir(spark, "valid-rows")
+    return load_valid_rows(spark, staff_tables(spark, data_dir), f"{work}/store", f"{work}/set-aside")
+
+
 def load_staff_without_ids_job(spark: SparkSession, data_dir: str, counter: int = 1000) -> DataFrame:
     """Staff batches stored under new ids that follow ``counter``, with each row's place in its batch."""
     from rowkeeper.plans.loading import load_staff_without_ids
@@ -457,6 +466,13 @@ def assign_serial_job(spark: SparkSession, data_dir: str, counter: int = 1000) -
     return _write_tables(spark, "numbered", {"employees": numbered, "counters": counters})["employees"]
 
 
+def rounding_errors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calculator answers that are off by rounding, with the right ones."""
+    from rowkeeper.functions.rounding import rounding_errors
+
+    return rounding_errors(_requests(spark, data_dir))
+
+
 # --- plain-text dumps ------------------------------------------------------------------
 
 def _dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -533,6 +549,14 @@ def merge_dumps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged
 
 
+def pseudonymize_dumps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All dumps with invented staff names, so that they can be shared; each is also written as text."""
+    from rowkeeper.plans.pseudonyms import pseudonymize_dumps
+    from rowkeeper.session import new_work_dir
+
+    return pseudonymize_dumps(_dump_lines(spark, data_dir), f"{new_work_dir(spark, 'shared-dumps')}/dumps")
+
+
 def report_bundle_job(spark: SparkSession, data_dir: str, name: str = STORE_FLOOR) -> DataFrame:
     """The three reports for one department, each saved as the current version in its own folder."""
     from rowkeeper.session import new_work_dir
