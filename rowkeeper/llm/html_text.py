@@ -1,15 +1,21 @@
 """Main text of web pages, by two passes over their blocks.
 
-The first pass decides on blocks by what encloses them, by their share of link text, their
-length and their share of stop words. Blocks too short or too odd to tell stay open; the
-second pass gives each the verdict of its nearest decided neighbour.
+The first pass decides on blocks by their share of stop words, their length and their share
+of link text. Blocks too short or too odd to tell stay open; the second pass gives each the
+verdict of its nearest decided neighbour.
+
+Elements and class names are hints. They take parts beside the article out, unless such a
+part turns out to hold the article, and an article element bounds the text only if it has
+most of it.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,44 +45,65 @@ MAIN = frozenset("article main".split())
 #: Elements inside a block's text; all others end it.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in class, id or role that name parts beside the article.
+#: Words in a class, id or role that name parts beside the article, and first words that say what a part has, not what it is.
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav\w*|newsletter|notices?|"
     r"pagination|popup|promo\w*|related|repl(?:y|ies)|shar(?:e|ing)|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.I,
 )
+HAS_NAMES = re.compile(r"(?:^|(?<=\s))(?:with|without|has|no|is|show|hide)[_-]\S*", re.I)
+NAMES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav\w*|newsletter|notices?|"
+    r"pagination|popup|promo\w*|related|repl(?:y|ies)|shar(?:e|ing)|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
+    re.I,
+)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 #: A comment, declaration or tag; one that the page's end cuts off counts too.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)""", re.S)
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 LETTERS = re.compile(r"[^\W\d_]+")
 
-#: A block with more of its characters in links is no main text; with fewer words than LONG and few stop words it stays open.
+#: A block with more of its characters in links is no main text; with fewer words than LONG or few stop words it stays open.
 MOST_LINKS, LONG, STOP_SHARE = 0.5, 10, 0.1
 
 
-def page_blocks(page: str) -> list[tuple[str, float, str]]:
-    """(text, share of characters in links, part) for each block in page order; part is main, aside or empty."""
-    blocks: list[tuple[str, float, str]] = []
-    open_: list[tuple[str, str]] = []  # element and the part it stands in
+class Part(NamedTuple):
+    """Where a block stands: the elements around it that seem to be beside the article, from the outermost, and what they hold."""
+
+    unseen: bool = False
+    beside: tuple[int, ...] = ()  # by place of their tag in the page
+    main: bool = False  # inside an article or main element
+    doubtful: frozenset[int] = frozenset()  # of beside, those that may hold the article all the same
+
+
+class Block(NamedTuple):
+    text: str
+    links: float  # share of its characters in links
+    part: Part
+
+
+def page_blocks(page: str) -> list[Block]:
+    """The blocks of text that a page shows, in page order."""
+    blocks: list[Block] = []
+    open_: list[tuple[str, Part]] = []  # element and the part it makes
     text: list[str] = []
     linked = [0, 0]  # open links, and their characters in this block
     unclosed: set[str] = set()  # unseen elements without an end tag in the rest of the page
 
-    def part() -> str:
-        return open_[-1][1] if open_ else ""
+    def part() -> Part:
+        return open_[-1][1] if open_ else Part()
 
     def end_block() -> None:
         whole = SPACE.sub(" ", "".join(text)).strip(" ")
-        if whole and part() != "unseen":
-            blocks.append((whole, min(1.0, linked[1] / len(whole)), part()))
+        if whole and not part().unseen:
+            blocks.append(Block(whole, min(1.0, linked[1] / len(whole)), part()))
         text.clear()
         linked[1] = 0
 
     def add(raw: str) -> None:
         if open_ and open_[-1][0] == "head" and raw.strip():
             open_.pop()
-        if raw and part() != "unseen":
+        if raw and not part().unseen:
             said = html.unescape(raw)
             text.append(said)
             linked[1] += len(said) * (linked[0] > 0)
@@ -91,18 +118,18 @@ def page_blocks(page: str) -> list[tuple[str, float, str]]:
         if not closing:
             if open_ and open_[-1][0] == "head" and name not in IN_HEAD:
                 open_.pop()
-            drawn = [e for e, _ in open_ if e in ("svg", "foreignobject")] if part() == "unseen" else []
+            drawn = [e for e, _ in open_ if e in ("svg", "foreignobject")] if part().unseen else []
             if attributes.endswith("/") and (name == "svg" or drawn):
                 continue
-            if name in FLOW and part() == "unseen" and drawn[-1:] != ["foreignobject"]:
-                while part() == "unseen":
+            if name in FLOW and part().unseen and drawn[-1:] != ["foreignobject"]:
+                while part().unseen:
                     open_.pop()
         if name == "br":
             text.append(" ")
         if name == "a":
             linked[0] = 0 if closing else 1
         names = " ".join(x.strip("\"'") for x in NAMES.findall(attributes)) if not closing else ""
-        beside = bool(names and ASIDE_NAMES.search(names))
+        beside = bool(names and name not in ("html", "body") and ASIDE_NAMES.search(HAS_NAMES.sub("", names)))
         if name in INLINE and not beside and not (closing and any(e == name for e, _ in open_)):
             continue
         end_block()
@@ -118,53 +145,66 @@ def page_blocks(page: str) -> list[tuple[str, float, str]]:
                 at = len(page)
             else:
                 unclosed.add(name)
-                open_.append((name, "unseen"))
+                open_.append((name, Part(unseen=True)))
         elif name not in VOID:
             if name == "p" and open_ and open_[-1][0] == "p":
                 open_.pop()
             here = part()
-            if here == "unseen":
-                pass
-            elif beside or name in ASIDE and not (name == "header" and here == "main"):
-                here = "aside"
-            elif name in MAIN and here != "aside":
-                here = "main"
+            if not here.unseen:
+                if name in MAIN and not beside:
+                    here = here._replace(main=True, doubtful=frozenset(here.beside))
+                elif beside or name in ASIDE and not (name == "header" and here.main):
+                    doubtful = here.doubtful | {at} if name == "form" or name in MAIN else here.doubtful
+                    here = here._replace(beside=(*here.beside, at), doubtful=doubtful)
             open_.append((name, here))
     add(page[at:])
     end_block()
     return blocks
 
 
+def is_prose(block: Block) -> bool | None:
+    """The first pass: True for main text, False for links, None where the block alone can't tell."""
+    words = LETTERS.findall(block.text.lower())
+    if block.links > MOST_LINKS:
+        return None if block.part.main else False
+    return True if len(words) >= LONG and sum(w in STOP_WORDS for w in words) >= STOP_SHARE * len(words) else None
+
+
+def candidates(blocks: list[Block], verdicts: list[bool | None]) -> list[int]:
+    """The places of the blocks that aren't beside the article.
+
+    A part that seemed to be beside it, but may hold it and has more prose than all that is left, counts as left too.
+    """
+    size = [len(b.text) if v else 0 for b, v in zip(blocks, verdicts, strict=True)]
+    cleared: set[int] = set()
+    while True:
+        around = [next((e for e in b.part.beside if e not in cleared), None) for b in blocks]
+        left = [i for i, e in enumerate(around) if e is None]
+        held: Counter[int] = Counter()
+        for i, e in enumerate(around):
+            if e in blocks[i].part.doubtful:
+                held[e] += size[i]
+        most = max(held, key=held.__getitem__, default=None)
+        if most is None or held[most] <= sum(size[i] for i in left):
+            break
+        cleared.add(most)
+    main = [i for i in left if blocks[i].part.main]
+    return main if main and 2 * sum(size[i] for i in main) >= sum(size[i] for i in left) else left
+
+
 def main_text(page: str | None) -> str:
-    """The main text's blocks, joined by an empty line."""
+    """The main text's blocks, joined by an empty line. Without a decided block, all that may be main text is."""
     blocks = page_blocks(page or "")
-    has_main = any(part == "main" for *_, part in blocks)
-    verdicts: list[bool | None] = []
-    for text, links, part in blocks:
-        words = LETTERS.findall(text.lower())
-        stops = sum(w in STOP_WORDS for w in words)
-        if part == "aside" or has_main and part != "main" or links > MOST_LINKS and part != "main":
-            verdicts.append(False)
-        elif len(words) >= LONG and stops >= STOP_SHARE * len(words):
-            verdicts.append(True)
-        elif len(words) >= LONG and part != "main":
-            verdicts.append(False)
-        else:
-            verdicts.append(None)
-    decided = [i for i, v in enumerate(verdicts) if v is not None]
+    verdicts = [is_prose(b) for b in blocks]
+    places = candidates(blocks, verdicts)
+    decided = [n for n, i in enumerate(places) if verdicts[i] is not None]
     kept, after = [], 0
-    for i, (text, _, part) in enumerate(blocks):
-        while after < len(decided) and decided[after] < i:
+    for n, i in enumerate(places):
+        while after < len(decided) and decided[after] < n:
             after += 1
         near = decided[max(0, after - 1) : after + 1]
-        if verdicts[i] is None and part == "main":  # the article itself bounds what can be a neighbour
-            keep = True
-        elif verdicts[i] is None:
-            keep = bool(near) and bool(verdicts[min(near, key=lambda j: (abs(j - i), not verdicts[j]))])
-        else:
-            keep = bool(verdicts[i])
-        if keep:
-            kept.append(text)
+        if not near or verdicts[places[min(near, key=lambda m: (abs(m - n), not verdicts[places[m]]))]]:
+            kept.append(blocks[i].text)
     return "\n\n".join(kept)
 
 

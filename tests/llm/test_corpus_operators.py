@@ -243,6 +243,45 @@ def test_text_after_unseen_elements_without_an_end_tag(before):
     assert html_text.main_text(f"<p>{said}</p><script>{before}<p>{said}</p>") == said
 
 
+STORY = "The story of a man who was in the town and saw that it is good for all."
+ARTICLE = f"<article><h1>Title</h1><p>{STORY}</p><p>Short.</p></article>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='page with-sidebar'><nav>Home</nav>{0}{1}",
+        "<html class=no-banner><body class=no-comments>{0}{1}",
+        "<div class='content has-sidebar'>{0}</div>{1}",
+        "<div class='sidebar-left layout'>{0}</div>",
+        "<form><nav>Home</nav>{0}<input></form>",
+        "<div class=ad>" + STORY[:40] + "</div>{0}<footer>" + STORY + "</footer>",
+    ],
+)
+def test_class_names_and_forms_around_an_article_do_not_hide_it(page):
+    """Made-up pages, with the article in its own element and in a plain one."""
+    comments = f"<div class=comments>{f'<p>{STORY}</p>' * 9}</div>"
+    assert html_text.main_text(page.format(ARTICLE, comments)) == f"Title\n\n{STORY}\n\nShort."
+    if "layout" not in page:  # only the article element tells that the sidebar holds the article
+        assert html_text.main_text(page.format(ARTICLE.replace("article", "div"), comments)) == f"Title\n\n{STORY}\n\nShort."
+
+
+def test_density_decides_where_elements_mislead():
+    """Made-up pages: an article named like a teaser, a teaser as the only article, a list of links, and a language without known stop words."""
+    assert html_text.main_text(ARTICLE.replace("<article", "<article class='post related'")) == f"Title\n\n{STORY}\n\nShort."
+    assert html_text.main_text(f"<article><p>{STORY}</p></article>" + f"<div><p>{STORY}</p></div>" * 3) == "\n\n".join([STORY] * 4)
+    assert html_text.main_text(f"<p>{STORY}</p><p>One.</p><p>Two.</p><p><a href=x>More</a></p><p>Three.</p><p><a href=y>Less</a></p>") == f"{STORY}\n\nOne."
+    russian = "Старый дом стоял на самом краю деревни, и никто не помнил, кто его построил много лет назад."
+    assert html_text.main_text(f"<nav>Дом</nav><p>{russian}</p><p>Да.</p>") == f"{russian}\n\nДа."
+
+
+def test_pages_keep_their_text_without_article_elements(spark, sf_dir):
+    pages = html_text.read(spark, sf_dir, "pages").select("page_id", "html")
+    plain = pages.withColumn("html", F.regexp_replace("html", "<(/?)(article|main)\\b", "<$1div"))
+    assert sorted(html_text.extract_text(pages).collect()) == sorted(html_text.extract_text(plain).collect())
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
 def test_files_inherit_the_nearest_licence(spark):
     rows = [
         ("a/LICENSE", "Released under the MIT License."),
