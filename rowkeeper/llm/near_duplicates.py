@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from rowkeeper.llm.components import components
 from rowkeeper.llm.counters import add_up
+from rowkeeper.llm.membership import left_join_few
 from rowkeeper.llm.tables import read, stored
 from rowkeeper.llm.words import LOWER, blocks, find_words, hash_runs, hash_words, mix
 
@@ -102,25 +103,22 @@ def can_link(n: Column, m: Column, sketch: Column, other: Column) -> Column:
 def verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are alike enough. Ids of pairs are ids of texts(id, text)."""
     pairs = stored(pairs.select("a", "b").distinct(), "candidate-pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-texts")
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("wanted", F.lit(True)), "candidate-ids")
     kind = texts.schema["id"].dataType.simpleString()
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, found in shingle_sets(batch.column(1)):
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(found)), pa.array([s.tobytes() for s in found], pa.binary())], ["id", "shingles"])
-
     def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = (np.frombuffer(z.as_buffer(), np.uint64) for z in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= PERCENT * (len(x) + len(y) - both))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-    found = texts.join(wanted, "id").dropDuplicates(["id"]).select("id", "text").mapInArrow(sets, f"id {kind}, shingles binary")
-    found = stored(found, "candidate-sets")
+            for at in range(0, batch.num_rows, 64):
+                part, keep = batch.slice(at, 64), []
+                sides = ([s for _, sets in shingle_sets(part.column(i)) for s in sets] for i in (2, 3))
+                for x, y in zip(*sides, strict=True):
+                    both = len(np.intersect1d(x, y, assume_unique=True))
+                    keep.append(100 * both >= PERCENT * (len(x) + len(y) - both))
+                yield part.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    # Texts travel, not their shingles: they are shorter and can be compressed.
+    found = left_join_few(texts, wanted, "id").filter("wanted").dropDuplicates(["id"]).select("id", "text")
+    found = stored(found, "candidate-texts", compression="zstd")
     both = pairs.join(found.toDF("a", "x"), "a").join(found.toDF("b", "y"), "b").select("a", "b", "x", "y")
     return stored(both.mapInArrow(alike, f"a {kind}, b {kind}"), "verified-pairs")
 
@@ -141,10 +139,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     members = stored(some.groupBy(*key).agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "set-members")
     groups = some.groupBy("group_key").agg(F.min("id").alias("head"), F.first("prefix").alias("prefix"), (F.min("set_key") < F.max("set_key")).alias("several"))
     same = Window.partitionBy("shingle").orderBy("head")
-    index = groups.select("group_key", "head", "several", F.explode("prefix").alias("shingle")).select(
+    # The index holds nearly all prefix shingles, so its rows are short; the few that are shared get their group's key back.
+    index = groups.select("head", "several", F.explode("prefix").alias("shingle")).select(
         "*", F.first("head").over(same).alias("hub"), F.lag("head", 2).over(same).isNotNull().alias("third"), F.lead("head").over(same).alias("next")
     )
-    shared = stored(index.filter("next is not null or hub <> head").drop("next"), "shared-shingles")
+    names = members.groupBy("group_key").agg(F.min("id").alias("head"))
+    shared = stored(index.filter("next is not null or hub <> head").drop("next").join(names, "head"), "shared-shingles")
 
     heads = members.select("id", "n", "sketch")
     first = (
