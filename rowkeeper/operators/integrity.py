@@ -82,35 +82,44 @@ def check_numeric(df: DataFrame, table: str, key: str, column: str, precision: i
     return _per_column(df, table, "numeric", key, {column: bad})
 
 
+def _dealt(df: DataFrame, column: str) -> DataFrame:
+    """Rows dealt by ``column`` over all shuffle partitions of the session.
+
+    Adaptive execution merges partitions by their compressed size.  Ids
+    compress so well that a merged one can hold many millions of them, all
+    of which a task then has in memory; a given number stays as it is.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
+
+
+def _held_twice(df: DataFrame, column: str) -> DataFrame:
+    """(k, n_rows): non-NULL values of ``column`` held by two or more rows."""
+    values = df.select(F.col(column).alias("k")).where("k is not null")
+    return _dealt(values, "k").groupBy("k").agg(F.count(F.lit(1)).alias("n_rows")).where("n_rows > 1")
+
+
 def check_primary_key(df: DataFrame, table: str, key: str) -> DataFrame:
-    """Key values that are NULL or held by more than one row (partial counts combine map-side)."""
-    counted = df.groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n_rows"))
-    bad = counted.where(F.col("k").isNull() | (F.col("n_rows") > 1))
+    """Key values that are NULL or held by more than one row."""
+    empty = df.where(F.col(key).isNull()).groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n_rows"))
+    bad = _held_twice(df, key).unionByName(empty)
     return _shape(bad.select(F.lit(key).alias("column_name"), F.col("k").alias("key"), "n_rows"), table, "primary_key")
 
 
 def check_unique(df: DataFrame, table: str, column: str) -> DataFrame:
     """Values held by two or more rows, compared exactly; NULLs never collide."""
-    counted = (
-        df.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("k"))
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .where("n_rows > 1")
-    )
-    return _shape(counted.select(F.lit(column).alias("column_name"), F.col("k").alias("key"), "n_rows"), table, "unique")
+    return _shape(_held_twice(df, column).select(F.lit(column).alias("column_name"), F.col("k").alias("key"), "n_rows"), table, "unique")
 
 
 def check_foreign_key(child: DataFrame, table: str, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Non-NULL references that equal no parent key, counted per missing value.
 
-    The child is first reduced to its distinct references (a partial
-    aggregate, so a hot reference costs one row per task, not one per row),
-    then anti-joined to the parent keys.  The planner broadcasts the parent
-    only when its measured size is under the broadcast threshold.
+    The planner broadcasts the parent keys when they are few; otherwise both
+    sides are dealt over all shuffle partitions.  Only references without a
+    parent are counted, so no task holds all the others.
     """
-    refs = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("ref")).agg(F.count(F.lit(1)).alias("n_rows"))
-    keys = parent.select(F.col(parent_column).alias("ref")).where(F.col("ref").isNotNull())
-    missing = refs.join(keys, "ref", "left_anti")
+    refs = child.select(F.col(column).alias("ref")).where("ref is not null")
+    keys = parent.select(F.col(parent_column).alias("ref")).where("ref is not null")
+    missing = refs.join(_dealt(keys, "ref"), "ref", "left_anti").groupBy("ref").agg(F.count(F.lit(1)).alias("n_rows"))
     return _shape(missing.select(F.lit(column).alias("column_name"), F.col("ref").alias("key"), "n_rows"), table, "foreign_key")
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowkeeper.functions import calculator
-from rowkeeper.operators import relational
+from rowkeeper.operators import integrity, relational
 from rowkeeper.sources import dump
 
 NINES = "9" * 60
@@ -41,3 +41,12 @@ def test_a_block_cut_off_at_the_end_of_a_dump_keeps_its_rows(spark):
 def test_exists_where(spark):
     rows = spark.range(3)
     assert [relational.exists_where(rows, F.col("id") == i).first()["found"] for i in (2, 3)] == [True, False]
+
+
+def test_no_task_gets_the_keys_of_all_rows(spark):
+    """Ids compress so well that adaptive execution would merge all partitions of these into one."""
+    ids = spark.range(20000).selectExpr("id div 2 as id")
+    for found in (integrity.check_primary_key(ids, "t", "id"), integrity.check_unique(ids, "t", "id")):
+        rows = found.withColumn("task", F.spark_partition_id()).collect()
+        assert len(rows) == 10000 and {r["n_rows"] for r in rows} == {2}
+        assert len({r["task"] for r in rows}) > 1
