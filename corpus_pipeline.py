@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowkeeper.llm import line_dedup, mixing, near_duplicates, piece_encoding, quality_rules
-from rowkeeper.llm.tables import read, stored
+from rowkeeper.llm.tables import read
+from rowkeeper.session import stored
 
 
 def beside(docs: DataFrame, work: Callable[[DataFrame], DataFrame], *seen: str) -> DataFrame:

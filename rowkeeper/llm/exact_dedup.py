@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowkeeper.llm.tables import read, stored, whole_text, without_spaces
+from rowkeeper.llm.tables import read, whole_text, without_spaces
+from rowkeeper.session import stored
 
 #: Runs that the copies of one text are dealt to.
 SHARES = 16

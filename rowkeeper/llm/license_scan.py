@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowkeeper.llm.tables import stored
+from rowkeeper.session import stored
 
 #: Common statements of each licence, by its SPDX identifier.
 STATEMENTS = [

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowkeeper.llm.tables import SPACES, WORD, read, stored
+from rowkeeper.llm.tables import SPACES, WORD, read
+from rowkeeper.session import stored
 
 #: Consecutive lines of a window.
 LINES = 3

@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from rowkeeper.llm.components import components
 from rowkeeper.llm.counters import add_up
 from rowkeeper.llm.membership import left_join_few
-from rowkeeper.llm.tables import read, stored
+from rowkeeper.llm.tables import read
 from rowkeeper.llm.words import LOWER, blocks, find_words, hash_runs, hash_words, mix
+from rowkeeper.session import stored
 
 #: Words of a shingle, and the least similarity in hundredths.
 SHINGLE, PERCENT = 5, 80

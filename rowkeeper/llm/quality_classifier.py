@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowkeeper.llm.counters import add_up
-from rowkeeper.llm.tables import read, stored
+from rowkeeper.llm.tables import read
 from rowkeeper.llm.words import SPACE, Words, blocks, hash_words
+from rowkeeper.session import stored
 
 #: Kinds of tokens (hashed), and numbers in a vector.
 KINDS, WIDTH = 1 << 10, 32

@@ -27,8 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowkeeper.llm.components import components
-from rowkeeper.llm.tables import read, stored
+from rowkeeper.llm.tables import read
 from rowkeeper.llm.words import blocks
+from rowkeeper.session import stored
 
 #: Words of a shingle, seed of its hash, and parts that the bits are dealt into: one more than the radius.
 SHINGLE, SEED, PARTS = 3, 42, 4

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowkeeper.llm.membership import left_join_few
-from rowkeeper.llm.tables import read, stored
+from rowkeeper.llm.tables import read
 from rowkeeper.llm.words import blocks, find_words, hash_runs, hash_spans, hash_words
+from rowkeeper.session import stored
 
 #: Words of an edge, and of the runs among which its anchor is chosen: long enough that common phrases rarely repeat one.
 WINDOW, ANCHOR = 20, 8

@@ -1,12 +1,10 @@
-"""Reading the corpus tables and keeping intermediate tables in the shared work folder."""
+"""Reading the corpus tables, and columns for their texts."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowkeeper.session import checkpoint_root, new_work_dir
-
 #: Everything that separates words, as a Java regular expression.
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -17,17 +15,6 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def stored(df: DataFrame, purpose: str, **options: str) -> DataFrame:
-    """Write df to a new folder of the shared work folder and read it back; options are those of the Parquet writer.
-
-    Later steps then start from fixed rows of known size, which any executor can read again.
-    """
-    checkpoint_root(df.sparkSession)
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.mode("overwrite").options(**options).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def whole_text(column: str = "text") -> Column:
     """The text, empty where it is null."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -34,8 +34,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowkeeper.llm.piece_encoding import MARK, default_model, load_model
-from rowkeeper.llm.tables import read, stored
+from rowkeeper.llm.tables import read
 from rowkeeper.llm.words import blocks
+from rowkeeper.session import stored
 
 #: Parts that pairs are dealt to, records that a task buffers, and runs that are merged at once.
 PARTS, BUFFER, FAN = 8, 1 << 20, 128

@@ -28,22 +28,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowkeeper.operators.integrity import fit_length, round_half_away, trimmed_length
-from rowkeeper.operators.rules import repeated
-from rowkeeper.session import pin
+from rowkeeper.session import stored
 from rowkeeper.spec import COMPANY
 
 INTERLEAVED = "interleaved"
 PARENTS_FIRST = "parents_first"
 
 
-def accept_in_order(candidates: Iterable[int], keys: DataFrame) -> set[int]:
+def accept_in_order(candidates: Iterable[int], held: DataFrame) -> set[int]:
     """Settle which of the candidate batches are accepted: those that share no key with an earlier accepted one.
 
-    ``keys`` holds ``(tag, key, batch_id)`` for every non-NULL key value a
-    batch would add.  The driver gets one row for each two batches that share
-    a key, however many keys they share.
+    ``held`` holds ``(key, batch_id)`` for every key that several batches would
+    add.  The driver gets one row for each two batches that share a key,
+    however many keys they share.
     """
-    holders = keys.groupBy("tag", "key").agg(F.array_sort(F.collect_set("batch_id")).alias("batches")).where(F.size("batches") > 1).select("batches").distinct()
+    holders = held.groupBy("key").agg(F.array_sort(F.collect_set("batch_id")).alias("batches")).where(F.size("batches") > 1).select("batches").distinct()
     pairs = holders.select("batches", F.posexplode("batches").alias("n", "later")).select("later", F.explode(F.slice("batches", F.lit(1), F.col("n"))).alias("earlier"))
     earlier: dict[int, set[int]] = {}
     for r in pairs.distinct().collect():
@@ -64,11 +63,12 @@ class TableLoad:
     decisions: DataFrame  # batch_id, n_rows, n_kept, accepted
     accepted: set[int]
     prior: DataFrame | None  # rows stored before this load, with the batch that added them (NULL: before every batch)
+    plain: DataFrame  # the rows before they were compared with one another
 
     @property
     def added(self) -> DataFrame:
         """Rows of the batches that this load accepted, with their batch."""
-        return self.rows.where("_batch_ok and _kept").select(*COMPANY[self.name].columns, "batch_id")
+        return _mark_batches(self.plain, self.accepted, "_batch_ok").where("_batch_ok and _kept").select(*COMPANY[self.name].columns, "batch_id")
 
     @property
     def stored_with_batch(self) -> DataFrame:
@@ -85,29 +85,56 @@ class TableLoad:
 
 
 def _settle(spark: SparkSession, name: str, rows: DataFrame, key_cols: Mapping[str, str], prior: DataFrame | None) -> TableLoad:
-    """Shared tail of every table load: look keys up in the stored rows, settle batches, build decisions."""
+    """Shared tail of every table load: compare keys with each other and the stored rows, settle batches, build decisions."""
     prior = _with_batch(name, prior)
-    for tag, col in key_cols.items():
-        rows = _held_before(rows, prior, col, f"_held_{tag}")
-        rows = rows.withColumn("_intrinsic", F.col("_intrinsic") | F.col(f"_held_{tag}"))
-    rows = pin(rows)
-    per_batch = rows.groupBy("batch_id").agg(
+    plain = stored(rows, f"load-{name}")
+    rows, held = plain, None
+    for tag in ("id", "name"):
+        if tag not in key_cols:
+            rows = rows.withColumns({f"_dup_{tag}": F.lit(False), f"_held_{tag}": F.lit(False)})
+            continue
+        met = _met_again(plain, prior, key_cols[tag])
+        rows = _flag_met(rows, met, key_cols[tag], tag)
+        part = met.select(F.concat(F.lit(tag), F.lit(":"), F.col("key").cast("string")).alias("key"), "batch_id")
+        held = part if held is None else held.unionByName(part)
+    summary = rows.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(F.col("_kept"), 1)).alias("n_kept"),
         F.max(F.col("_kept") & F.col("_intrinsic")).alias("_bad"),
-    )
-    summary = per_batch.collect()
-    keys = rows.sparkSession.createDataFrame([], "tag string, key string, batch_id bigint")
-    for tag, col in key_cols.items():
-        part = rows.where(F.col("_kept") & F.col(col).isNotNull()).select(F.lit(tag).alias("tag"), F.col(col).cast("string").alias("key"), "batch_id")
-        keys = keys.unionByName(part)
-    accepted = accept_in_order([r["batch_id"] for r in summary if not r["_bad"]], keys)
+    ).collect()
+    sound = [r["batch_id"] for r in summary if not r["_bad"]]
+    accepted = set(sound) if held is None else accept_in_order(sound, held)
     rows = _mark_batches(rows, accepted, "_batch_ok")
     decisions = spark.createDataFrame(
         [(name, r["batch_id"], r["n_rows"], r["n_kept"], r["batch_id"] in accepted) for r in summary],
         "table_name string, batch_id bigint, n_rows bigint, n_kept bigint, accepted boolean",
     )
-    return TableLoad(name, rows, decisions, accepted, prior)
+    return TableLoad(name, rows, decisions, accepted, prior, plain)
+
+
+def _met_again(rows: DataFrame, prior: DataFrame | None, col: str) -> DataFrame:
+    """(batch_id, key, _dup, _held) for the values of ``col`` that new rows repeat, or that are stored already.
+
+    All values are counted once.  Those that occur again are few as a rule,
+    so what follows is a small job, and the rows needn't be shuffled for it.
+    """
+    fresh = rows.where(F.col("_kept") & F.col(col).isNotNull()).select(F.col(col).alias("key"), "batch_id")
+    seen = fresh.select("key", F.lit(1).alias("_new"), F.lit(False).alias("_held"))
+    if prior is not None:
+        seen = seen.unionByName(prior.where(F.col(col).isNotNull()).select(F.col(col).alias("key"), F.lit(0).alias("_new"), F.lit(True).alias("_held")))
+    again = seen.groupBy("key").agg(F.sum("_new").alias("_new"), F.max("_held").alias("_held")).where("_new > 1 or (_new = 1 and _held)")
+    again = stored(again.select("key", "_held"), "keys-again")
+    return stored(fresh.join(again, "key").groupBy("batch_id", "key").agg((F.count(F.lit(1)) > 1).alias("_dup"), F.max("_held").alias("_held")), "keys-met")
+
+
+def _flag_met(rows: DataFrame, met: DataFrame, col: str, tag: str) -> DataFrame:
+    """Flag rows whose value of ``col`` their batch holds twice (``_dup_<tag>``) or an earlier load stored (``_held_<tag>``)."""
+    flags = {f"_{what}_{tag}": F.coalesce(F.col(f"_{what}"), F.lit(False)) & F.col("_kept") for what in ("dup", "held")}
+    # Rows without a value match nothing, but would all meet in one task; their other columns deal them out.
+    deal = F.when(F.col(col).isNull(), F.pmod(F.hash(*rows.columns), F.lit(1 << 20))).otherwise(0)
+    met = met.select("batch_id", F.col("key").alias(col), F.lit(0).alias("_deal"), "_dup", "_held")
+    out = rows.withColumn("_deal", deal).join(met, ["batch_id", col, "_deal"], "left").withColumns(flags).drop("_deal", "_dup", "_held")
+    return out.withColumn("_intrinsic", F.col("_intrinsic") | F.col(f"_dup_{tag}") | F.col(f"_held_{tag}"))
 
 
 def _mark_batches(rows: DataFrame, ids: set[int], flag: str) -> DataFrame:
@@ -126,14 +153,6 @@ def _with_batch(name: str, prior: DataFrame | None) -> DataFrame | None:
     return prior.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in COMPANY[name].schema.fields], batch.cast("bigint").alias("batch_id"))
 
 
-def _held_before(rows: DataFrame, prior: DataFrame | None, col: str, flag: str) -> DataFrame:
-    """Add ``flag``: whether a row that would be added repeats a value of ``col`` stored before the load."""
-    if prior is None:
-        return rows.withColumn(flag, F.lit(False))
-    held = prior.select(F.col(col).alias("_held")).where("_held is not null").distinct()
-    return rows.join(held, F.col(col) == F.col("_held"), "left").withColumn(flag, F.col("_held").isNotNull() & F.col("_kept")).drop("_held")
-
-
 def _in_scope(parent: F.Column, mode: str) -> F.Column:
     """Whether the stored parent joined to a child row (NULL if there is none) is visible to the row's batch."""
     if mode == INTERLEAVED:
@@ -155,8 +174,6 @@ def load_departments(spark: SparkSession, batch: DataFrame, prior: DataFrame | N
         "batch_id",
         trimmed_length(F.col("department_name")).alias("_tlen"),
     )
-    rows = repeated(rows, ["batch_id", "department_id"], "_dup_id") if ids else rows.withColumn("_dup_id", F.lit(False))
-    rows = repeated(rows, ["batch_id", "department_name"], "_dup_name")
     rows = rows.select(
         "*",
         (F.col("department_name").isNull() | (F.col("department_id").isNull() & ids)).alias("_not_null"),
@@ -165,7 +182,7 @@ def load_departments(spark: SparkSession, batch: DataFrame, prior: DataFrame | N
         F.lit(False).alias("_foreign_key"),
         F.lit(True).alias("_kept"),
     )
-    rows = rows.withColumn("_intrinsic", F.col("_not_null") | F.col("_length") | F.col("_dup_id") | F.col("_dup_name"))
+    rows = rows.withColumn("_intrinsic", F.col("_not_null") | F.col("_length"))
     return _settle(spark, "departments", rows, {"id": "department_id", "name": "department_name"} if ids else {"name": "department_name"}, prior)
 
 
@@ -188,7 +205,6 @@ def load_employees(
         (F.coalesce(trimmed_length(F.col("first_name")) > limits["first_name"], F.lit(False))
          | F.coalesce(trimmed_length(F.col("last_name")) > limits["last_name"], F.lit(False))).alias("_length"),
     )
-    rows = repeated(rows, ["batch_id", "employee_id"], "_dup_id") if ids else rows.withColumn("_dup_id", F.lit(False))
     rows = rows.join(parents, F.col("department_id") == F.col("_dept"), "left")
     rows = rows.select(
         *[c for c in rows.columns if c not in ("_dept", "_acc_batch")],
@@ -197,7 +213,7 @@ def load_employees(
         (F.col("department_id").isNotNull() & ~_in_scope(F.col("_dept"), mode)).alias("_foreign_key"),
         F.lit(True).alias("_kept"),
     )
-    rows = rows.withColumn("_intrinsic", F.col("_not_null") | F.col("_length") | F.col("_dup_id") | F.col("_foreign_key"))
+    rows = rows.withColumn("_intrinsic", F.col("_not_null") | F.col("_length") | F.col("_foreign_key"))
     return _settle(spark, "employees", rows, {"id": "employee_id"} if ids else {}, prior)
 
 
@@ -223,12 +239,10 @@ def load_salaries(spark: SparkSession, batch: DataFrame, employees: TableLoad, m
         rows = rows.withColumn("_kept", F.lit(True)).withColumn("_foreign_key", F.col("employee_id").isNotNull() & ~found)
     rows = rows.withColumn("_numeric", F.coalesce(F.abs(F.col("_rounded")) >= F.lit(100000000), F.lit(False)))
     rows = rows.withColumn("salary", F.when(~F.col("_numeric"), F.col("_rounded").cast("decimal(10,2)")))
-    rows = rows.withColumn("_dup_key", F.when(F.col("_kept"), F.col("employee_id")))
-    rows = repeated(rows, ["batch_id", "_dup_key"], "_dup_id")
     rows = rows.drop("_emp", "_acc_batch").withColumn(
         "_not_null", F.col("employee_id").isNull() | F.col("_raw").isNull()
-    ).withColumn("_length", F.lit(False)).withColumn("_dup_name", F.lit(False))
-    rows = rows.withColumn("_intrinsic", F.col("_not_null") | F.col("_numeric") | F.col("_dup_id") | F.col("_foreign_key"))
+    ).withColumn("_length", F.lit(False))
+    rows = rows.withColumn("_intrinsic", F.col("_not_null") | F.col("_numeric") | F.col("_foreign_key"))
     return _settle(spark, "salaries", rows, {"id": "employee_id"}, prior)
 
 
