@@ -10,8 +10,8 @@ Rows are written first, into fresh folders, and a version's log file last, in on
 Only folders that the log names are read. So a reader always gets the three tables of one
 version, and a stop at any point leaves either the next version or some files that nobody
 reads. Every batch is a version of its own; a resumed load goes on behind the last one.
-Each SUMMARY versions a log file holds the whole state, so that readers need no more than
-the files after it. There is one writer at a time.
+Every SUMMARY versions, or at the end of a load that adds more, a log file holds the whole
+state, so that readers need no more than the files after it. There is one writer at a time.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from rowkeeper.sources import fs
 from rowkeeper.spec import COMPANY, TableSpec
 
-#: Versions from one log file with the whole state to the next.
+#: Versions after which a log file holds the whole state again.
 SUMMARY = 50
 
 
@@ -43,16 +43,16 @@ class State:
     held: dict[str, dict] = field(default_factory=dict)  # batch: rows arrived, rows announced, folders
     epochs: dict[str, int] = field(default_factory=dict)  # stream: its last micro-batch that was held
 
-    def changed(self, change: Mapping) -> State:
-        """The next state. A NULL entry takes away what was there."""
-        out = State(**json.loads(json.dumps(asdict(self))))
-        out.version += 1
+    def change(self, change: Mapping) -> State:
+        """Go on to the next version. A NULL entry takes away what was there."""
+        self.version += 1
         for table, batches in change.get("batches", {}).items():
-            out.batches.setdefault(table, {}).update(batches)
+            self.batches.setdefault(table, {}).update(batches)
         for part in ("restored", "counters", "held", "epochs"):
-            getattr(out, part).update(change.get(part, {}))
-        out.held = {b: h for b, h in out.held.items() if h}
-        return out
+            getattr(self, part).update(change.get(part, {}))
+        for batch in [b for b, h in change.get("held", {}).items() if not h]:
+            del self.held[batch]
+        return self
 
 
 class BatchStore:
@@ -69,13 +69,13 @@ class BatchStore:
         state = State()
         for name in names[whole[-1] if whole else 0 :]:
             entry = json.loads(fs.read_text(self.spark, f"{self.root}/_log/{name}"))
-            state = State(**entry) if name.endswith(".whole.json") else state.changed(entry)
+            state = State(**entry) if name.endswith(".whole.json") else state.change(entry)
         return state
 
-    def _log(self, state: State, change: Mapping, whole: bool = False) -> State:
-        """Make the next version; readers see it from here on."""
-        after = state.changed(change)
-        whole = whole or after.version % SUMMARY == 0
+    def _log(self, state: State, change: Mapping, whole: bool | None = None) -> State:
+        """Make the next version out of ``state``; readers see it from here on."""
+        after = state.change(change)
+        whole = after.version % SUMMARY == 0 if whole is None else whole
         name = f"{after.version:020d}{'.whole' if whole else ''}.json"
         fs.publish_text(self.spark, f"{self.root}/_log/{name}", json.dumps(asdict(after) if whole else change))
         return after
@@ -111,9 +111,10 @@ class BatchStore:
         """
         state = self.state()
         batches = self._additions(added, decisions, state)
-        for b in sorted(batches):
+        summary = state.version // SUMMARY < (state.version + len(batches)) // SUMMARY
+        for i, b in enumerate(sorted(batches), 1):
             change = {"batches": {t: {str(b): info} for t, info in batches[b].items()}, "counters": dict((counters or {}).get(b, {})), "held": {str(b): None}}
-            state = self._log(state, change)
+            state = self._log(state, change, summary and i == len(batches))
         return sorted(batches)
 
     def restore(self, tables: Mapping[str, DataFrame], counters: Mapping[str, int | None]) -> None:

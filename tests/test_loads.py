@@ -251,3 +251,14 @@ def test_overlong_names_are_not_repeats_of_each_other(spark):
     # Made-up names that differ only after 255 characters.
     deps = spark.createDataFrame([(1, "x" * 255 + "a", 1), (2, "x" * 255 + "b", 1)], BATCH_SCHEMAS["departments"])
     assert [(r["rule"], r["n_rows"]) for r in L.rejections(L.load_departments(spark, deps)).collect()] == [("length", 2)]
+
+
+def test_a_long_load_writes_the_whole_state_once(spark, tmp_path, monkeypatch):
+    """Otherwise the log grows with the square of the number of batches."""
+    from rowkeeper.sources import store as S
+
+    monkeypatch.setattr(S, "SUMMARY", 2)
+    store = S.BatchStore(spark, str(tmp_path))
+    store.commit({}, {"departments": [{"batch_id": b, "n_rows": 1, "n_kept": 1, "accepted": False} for b in range(7)]})
+    assert [p.name for p in (tmp_path / "_log").glob("0*.whole.json")] == [f"{7:020d}.whole.json"]
+    assert len(store.state(5).batches["departments"]) == 5 and len(store.committed("departments")) == 7
