@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -29,14 +31,26 @@ def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = Fals
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file that readers see whole or not at all; refuse to replace an existing one."""
-    if exists(spark, path):
-        raise FileExistsError(path)
-    folder, name = path.rsplit("/", 1)
-    draft = f"{folder}/.{name}-{uuid.uuid4().hex}"
-    write_text(spark, draft, text)
-    p, fs = _fs(spark, path)
-    if not fs.rename(spark._jvm.org.apache.hadoop.fs.Path(draft), p):
-        raise FileExistsError(path)
+    publish_texts(spark, [(path, text)])
+
+
+def publish_texts(spark: SparkSession, texts: Sequence[tuple[str, str]]) -> None:
+    """Publish small text files, given as (path, text), one after another in their order.
+
+    Creating files takes most of the time, so drafts of all of them are written side by side first.
+    """
+    def draft(item: tuple[str, str]) -> str:
+        folder, name = item[0].rsplit("/", 1)
+        path = f"{folder}/.{name}-{uuid.uuid4().hex}"
+        write_text(spark, path, item[1])
+        return path
+
+    with ThreadPoolExecutor(16) as pool:
+        drafts = list(pool.map(draft, texts))
+    for (path, _), written in zip(texts, drafts, strict=True):
+        p, fs = _fs(spark, path)
+        if fs.exists(p) or not fs.rename(spark._jvm.org.apache.hadoop.fs.Path(written), p):
+            raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -72,13 +72,16 @@ class BatchStore:
             state = State(**entry) if name.endswith(".whole.json") else state.change(entry)
         return state
 
-    def _log(self, state: State, change: Mapping, whole: bool | None = None) -> State:
+    def _log(self, state: State, change: Mapping, whole: bool | None = None) -> None:
         """Make the next version out of ``state``; readers see it from here on."""
+        fs.publish_text(self.spark, *self._entry(state, change, whole))
+
+    def _entry(self, state: State, change: Mapping, whole: bool | None = None) -> tuple[str, str]:
+        """Take ``state`` on to the next version; returns the path and the text of that version's log file."""
         after = state.change(change)
         whole = after.version % SUMMARY == 0 if whole is None else whole
         name = f"{after.version:020d}{'.whole' if whole else ''}.json"
-        fs.publish_text(self.spark, f"{self.root}/_log/{name}", json.dumps(asdict(after) if whole else change))
-        return after
+        return f"{self.root}/_log/{name}", json.dumps(asdict(after) if whole else change)
 
     def _write(self, rows: DataFrame, folder: str) -> str:
         """Write rows by batch into a fresh folder; large batches in several files."""
@@ -112,9 +115,11 @@ class BatchStore:
         state = self.state()
         batches = self._additions(added, decisions, state)
         summary = state.version // SUMMARY < (state.version + len(batches)) // SUMMARY
+        entries = []
         for i, b in enumerate(sorted(batches), 1):
             change = {"batches": {t: {str(b): info} for t, info in batches[b].items()}, "counters": dict((counters or {}).get(b, {})), "held": {str(b): None}}
-            state = self._log(state, change, summary and i == len(batches))
+            entries.append(self._entry(state, change, summary and i == len(batches)))
+        fs.publish_texts(self.spark, entries)
         return sorted(batches)
 
     def restore(self, tables: Mapping[str, DataFrame], counters: Mapping[str, int | None]) -> None:

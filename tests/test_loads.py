@@ -8,7 +8,7 @@ import pytest
 from rowkeeper.operators import load as L
 from rowkeeper.plans import jobs
 from rowkeeper.plans.loading import incremental_load, load_if_absent, load_rejections
-from rowkeeper.sources import snapshot
+from rowkeeper.sources import fs, snapshot
 from tests.bags import assert_same_bag
 from tests.batchsim import simulate
 
@@ -262,3 +262,12 @@ def test_a_long_load_writes_the_whole_state_once(spark, tmp_path, monkeypatch):
     store.commit({}, {"departments": [{"batch_id": b, "n_rows": 1, "n_kept": 1, "accepted": False} for b in range(7)]})
     assert [p.name for p in (tmp_path / "_log").glob("0*.whole.json")] == [f"{7:020d}.whole.json"]
     assert len(store.state(5).batches["departments"]) == 5 and len(store.committed("departments")) == 7
+
+
+def test_versions_are_published_in_order_up_to_one_that_exists(spark, tmp_path):
+    texts = [(f"{tmp_path}/{i:02d}.json", str(i)) for i in range(40)]
+    fs.publish_texts(spark, texts[30:31])
+    with pytest.raises(FileExistsError):
+        fs.publish_texts(spark, texts)
+    assert sorted(p.name for p in tmp_path.glob("[0-9]*.json")) == [f"{i:02d}.json" for i in range(31)]
+    assert fs.read_text(spark, texts[7][0]) == "7"
