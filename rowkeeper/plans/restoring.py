@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowkeeper.operators.serial import assign_serial
 from rowkeeper.plans.dumps import count_violations, restore_tables
 from rowkeeper.plans.loading import incremental_load
-from rowkeeper.session import pin
+from rowkeeper.session import pin, stored
 from rowkeeper.sources import dump, snapshot
 from rowkeeper.sources.store import BatchStore, filter_batches
 from rowkeeper.spec import COMPANY
@@ -33,7 +33,8 @@ def restore_dump(lines: DataFrame, store_root: str) -> BatchStore:
     kept as written, even when it runs ahead of the largest id.
     """
     store = BatchStore(lines.sparkSession, store_root)
-    rows = pin(dump.dump_import(lines))
+    # Stored, the few blocks are known to be small, so every line finds its block without a shuffle.
+    rows = dump.dump_import(lines, stored(dump.blocks(lines), "dump-blocks"))
     tables = {n: dump.typed_table(rows, n, spec.schema) for n, spec in COMPANY.items()}
     sequences = {f"{n}_{spec.serial}_seq": n for n, spec in COMPANY.items() if spec.serial}
     counters = {sequences[r["sequence_name"]]: r["last_value"] for r in dump.counters(lines).collect() if r["sequence_name"] in sequences}

@@ -200,3 +200,23 @@ def test_export_of_joined_rows_loses_none(spark, tmp_path):
     dump.write_dump_block(ids.hint("merge").join(names, "department_id"), "staff", ["employee_id", "department_name"], out)
     back = dump.dump_import(dump.read_dump_text(spark, out))
     assert back.select(F.col("fields")["employee_id"]).distinct().count() == back.count() == 20000
+
+
+def test_lines_are_numbered_without_sorting_them(spark, tmp_path, monkeypatch):
+    # Made-up lines; files of several splits, as large dumps have.
+    texts = {name: [f"{name} {i} {'x' * (i % 50)}" for i in range(n)] for name, n in (("a", 700), ("b", 1), ("c", 300))}
+    for name, lines in texts.items():
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
+    monkeypatch.delattr("rowkeeper.operators.serial.number_rows")  # it sorts all rows
+    options = ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")
+    for option in options:
+        spark.conf.set(option, "3000")
+    try:
+        one = dump.read_dump_text(spark, str(tmp_path), as_one=True).orderBy("line_no").collect()
+        each = dump.read_dump_text(spark, str(tmp_path)).orderBy("dump_file", "line_no").collect()
+    finally:
+        for option in options:
+            spark.conf.unset(option)
+    every = [line for lines in texts.values() for line in lines]
+    assert [(r["line_no"], r["line"]) for r in one] == list(enumerate(every, 1))
+    assert [(r["line_no"], r["line"]) for r in each] == [pair for lines in texts.values() for pair in enumerate(lines, 1)]
