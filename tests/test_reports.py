@@ -79,3 +79,17 @@ def test_encode_requests_round_trip(spark, sf_dir):
         src = forms[r["request_id"]]
         assert body["operation"] == src["operation"]
         assert body["numbers"] == [js_number(t) for t in (src["numbers_text"] or "").split(",")]
+
+
+def test_tasks_share_the_roster_of_a_large_department(spark):
+    # Made-up staff: one department has nearly everybody, and nearly all requests name it.
+    deps = spark.createDataFrame([(1, "Big", 1), (2, "Small", 1), (3, "Nobody", 1)], BATCH_SCHEMAS["departments"])
+    staff = spark.range(0, 6000, 1, 1).select(
+        F.col("id").alias("employee_id"), F.lit("A").alias("first_name"), F.lit("B").alias("last_name"), F.when(F.col("id") < 5, 2).otherwise(1).alias("department_id")
+    )
+    names = {0: "Small", 1: "Nobody", 2: "None such"}
+    lookups = spark.createDataFrame([(i, names.get(i, "Big")) for i in range(30)], "lookup_id bigint, department_name string").coalesce(1)
+    rows = reports.roster_lookups(deps, staff, lookups).withColumn("task", F.spark_partition_id()).collect()
+    want = [(0, "ok", i) for i in range(5)] + [(1, "empty", None), (2, "unknown", None)] + [(n, "ok", i) for n in range(3, 30) for i in range(5, 6000)]
+    assert Counter((r.lookup_id, r.status, r.employee_id) for r in rows) == Counter(want)
+    assert max(Counter(r.task for r in rows).values()) < len(rows) / 2
