@@ -93,3 +93,22 @@ def test_tasks_share_the_roster_of_a_large_department(spark):
     want = [(0, "ok", i) for i in range(5)] + [(1, "empty", None), (2, "unknown", None)] + [(n, "ok", i) for n in range(3, 30) for i in range(5, 6000)]
     assert Counter((r.lookup_id, r.status, r.employee_id) for r in rows) == Counter(want)
     assert max(Counter(r.task for r in rows).values()) < len(rows) / 2
+
+
+def test_answers_about_a_large_department_take_little_space(spark, tmp_path):
+    # Made-up staff of one department that every request names.
+    deps = spark.createDataFrame([(1, "Big", 1)], BATCH_SCHEMAS["departments"])
+    staff = spark.range(0, 8_000, 1, 1).select(
+        F.col("id").alias("employee_id"),
+        F.concat(F.lit("First"), F.col("id") * 7 % 101).alias("first_name"),
+        F.concat(F.lit("Last"), F.col("id") * 11 % 1009).alias("last_name"),
+        F.lit(1).alias("department_id"),
+    )
+    lookups = spark.range(0, 200, 1, 1).select(F.col("id").alias("lookup_id"), F.lit("Big").alias("department_name"))
+    reports.roster_lookups(deps, staff, lookups).write.parquet(str(tmp_path / "answers"))
+    answers = spark.read.parquet(str(tmp_path / "answers"))
+    asked = answers.groupBy("employee_id", "first_name", "last_name").count().where("count = 200").drop("count")
+    assert answers.count() == 200 * 8_000
+    assert sorted(asked.collect()) == sorted(staff.drop("department_id").collect())
+    size = sum(f.stat().st_size for f in (tmp_path / "answers").glob("*.parquet"))
+    assert size < 0.5 * 200 * 8_000, size
